@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import approx, classify, clusters, enrich, history, webhook
+from ..operators import dashboard as d
 from ..operators.clean import cleaning_report
 from ..plans import clean_and_score as e1
+from ..functions.sql_text import norm_sql
+from ..schemas import LEAD_TEXT_COLUMNS, LEGACY_SPIN
+from ..session import cut_lineage
 from ..sources.leads import read_raw_leads
+from ..sources.scored import read_scored_export
 from ..sources.tables import table_path
 
 
@@ -29,3 +35,111 @@ def spin_cleaning_report(spark: SparkSession, base: str) -> DataFrame:
     return cleaning_report(raw_leads(spark, base)).select(
         "spin", "raw_rows", "after_name", "after_email", "after_phone", "kept"
     )
+
+
+def _survivors(spark: SparkSession, base: str) -> DataFrame:
+    return e1.scored_leads(raw_leads(spark, base))
+
+
+def upsert_run(spark: SparkSession, base: str, spin: str = LEGACY_SPIN) -> DataFrame:
+    """The raw history after merging in the run ``spin`` taken from the same table."""
+    return history.upsert_from_table(raw_leads(spark, base), spin)
+
+
+def merge_with_history(spark: SparkSession, base: str) -> DataFrame:
+    """Earlier scored export first, then newly scored leads; one lead per business name."""
+    old = d.conform_scored(read_scored_export(spark, table_path(base, "scored_history")))
+    return history.merge_with_history(old, _survivors(spark, base))
+
+
+def webhook_payloads(spark: SparkSession, base: str, batch_size: int = webhook.DEFAULT_BATCH_SIZE) -> DataFrame:
+    return webhook.webhook_payloads(clean_and_score(spark, base), batch_size)
+
+
+def deliver_payloads(spark: SparkSession, base: str, url: str | None = None, secret: str | None = None,
+                     enabled: bool = False) -> DataFrame:
+    """Delivery outcome per payload batch; delivery is off unless an endpoint is configured."""
+    return webhook.deliver_payloads(webhook_payloads(spark, base), url, secret, enabled=enabled)
+
+
+def enrich_leads(spark: SparkSession, base: str) -> DataFrame:
+    return enrich.enrich_leads(_survivors(spark, base))
+
+
+def outreach_text(spark: SparkSession, base: str) -> DataFrame:
+    return enrich.outreach_text(_survivors(spark, base))
+
+
+def country_type_summary(spark: SparkSession, base: str) -> DataFrame:
+    return enrich.country_type_summary(_survivors(spark, base))
+
+
+def approx_distinct_phones(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_phones(raw_leads(spark, base))
+
+
+def approx_top_email_domains(spark: SparkSession, base: str) -> DataFrame:
+    return approx.top_email_domains(raw_leads(spark, base))
+
+
+def lead_entity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return clusters.lead_entity_clusters(cut_lineage(_survivors(spark, base)))
+
+
+def industry_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted business type for every clean lead whose run did not record one."""
+    return classify.classify_missing_types(cut_lineage(_survivors(spark, base)))
+
+
+_RAW_COLS = ", ".join(["seq", *LEAD_TEXT_COLUMNS])
+_NORMALISED_RAW = "SELECT seq, " + ", ".join(f"{norm_sql(c)} AS {c}" for c in LEAD_TEXT_COLUMNS) + " FROM raw_leads"
+
+# upsert_run with the Legacy Run spin: every normalised row that is first of its (name, spin).
+UPSERT_RUN_SQL = f"""
+SELECT {_RAW_COLS} FROM ({_NORMALISED_RAW})
+QUALIFY row_number() OVER (PARTITION BY business_name, spin ORDER BY seq) = 1
+"""
+
+# merge_with_history: export rows first, then new leads; first row per business name.
+MERGE_WITH_HISTORY_SQL = f"""
+WITH h AS (
+  SELECT 'history' AS source, 0 AS r, seq, business_name, spin, lead_score, priority FROM ({d.CONFORMED_SQL})
+), n AS (
+  SELECT 'new' AS source, 1 AS r, seq, business_name, spin, CAST(lead_score AS DOUBLE) AS lead_score, priority
+  FROM ({e1.SCORED_LEADS_SQL})
+)
+SELECT source, seq, business_name, spin, lead_score, priority
+FROM (SELECT * FROM h UNION ALL SELECT * FROM n)
+QUALIFY row_number() OVER (PARTITION BY business_name ORDER BY r, seq) = 1
+"""
+
+# enrich_leads with the default labels.
+ENRICH_LEADS_SQL = f"""
+SELECT seq, business_name AS company_name, '{enrich.DEFAULT_INDUSTRY}' AS industry, '{enrich.DEFAULT_QUALITY}' AS quality
+FROM ({e1.SCORED_LEADS_SQL})
+"""
+
+_TEMPLATE_SQL = "'" + enrich.DEFAULT_TEMPLATE.replace("'", "''") + "'"
+
+# outreach_text with the default template.
+OUTREACH_TEXT_SQL = f"""
+SELECT seq, email, replace({_TEMPLATE_SQL}, '{{company}}', business_name) AS message
+FROM ({e1.SCORED_LEADS_SQL})
+"""
+
+# country_type_summary: per market, clean leads, Hot leads, leads with email and mean score.
+COUNTRY_TYPE_SUMMARY_SQL = f"""
+SELECT country, business_type, CAST(count(*) AS BIGINT) AS leads,
+       CAST(count(*) FILTER (WHERE priority = 'Hot') AS BIGINT) AS hot_leads,
+       CAST(count(*) FILTER (WHERE email <> '') AS BIGINT) AS with_email,
+       round(avg(lead_score), 1) AS mean_score
+FROM ({e1.SCORED_LEADS_SQL})
+GROUP BY country, business_type
+"""
+
+# approx_top_email_domains, counted exactly: the 20 most frequent domains.
+TOP_EMAIL_DOMAINS_SQL = f"""
+SELECT lower(regexp_extract(email, '[^@]*$')) AS domain, CAST(count(*) AS BIGINT) AS rows
+FROM ({_NORMALISED_RAW}) WHERE email <> '' AND contains(email, '@')
+GROUP BY 1 ORDER BY rows DESC, domain LIMIT 20
+"""

@@ -68,3 +68,43 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Operators that run Python on executors (HTML tokenizing, delivery, stream
+    folds) call this; when the package is installed on the cluster it is a
+    no-op, otherwise the package is zipped into the shared work folder and
+    added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    if sc.getConf().get("spark.leadsmith.installed", "false") == "true":
+        _SHIPPED.add(app)
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    target = work_path(spark, "pylib") + ".zip"
+    if "://" in target and not target.startswith("file:"):
+        # Remote work folder: build the archive on the driver; addPyFile ships it.
+        local_target = os.path.join(tempfile.mkdtemp(prefix="leadsmith-lib-"), "leadsmith.zip")
+    else:
+        local_target = target[len("file:"):] if target.startswith("file:") else target
+    with zipfile.ZipFile(local_target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(local_target)
+    _SHIPPED.add(app)
