@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURE_BITS = 18
+FEATURE_BITS = 16
 
 
 def _text(df: DataFrame) -> DataFrame:

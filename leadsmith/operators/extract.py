@@ -66,9 +66,13 @@ def network_of(h: Column) -> Column:
 
 def last_social_links(links: Column) -> Column:
     """struct(instagram, facebook, linkedin): the last href belonging to each network."""
+
+    def belongs_to(name: str):
+        return lambda h: network_of(h) == F.lit(name)
+
     fields = []
     for name, _ in SOCIAL_MARKERS:
-        mine = F.filter(links, lambda h, n=name: network_of(h) == F.lit(n))
+        mine = F.filter(links, belongs_to(name))
         fields.append(F.coalesce(F.try_element_at(mine, F.lit(-1)), F.lit("")).alias(name))
     return F.struct(*fields)
 
