@@ -88,6 +88,31 @@ class LeadHistoryStore:
         # The bucket is read and rewritten: materialise before overwriting it.
         self._write(cut_lineage(merged), mode="dynamic")
 
+    def upsert_runs(self, rows: DataFrame) -> None:
+        """Replace the stored rows of every spin present in ``rows`` (many runs in one pass).
+
+        Only the buckets of those spins are read and rewritten; rows are
+        normalised, and the first row per (name, spin) is kept.
+        """
+        new = normalize_leads(rows).select(*RAW_COLUMNS).withColumn("spin_bucket", spin_bucket("spin", self.buckets))
+        new = cut_lineage(new)
+        touched = [r[0] for r in new.select("spin_bucket").distinct().collect()]
+        if not touched:
+            return
+        spins = new.select("spin").distinct()
+        if self.exists():
+            current = self.spark.read.parquet(self.path).filter(F.col("spin_bucket").isin(touched))
+            current = current.join(spins, "spin", "left_anti").select(*RAW_COLUMNS)
+        else:
+            current = self.spark.createDataFrame([], new.drop("spin_bucket").schema)
+        merged = dedupe_name_in_run(current.unionByName(new.drop("spin_bucket")))
+        self._write(cut_lineage(merged), mode="dynamic")
+
+    def max_seq(self) -> int:
+        if not self.exists():
+            return 0
+        return self.spark.read.parquet(self.path).agg(F.max("seq")).first()[0] or 0
+
     def replace_buckets(self, df: DataFrame) -> None:
         """Overwrite exactly the buckets present in ``df`` (already de-duplicated rows)."""
         self._write(cut_lineage(df), mode="dynamic")
