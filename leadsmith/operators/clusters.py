@@ -30,26 +30,37 @@ def star_edges(leads: DataFrame, keys=LINK_KEYS) -> DataFrame:
     return edges.distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(seq, label): label = smallest seq in the node's component."""
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64, jumps: int = 1) -> DataFrame:
+    """(seq, label): label = smallest seq in the node's component.
+
+    A round takes the smallest label among a node and its neighbours, then
+    follows labels ``jumps`` times (a node takes its label's label), which
+    shortens chains geometrically. The previous label travels with each row,
+    so the change test reads the checkpointed round instead of joining again.
+    """
     labels = cut_lineage(nodes.select("seq", F.col("seq").alias("label")))
     undirected = cut_lineage(
         edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     )
+    rounds = 0
     for _ in range(max_rounds):
-        pushed = undirected.join(labels.withColumnRenamed("seq", "dst"), "dst").select(
-            F.col("src").alias("seq"), "label"
-        )
-        best = pushed.unionByName(labels).groupBy("seq").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("seq").alias("label"), F.col("label").alias("grand"))
-        jumped = best.join(parent, "label", "left").select(
-            "seq", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+        pushed = undirected.join(labels.select(F.col("seq").alias("dst"), F.col("label").alias("cand")), "dst").select(
+            F.col("src").alias("seq"), "cand", F.lit(None).cast("long").alias("old")
         )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "seq").filter(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
+        own = labels.select("seq", F.col("label").alias("cand"), F.col("label").alias("old"))
+        best = pushed.unionByName(own).groupBy("seq").agg(F.min("cand").alias("label"), F.max("old").alias("old"))
+        for _ in range(jumps):
+            parent = best.select(F.col("seq").alias("label"), F.col("label").alias("grand"))
+            best = best.join(parent, "label", "left").select(
+                "seq", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "old"
+            )
+        best = cut_lineage(best)
+        rounds += 1
+        changed = best.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = best.select("seq", "label")
+        if changed == 0:
             break
+    connected_components.last_rounds = rounds
     return labels
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import emails as em
 from ..functions.text import clean_text, py_strip
-from .pages import parse_pages
+from .pages import parse_pages, spread
 
 # Social networks, in the order a link is tried against them, with the host text that marks them.
 SOCIAL_MARKERS = [("instagram", "instagram.com"), ("facebook", "facebook.com"), ("linkedin", "linkedin.com")]
@@ -83,7 +83,9 @@ def last_social_links(links: Column) -> Column:
 def site_contacts(site_pages: DataFrame) -> DataFrame:
     """page_id, url, fetched_at, email (first non-placeholder) and the first social links."""
     # The email is matched on the raw text JVM-side; only anchors cross to Python.
-    with_email = site_pages.select("page_id", "url", "fetched_at", "html", em.first_contact_email("html").alias("email"))
+    with_email = spread(site_pages).select(
+        "page_id", "url", "fetched_at", "html", em.first_contact_email("html").alias("email")
+    )
     parsed = parse_pages(with_email, ["anchors"])
     social = first_social_links(hrefs())
     return parsed.select(
@@ -98,7 +100,7 @@ def site_contacts(site_pages: DataFrame) -> DataFrame:
 
 
 def first_contact_email(site_pages: DataFrame) -> DataFrame:
-    return site_pages.select("page_id", "url", em.first_contact_email("html").alias("email"))
+    return spread(site_pages).select("page_id", "url", em.first_contact_email("html").alias("email"))
 
 
 def first_social_link_table(site_pages: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def first_social_link_table(site_pages: DataFrame) -> DataFrame:
 
 def last_site_contacts(site_pages: DataFrame) -> DataFrame:
     """The variant extraction: last link per network, first email with no exclusions."""
-    with_email = site_pages.select("page_id", "html", em.first_email("html").alias("email"))
+    with_email = spread(site_pages).select("page_id", "html", em.first_email("html").alias("email"))
     parsed = parse_pages(with_email, ["anchors"])
     social = last_social_links(hrefs())
     return parsed.select("page_id", *[social[n].alias(n) for n, _ in SOCIAL_MARKERS], "email")
@@ -117,14 +119,14 @@ def last_site_contacts(site_pages: DataFrame) -> DataFrame:
 
 def all_emails(site_pages: DataFrame) -> DataFrame:
     """One row per distinct valid-looking address per page (case-sensitive)."""
-    return site_pages.select("page_id", F.explode(em.valid_emails("html")).alias("email"))
+    return spread(site_pages).select("page_id", F.explode(em.valid_emails("html")).alias("email"))
 
 
 def email_count_tier(site_pages: DataFrame, high_at: int = 5, medium_at: int = 2) -> DataFrame:
     """Distinct valid addresses per page and its tier: High (>= 5), Medium (>= 2), else Low."""
     n = F.size(em.valid_emails("html")).cast("long")
     tier = F.when(n >= high_at, "High").when(n >= medium_at, "Medium").otherwise("Low")
-    return site_pages.select("page_id", "url", n.alias("email_count"), tier.alias("tier"))
+    return spread(site_pages).select("page_id", "url", n.alias("email_count"), tier.alias("tier"))
 
 
 def url_host(url: str | Column) -> Column:
@@ -138,7 +140,7 @@ def url_host(url: str | Column) -> Column:
 def page_summary(site_pages: DataFrame) -> DataFrame:
     """Per page: host, title, URL, sorted comma-joined emails, link count and fetch time."""
     found = F.array_join(F.array_sort(em.valid_emails("html")), ",").alias("emails_found")
-    parsed = parse_pages(site_pages.select("page_id", "url", "fetched_at", "html", found), ["anchors", "title_text"])
+    parsed = parse_pages(spread(site_pages).select("page_id", "url", "fetched_at", "html", found), ["anchors", "title_text"])
     return parsed.select(
         "page_id",
         url_host("url").alias("website"),

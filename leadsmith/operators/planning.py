@@ -69,6 +69,17 @@ def checkpoint_cities(completed: DataFrame) -> DataFrame:
     )
 
 
+def read_checkpoint_lines(spark: SparkSession, path: str, job_id: int) -> DataFrame:
+    """A plain-text checkpoint file (one finished city per line) as (job_id, city, completed_at) rows."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], CHECKPOINT_LOG_SCHEMA).drop("kind")
+    lines = spark.read.text(path)
+    return lines.select(
+        F.lit(job_id).cast("long").alias("job_id"), F.col("value").alias("city"),
+        F.lit(None).cast("timestamp").alias("completed_at"),
+    )
+
+
 def remaining_cities(plan: DataFrame, completed: DataFrame) -> DataFrame:
     """Planned cities that no checkpoint of the same job marks finished (exact, case-sensitive)."""
     done = checkpoint_cities(completed).select("job_id", "city")

@@ -16,6 +16,7 @@ from ..functions.text import strip_text
 from ..operators import cities as ct
 from ..operators import extract as ex
 from ..operators import planning as pl
+from ..session import cut_lineage
 
 LEAD_ROW_COLUMNS = [
     "job_id", "city_pos", "link_pos", "business_name", "phone", "website", "address", "instagram", "facebook",
@@ -47,19 +48,26 @@ def pages_to_leads(
     completed: DataFrame,
     **url_parts,
 ) -> DataFrame:
-    """One raw lead row per (job_id, city_pos, link_pos)."""
-    plan = planned_searches(jobs, city_pages, completed, **url_parts)
-    # Only the searches that are planned are tokenized.
+    """One raw lead row per (job_id, city_pos, link_pos).
+
+    The small intermediate results (the plan, the attached links, the kept
+    listing leads) are materialised once, so each page table is tokenized once
+    and only for the pages the plan reaches.
+    """
+    plan = cut_lineage(planned_searches(jobs, city_pages, completed, **url_parts))
     wanted = search_pages.join(plan.select("url").distinct(), "url", "left_semi")
     chosen = ex.latest_per_url(wanted, ["page_id", "url", "fetched_at", "html"])
-    links = ex.listing_links(chosen)
-    attached = ex.attach_listing_pages(links, listing_pages)
-    used_listings = listing_pages.join(attached.select(F.col("listing_page_id").alias("page_id")).distinct(), "page_id", "left_semi")
-    leads = ex.city_listing_leads(attached, ex.usable_listings(used_listings))
+    attached = cut_lineage(ex.attach_listing_pages(ex.listing_links(chosen), listing_pages))
+    used_listings = listing_pages.join(
+        attached.select(F.col("listing_page_id").alias("page_id")).distinct(), "page_id", "left_semi"
+    )
+    leads = cut_lineage(ex.city_listing_leads(attached, ex.usable_listings(used_listings)))
     used_sites = site_pages.join(leads.select(F.col("website").alias("url")).distinct(), "url", "left_semi")
     with_contacts = ex.attach_site_contacts(leads, ex.site_contacts(used_sites))
-    plan_pages = plan.join(chosen.select(F.col("page_id").alias("search_page_id"), "url"), "url")
-    rows = plan_pages.join(with_contacts, "search_page_id")
+    search_ids = ex.latest_per_url(wanted, ["page_id", "url", "fetched_at"]).select(
+        F.col("page_id").alias("search_page_id"), "url"
+    )
+    rows = plan.join(search_ids, "url").join(with_contacts, "search_page_id")
     job_cols = jobs.select(
         "job_id",
         strip_text("business_type").alias("business_type"),

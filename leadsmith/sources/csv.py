@@ -51,12 +51,21 @@ def write_leads_csv(df: DataFrame, path: str) -> None:
     df.select(*[F.col(c).cast("string") for c in df.columns]).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_leads_csv(spark: SparkSession, path: str, columns: list[str] = RAW_CSV_COLUMNS) -> DataFrame:
-    """Raw leads from headed CSV files: ``seq`` as BIGINT, everything else exactly as written."""
+def read_leads_csv(
+    spark: SparkSession, path: str, columns: list[str] = RAW_CSV_COLUMNS, na_tokens: list[str] | None = None
+) -> DataFrame:
+    """Raw leads from headed CSV files: ``seq`` as BIGINT, everything else exactly as written.
+
+    ``na_tokens`` optionally names whole-field values to read as missing (for
+    files whose producer wrote placeholders such as ``NA``); by default no
+    value is treated as missing, so a business named ``NA`` survives.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema).withColumn("seq", F.col("seq").cast("long"))
     df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    if na_tokens:
+        df = df.select(*[F.when(F.col(c).isin(*na_tokens), None).otherwise(F.col(c)).alias(c) for c in columns])
     return df.withColumn("seq", F.col("seq").cast("long")).select(*columns)
 
 
