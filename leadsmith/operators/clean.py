@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_text
 from ..schemas import LEAD_TEXT_COLUMNS, LEGACY_SPIN
+from .partitioning import spread
 
 STAGES = ["raw", "after_name", "after_email", "after_phone", "kept"]
 
@@ -80,7 +81,8 @@ def drop_blank_names(df: DataFrame) -> DataFrame:
 def clean_leads(raw: DataFrame) -> DataFrame:
     """Normalise, then the three in-run de-duplications, then drop blank names."""
     return (
-        raw.transform(normalize_leads)
+        spread(raw)
+        .transform(normalize_leads)
         .transform(dedupe_name_in_run)
         .transform(dedupe_email_in_run)
         .transform(dedupe_phone_in_run)
@@ -95,7 +97,7 @@ def staged_leads(raw: DataFrame) -> DataFrame:
     one pass; removed rows get ``seq`` as a partition key in later stages so
     they neither collide with live rows nor pile up in one task.
     """
-    df = raw.transform(normalize_leads)
+    df = spread(raw).transform(normalize_leads)
     df = df.withColumn("stage", F.when(_first_per_key("business_name", False) == 1, 1).otherwise(0))
     for key, level in (("email", 2), ("phone", 3)):
         alive = F.col("stage") == level - 1

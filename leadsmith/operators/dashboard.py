@@ -169,11 +169,11 @@ def sort_spec(sort_by: str | None, sort_order: str | None) -> tuple[str, bool]:
     return col, (sort_order or "").lower() == "asc"
 
 
-def _sorted_positions(filtered: DataFrame, sort_by, sort_order, keep=None):
+def _sorted_positions(filtered: DataFrame, sort_by, sort_order, keep=None, total=None):
     col, asc = sort_spec(sort_by, sort_order)
     key = F.lower(F.col(col)) if col in TEXT_SORTABLE else F.col(col)
     keyed = filtered.withColumn("_sort", key)
-    return with_position(keyed, [SortKey("_sort", asc), SortKey("id", True)], "position", keep=keep)
+    return with_position(keyed, [SortKey("_sort", asc), SortKey("id", True)], "position", keep=keep, total=total)
 
 
 def query_leads(
@@ -217,7 +217,7 @@ def paginate_leads(
     total_pages = max(math.ceil(total / size), 1)
     p = max(1, min(int(page), total_pages))
     lo, hi = (p - 1) * size + 1, p * size
-    positioned = _sorted_positions(filtered, col, "asc" if asc else "desc", keep=(lo, hi))
+    positioned = _sorted_positions(filtered, col, "asc" if asc else "desc", keep=(lo, hi), total=total)
     return positioned.frame.select(
         *LIST_COLUMNS,
         F.lit(total).cast("long").alias("total"),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions import emails as em
 from ..functions.text import clean_text, py_strip
-from .pages import parse_pages, spread
+from .pages import parse_pages
+from .partitioning import spread
 
 # Social networks, in the order a link is tried against them, with the host text that marks them.
 SOCIAL_MARKERS = [("instagram", "instagram.com"), ("facebook", "facebook.com"), ("linkedin", "linkedin.com")]

@@ -85,10 +85,11 @@ def with_position(
     *,
     base: int = 1,
     rows_per_range: int = 250_000,
-    max_ranges: int = 20_000,
-    sample_per_range: int = 40,
+    max_ranges: int = 10_000,
+    sample_per_range: int = 20,
     keep: tuple[int, int] | None = None,
     seed: int = 17,
+    total: int | None = None,
 ) -> Positioned:
     """Add ``name``, the row's place in ``order`` counted from ``base``.
 
@@ -96,7 +97,8 @@ def with_position(
     well defined. ``keep=(lo, hi)`` keeps only rows whose position lies in the
     closed range; whole key ranges outside it are dropped before the shuffle.
     The input is scanned several times (count, sample, range counts, numbering),
-    so an expensive input should be checkpointed or written first.
+    so an expensive input should be checkpointed or written first; pass
+    ``total`` when the row count is already known.
     """
     keys = [k if isinstance(k, SortKey) else SortKey(k[0], k[1]) for k in order]
     comps: list[Column] = []
@@ -104,7 +106,7 @@ def with_position(
         comps.extend(_asc_components(df, k, i))
     keyed = df.withColumn("_okey", F.struct(*comps))
 
-    total = df.count()
+    total = df.count() if total is None else total
     n_ranges = 1 if total <= rows_per_range else min(max_ranges, math.ceil(total / rows_per_range))
 
     if n_ranges == 1:

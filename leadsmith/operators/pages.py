@@ -15,22 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.html import PARSED_FIELDS, tokenize
 from ..session import ship_library
-
-
-def spread(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy page work at least one task per core.
-
-    A page table stored as a few large row groups scans as a few partitions;
-    such an input is spread round-robin. Inputs that already have enough
-    partitions (any large archive) are left alone, so no extra shuffle of raw
-    pages happens at scale.
-    """
-    if pages.isStreaming:
-        return pages
-    want = min_partitions or pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= want:
-        return pages
-    return pages.repartition(want)
+from .partitioning import spread
 
 
 def parse_pages(pages: DataFrame, facts: Sequence[str], html_col: str = "html", keep_html: bool = False) -> DataFrame:
