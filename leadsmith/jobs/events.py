@@ -40,6 +40,10 @@ def job_progress(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def stalled_runs(spark: SparkSession, base: str) -> DataFrame:
+    return ev.stalled_runs(_events(spark, base))
+
+
 def approx_listing_interval_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx.interval_quantiles(ev.listing_intervals(_events(spark, base)), "interval_s")
 
@@ -181,3 +185,17 @@ SELECT j.job_id, CAST(coalesce(r.runs, 0) AS BIGINT) AS runs, CAST(coalesce(k.ch
   r.last_status, CAST(r.last_leads AS BIGINT) AS last_leads
 FROM scrape_jobs j LEFT JOIN r ON r.job_id = j.job_id LEFT JOIN k ON k.job_id = j.job_id
 """
+
+# stalled_runs: running or stopping runs idle for 30 minutes or more before the newest event.
+STALLED_RUNS_SQL = f"""
+WITH d AS ({_DEDUPED}), r AS (
+  SELECT run_id, max(job_id) AS job_id,
+    coalesce(arg_max_null(state, event_seq) FILTER (WHERE state IS NOT NULL), 'running') AS status,
+    max(ts) AS last_event_at
+  FROM d GROUP BY run_id
+), n AS (SELECT max(ts) AS now FROM progress_events)
+SELECT run_id, job_id, status, last_event_at,
+  CAST((epoch_us(now) - epoch_us(last_event_at)) // 60000000 AS BIGINT) AS idle_minutes
+FROM r, n
+WHERE status IN ('running', 'stopping') AND (epoch_us(now) - epoch_us(last_event_at)) // 60000000 >= 30
+"""

@@ -74,6 +74,11 @@ def country_type_summary(spark: SparkSession, base: str) -> DataFrame:
     return enrich.country_type_summary(_survivors(spark, base))
 
 
+def contact_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: clean leads and how many carry each contact channel."""
+    return enrich.contact_coverage(_survivors(spark, base))
+
+
 def approx_distinct_phones(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_distinct_phones(raw_leads(spark, base))
 
@@ -143,3 +148,15 @@ SELECT lower(regexp_extract(email, '[^@]*$')) AS domain, CAST(count(*) AS BIGINT
 FROM ({_NORMALISED_RAW}) WHERE email <> '' AND contains(email, '@')
 GROUP BY 1 ORDER BY rows DESC, domain LIMIT 20
 """
+
+# contact_coverage: per run, leads with each contact channel and the email share.
+CONTACT_COVERAGE_SQL = f"""
+SELECT spin, CAST(count(*) AS BIGINT) AS leads,
+  CAST(count(*) FILTER (WHERE phone <> '') AS BIGINT) AS with_phone,
+  CAST(count(*) FILTER (WHERE website <> '') AS BIGINT) AS with_website,
+  CAST(count(*) FILTER (WHERE email <> '') AS BIGINT) AS with_email,
+  CAST(count(*) FILTER (WHERE instagram <> '' OR facebook <> '' OR linkedin <> '') AS BIGINT) AS with_social,
+  round(count(*) FILTER (WHERE email <> '') * 100.0 / count(*), 1) AS email_share
+FROM ({e1.SCORED_LEADS_SQL})
+GROUP BY spin
+"""

@@ -45,3 +45,20 @@ def country_type_summary(leads: DataFrame) -> DataFrame:
         F.count_if(F.col("email") != "").alias("with_email"),
         round_half_up(F.avg("lead_score")).alias("mean_score"),
     )
+
+
+def contact_coverage(leads: DataFrame) -> DataFrame:
+    """Per run: clean leads and how many carry a phone, website, email or any social link.
+
+    ``email_share`` is the percentage of leads with an email (1 dp), the field
+    that decides whether a lead can reach Hot.
+    """
+    social = (F.col("instagram") != "") | (F.col("facebook") != "") | (F.col("linkedin") != "")
+    agg = leads.groupBy("spin").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(F.col("phone") != "").alias("with_phone"),
+        F.count_if(F.col("website") != "").alias("with_website"),
+        F.count_if(F.col("email") != "").alias("with_email"),
+        F.count_if(social).alias("with_social"),
+    )
+    return agg.withColumn("email_share", round_half_up(F.col("with_email") * 100.0 / F.col("leads")))

@@ -288,3 +288,24 @@ def listing_intervals(events: DataFrame, block: int = 100_000) -> DataFrame:
     return ev.filter((F.col("event_type") == "business_progress") & prev.isNotNull()).select(
         "run_id", "event_seq", secs.alias("interval_s")
     )
+
+
+def stalled_runs(events: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """Runs still running or stopping whose last event is ``idle_minutes`` or more before the log's newest event.
+
+    The reference time is the newest event in the log, so the result depends
+    only on the data. One row per stalled run: run_id, job_id, status,
+    last_event_at and whole idle minutes.
+    """
+    t, seq = _t(), F.col("event_seq")
+    per_run = dedupe_events(events).groupBy("run_id").agg(
+        F.max("job_id").alias("job_id"),
+        F.coalesce(F.max_by("state", F.when(F.col("state").isNotNull(), seq)), F.lit("running")).alias("status"),
+        F.max("ts").alias("last_event_at"),
+    )
+    newest = events.agg(F.max("ts").alias("_now"))
+    idle = F.expr("(unix_micros(_now) - unix_micros(last_event_at)) div 60000000")
+    # The newest-event row is one value; joining it on a constant key keeps the plan an equi-join.
+    joined = per_run.withColumn("_k", F.lit(1)).join(F.broadcast(newest.withColumn("_k", F.lit(1))), "_k")
+    out = joined.select("run_id", "job_id", "status", "last_event_at", idle.cast("long").alias("idle_minutes"))
+    return out.filter(F.col("status").isin("running", "stopping") & (F.col("idle_minutes") >= idle_minutes))

@@ -86,3 +86,12 @@ def test_interval_quantiles_within_rank_error(spark, medium):
         at_or_below = sum(v <= row.interval_s for v in values)
         target = row.q * n
         assert below - 0.01 * n <= target <= at_or_below + 0.01 * n
+
+
+def test_stalled_runs(spark, small, odd):
+    for base in (small, odd):
+        assert_same(ev.stalled_runs(read_table(spark, base, "progress_events")), jobs.STALLED_RUNS_SQL, base)
+    quiet = RUN + [_ev(9, "log", msg="late", run=2)]
+    late = [r[:3] + ((r[3] + dt.timedelta(hours=2)),) + r[4:] if r[0] == 2 else r for r in quiet]
+    rows = ev.stalled_runs(spark.createDataFrame(late, PROGRESS_EVENTS_SCHEMA)).collect()
+    assert [(r.run_id, r.status, r.idle_minutes) for r in rows] == [(1, "running", 120)]

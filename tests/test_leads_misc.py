@@ -155,3 +155,12 @@ def test_saved_pages(spark, scratch):
     open(os.path.join(folder, "notes.txt"), "w").write("skip")
     rows = read_saved_pages(spark, folder).collect()
     assert [(r.page_id, r.html) for r in rows] == [(17, body)]
+
+
+def test_contact_coverage(spark, small):
+    from oracle import assert_same
+
+    from leadsmith.jobs import leads as lead_jobs
+
+    cov = enrich.contact_coverage(e1.scored_leads(read_raw_leads(spark, f"{small}/raw_leads.parquet")))
+    assert_same(cov, lead_jobs.CONTACT_COVERAGE_SQL, small)
