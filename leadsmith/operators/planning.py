@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +48,12 @@ def plan_searches(
 ) -> DataFrame:
     """One search per valid job and city (first max_cities of its country's list, else the country)."""
     jobs = validated.filter("valid").withColumn("_ckey", F.lower("country"))
-    cities = chosen_cities.select(F.lower("country").alias("_ckey"), F.col("city_pos").alias("_pos"), F.col("city").alias("_city"))
+    cities = chosen_cities.select(
+        "country", F.lower("country").alias("_ckey"), F.col("city_pos").alias("_pos"), F.col("city").alias("_city")
+    )
+    # Countries that differ only in case share a key: the smallest spelling's list is used.
+    first_spelling = F.min("country").over(Window.partitionBy("_ckey"))
+    cities = cities.filter(F.col("country") == first_spelling).drop("country")
     joined = jobs.join(cities, "_ckey", "left")
     pos = F.coalesce(F.col("_pos"), F.lit(1)).cast("int")
     city = F.coalesce(F.col("_city"), F.col("country"))

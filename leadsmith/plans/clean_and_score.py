@@ -40,6 +40,20 @@ def clean_and_score(raw: DataFrame, *, materialize: bool = True) -> DataFrame:
     return rank_by_score(scored).select(*SCORED_COLUMNS, "score_rank")
 
 
+def run_clean_and_score(spark, raw_path: str, out_path: str) -> DataFrame:
+    """Read the raw history (declared text schema), replace the scored table at ``out_path``, report the counts.
+
+    An absent or empty history writes an empty, typed scored table. Returns the
+    one-row summary: rows before, rows after, Hot, Warm and Cold.
+    """
+    from ..sources.leads import read_raw_leads, write_table
+
+    raw = read_raw_leads(spark, raw_path)
+    ranked = clean_and_score(raw)
+    write_table(ranked, out_path)
+    return cleaning_summary(raw, spark.read.parquet(out_path))
+
+
 def cleaning_summary(raw: DataFrame, scored: DataFrame) -> DataFrame:
     """One row: rows before cleaning, rows after, and Hot, Warm, Cold counts (one aggregate pass)."""
     tagged = raw.select(F.lit(True).alias("_before"), F.lit(None).cast("string").alias("priority")).unionByName(

@@ -101,3 +101,14 @@ def test_cleaning_plan_stays_in_the_jvm(spark, small):
     assert "Python" not in plan and "ArrowEval" not in plan
     optimized = e1.scored_leads(raw)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in optimized
+
+
+def test_run_writes_and_reports(spark, small, scratch):
+    out = f"{scratch}/scored"
+    summary = e1.run_clean_and_score(spark, f"{small}/raw_leads.parquet", out).first()
+    stored = spark.read.parquet(out)
+    assert summary.rows_before == 1050 and summary.rows_after == stored.count()
+    assert summary.hot + summary.warm + summary.cold == summary.rows_after
+    empty = e1.run_clean_and_score(spark, f"{scratch}/absent", f"{scratch}/scored2").first()
+    assert (empty.rows_before, empty.rows_after) == (0, 0)
+    assert spark.read.parquet(f"{scratch}/scored2").schema["lead_score"].dataType.simpleString() == "int"

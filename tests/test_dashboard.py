@@ -120,3 +120,14 @@ def test_export_all_on_empty(spark):
     assert d.export_rows(df, d.LeadFilter(search="zzz")).count() == 0
     every = d.export_rows(df, d.LeadFilter(search="zzz"), all_on_empty=True).orderBy("position").collect()
     assert [r.business_name for r in every] == ["A", "B"]
+
+
+def test_missing_columns_are_added(spark):
+    df = spark.createDataFrame([(2, "B", "70"), (1, "A", None)], "seq long, business_name string, lead_score string")
+    rows = d.number_rows(d.conform_scored(df)).orderBy("id").collect()
+    assert [(r.id, r.spin, r.email, r.lead_score, r.contact_completeness, r.priority) for r in rows] == [
+        (0, "Legacy Run", "", 0.0, 0.0, "Cold"), (1, "Legacy Run", "", 70.0, 0.0, "Cold")]
+
+
+def test_absent_export_gives_no_rows(spark, scratch):
+    assert load_scored_history(spark, f"{scratch}/absent").count() == 0

@@ -64,3 +64,27 @@ def test_upsert_reference_sql(spark, small):
 
     raw = read_raw_leads(spark, f"{small}/raw_leads.parquet")
     assert_same(h.upsert_from_table(raw, "Legacy Run"), leads.UPSERT_RUN_SQL, small)
+
+
+def test_unreadable_history_raises(spark, scratch):
+    import os
+
+    import pytest
+
+    path = os.path.join(scratch, "broken")
+    os.makedirs(os.path.join(path, "spin_bucket=1"))
+    open(os.path.join(path, "spin_bucket=1", "part-0.parquet"), "w").write("not parquet")
+    store = h.LeadHistoryStore(spark, path, buckets=2)
+    run = spark.createDataFrame([(1, "A", "Run")], "seq long, business_name string, spin string")
+    with pytest.raises(Exception):
+        store.upsert_runs(run)
+    assert open(os.path.join(path, "spin_bucket=1", "part-0.parquet")).read() == "not parquet"
+
+
+def test_archive_table(spark, scratch):
+    from leadsmith.sources.archive import archive_rows, write_archive
+
+    pages = spark.createDataFrame([(1, "https://a.test/p?x=1&y=2", "<html/>")], "page_id long, url string, html string")
+    write_archive(archive_rows(pages, "site"), f"{scratch}/archive")
+    row = spark.read.parquet(f"{scratch}/archive").first()
+    assert (row.key, row.url, row.html, row.source) == ("a.test_p_x=1_y=2", "https://a.test/p?x=1&y=2", "<html/>", "site")
