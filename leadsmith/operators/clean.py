@@ -21,9 +21,6 @@ from ..functions.text import normalize_text
 from ..schemas import LEAD_TEXT_COLUMNS, LEGACY_SPIN
 from .partitioning import spread
 
-STAGES = ["raw", "after_name", "after_email", "after_phone", "kept"]
-
-
 def normalize_leads(df: DataFrame) -> DataFrame:
     """Normalise the text columns and fill the run columns.
 

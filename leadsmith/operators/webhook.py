@@ -8,7 +8,6 @@ payload, and never raises: every outcome is returned as a row.
 
 from __future__ import annotations
 
-import json
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -110,6 +109,3 @@ def deliver_payloads(
         deliver, "batch_no long, status string, http_status int, error string"
     )
 
-
-def payload_document(row_payload: str) -> dict:
-    return json.loads(row_payload)

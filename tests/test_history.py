@@ -88,3 +88,23 @@ def test_archive_table(spark, scratch):
     write_archive(archive_rows(pages, "site"), f"{scratch}/archive")
     row = spark.read.parquet(f"{scratch}/archive").first()
     assert (row.key, row.url, row.html, row.source) == ("a.test_p_x=1_y=2", "https://a.test/p?x=1&y=2", "<html/>", "site")
+
+
+def test_checkpoint_log(spark, scratch):
+    import datetime as dt
+
+    from leadsmith.operators.planning import CheckpointLog, read_checkpoint_lines
+
+    log = CheckpointLog(spark, f"{scratch}/log")
+    t0 = dt.datetime(2025, 1, 1)
+    assert log.active().count() == 0
+    done = spark.createDataFrame([(1, "Pune", t0), (1, "Nashik", t0), (2, "Lyon", t0)], "job_id long, city string, completed_at timestamp")
+    log.mark_done(done)
+    log.clear(spark.createDataFrame([(1,)], "job_id long"), t0 + dt.timedelta(hours=1))
+    assert sorted((r.job_id, r.city) for r in log.active().collect()) == [(2, "Lyon")]
+    log.mark_done(spark.createDataFrame([(1, "Pune", t0 + dt.timedelta(hours=2))], "job_id long, city string, completed_at timestamp"))
+    assert sorted((r.job_id, r.city) for r in log.active().collect()) == [(1, "Pune"), (2, "Lyon")]
+    with open(f"{scratch}/lines.txt", "w") as fh:
+        fh.write("Pune\n Nashik \n\n")
+    lines = read_checkpoint_lines(spark, f"{scratch}/lines.txt", 7)
+    assert sorted(r.city for r in lines.collect()) == ["", " Nashik ", "Pune"]
