@@ -52,8 +52,8 @@ def plan_searches(
         "country", F.lower("country").alias("_ckey"), F.col("city_pos").alias("_pos"), F.col("city").alias("_city")
     )
     # Countries that differ only in case share a key: the smallest spelling's list is used.
-    first_spelling = F.min("country").over(Window.partitionBy("_ckey"))
-    cities = cities.filter(F.col("country") == first_spelling).drop("country")
+    cities = cities.withColumn("_first", F.min("country").over(Window.partitionBy("_ckey")))
+    cities = cities.filter(F.col("country") == F.col("_first")).drop("country", "_first")
     joined = jobs.join(cities, "_ckey", "left")
     pos = F.coalesce(F.col("_pos"), F.lit(1)).cast("int")
     city = F.coalesce(F.col("_city"), F.col("country"))
