@@ -1,20 +1,26 @@
 """Continuous ingestion of raw leads with per-run re-cleaning and live dashboard figures.
 
-Each micro-batch:
+Every cleaning key includes the run (spin), so a run's scored rows depend on
+that run's raw rows alone; late rows of an old run are handled exactly by
+cleaning that run again. Each micro-batch (epoch E):
 
 1. appends its raw rows to the raw store, partitioned by ``spin_bucket`` (a hash
-   of the normalised spin) and by epoch, so a replayed epoch overwrites itself;
-2. re-cleans only the spin buckets the batch touched: every cleaning key
-   includes the spin, so a spin's result depends on that spin's rows alone, and
-   late rows of an old run are handled exactly;
-3. overwrites those buckets of the scored store and of the per-bucket figure
-   partials; the live figures are the sum of the partials (one small row per
-   bucket), never a rescan of the scored table.
+   of the normalised spin) and ``_epoch``, rows sorted by spin inside each file;
+2. re-cleans only the runs the batch touched: the raw store is pruned to the
+   touched buckets and semi-joined with the batch's runs (no run list passes
+   through the driver);
+3. appends those runs' scored rows, tagged with E, and one version row per
+   touched run (E plus the run's lead counts and score sums).
+
+Readers take each run's latest version: the scored table is the scored rows
+whose (spin, epoch) is their run's latest, and the live figures are sums over
+the latest version rows, never a rescan of the scored table. All writes
+overwrite their own epoch's partitions, so a replayed epoch replaces itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +32,9 @@ from ..session import cut_lineage
 from ..sources.leads import path_exists
 from .sinks import DEFAULT_REFRESH, start_stream
 
-PARTIALS_SCHEMA = T.StructType(
+VERSION_SCHEMA = T.StructType(
     [
+        T.StructField("spin", T.StringType()),
         T.StructField("spin_bucket", T.IntegerType()),
         T.StructField("leads", T.LongType()),
         T.StructField("hot", T.LongType()),
@@ -35,6 +42,7 @@ PARTIALS_SCHEMA = T.StructType(
         T.StructField("cold", T.LongType()),
         T.StructField("score_sum", T.DoubleType()),
         T.StructField("completeness_sum", T.DoubleType()),
+        T.StructField("_epoch", T.LongType()),
     ]
 )
 
@@ -49,9 +57,16 @@ LIVE_STATS_SCHEMA = T.StructType(
     ]
 )
 
+RAW_COLUMNS = [f.name for f in RAW_LEADS_SCHEMA.fields]
+FIGURES = ("leads", "hot", "warm", "cold", "score_sum", "completeness_sum")
+
+
+def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+
 
 class LeadIngest:
-    """Stores of one ingestion pipeline: raw rows, scored rows, figure partials."""
+    """Stores of one ingestion pipeline: raw rows, scored rows and per-run versions."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_SPIN_BUCKETS):
         self.spark = spark
@@ -59,38 +74,36 @@ class LeadIngest:
         self.buckets = buckets
         self.raw_path = f"{self.root}/raw"
         self.scored_path = f"{self.root}/scored"
-        self.partials_path = f"{self.root}/partials"
+        self.versions_path = f"{self.root}/versions"
 
     # -- the micro-batch step -------------------------------------------
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        raw = batch.select(*[f.name for f in RAW_LEADS_SCHEMA.fields]).withColumn(
-            "spin_bucket", spin_bucket(normalize_text("spin"), self.buckets)
+        epoch = F.lit(int(epoch_id)).cast("long")
+        raw = cut_lineage(
+            batch.select(*RAW_COLUMNS)
+            .withColumn("_spin", normalize_text("spin"))
+            .withColumn("spin_bucket", spin_bucket("_spin", self.buckets))
         )
-        (
-            raw.withColumn("_epoch", F.lit(int(epoch_id)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("spin_bucket", "_epoch")
-            .parquet(self.raw_path)
-        )
-        touched = [r[0] for r in raw.select("spin_bucket").distinct().collect()]
-        if not touched:
+        # At most one entry per bucket, so the list is bounded by the bucket count.
+        buckets = [r[0] for r in raw.select("spin_bucket").distinct().collect()]
+        if not buckets:
             return
-        stored = self.spark.read.parquet(self.raw_path).filter(F.col("spin_bucket").isin(touched))
-        scored = (
-            scored_leads(stored.select(*[f.name for f in RAW_LEADS_SCHEMA.fields]))
-            .withColumn("spin_bucket", spin_bucket("spin", self.buckets))
-            .withColumn("_epoch", F.lit(int(epoch_id)).cast("long"))
+        _overwrite_partitions(
+            raw.drop("_spin").withColumn("_epoch", epoch).repartition("spin_bucket").sortWithinPartitions("spin"),
+            self.raw_path,
+            "spin_bucket",
+            "_epoch",
         )
-        # Materialise once: the scored rows feed both the scored store and the partials.
-        scored = cut_lineage(scored)
-        (
-            scored.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("spin_bucket")
-            .parquet(self.scored_path)
+        runs = raw.select(F.col("_spin").alias("spin_key")).distinct()
+        stored = self.spark.read.parquet(self.raw_path).filter(F.col("spin_bucket").isin(buckets))
+        stored = stored.withColumn("spin_key", normalize_text("spin")).join(runs, "spin_key", "left_semi")
+        scored = cut_lineage(
+            scored_leads(stored.select(*RAW_COLUMNS))
+            .withColumn("spin_bucket", spin_bucket("spin", self.buckets))
+            .withColumn("_epoch", epoch)
         )
-        partials = scored.groupBy("spin_bucket").agg(
+        _overwrite_partitions(scored, self.scored_path, "spin_bucket", "_epoch")
+        figures = scored.groupBy("spin").agg(
             F.count(F.lit(1)).alias("leads"),
             F.count_if(F.col("priority") == "Hot").alias("hot"),
             F.count_if(F.col("priority") == "Warm").alias("warm"),
@@ -98,19 +111,14 @@ class LeadIngest:
             F.sum(F.col("lead_score").cast("double")).alias("score_sum"),
             F.sum("contact_completeness").alias("completeness_sum"),
         )
-        # Buckets whose rows all vanished still need a zero row to replace the old partial.
-        zeros = self.spark.createDataFrame([(b,) for b in touched], "spin_bucket int").join(partials, "spin_bucket", "left")
-        zeros = zeros.select(
-            "spin_bucket",
-            *[F.coalesce(F.col(c), F.lit(0)).cast(PARTIALS_SCHEMA[c].dataType).alias(c) for c in PARTIALS_SCHEMA.names[1:]],
-            F.lit(int(epoch_id)).cast("long").alias("_epoch"),
-        )
-        (
-            zeros.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("spin_bucket")
-            .parquet(self.partials_path)
+        # A touched run whose rows all fall out of cleaning still gets a (zero) version.
+        versions = runs.select(F.col("spin_key").alias("spin")).join(figures, "spin", "left").select(
+            "spin",
+            spin_bucket("spin", self.buckets).alias("spin_bucket"),
+            *[F.coalesce(F.col(c), F.lit(0)).cast(VERSION_SCHEMA[c].dataType).alias(c) for c in FIGURES],
+            epoch.alias("_epoch"),
         )
+        _overwrite_partitions(versions, self.versions_path, "_epoch")
 
     # -- running it ------------------------------------------------------
     def start(self, source: str, checkpoint: str, trigger: str | None = DEFAULT_REFRESH, files_per_batch: int | None = None):
@@ -125,26 +133,25 @@ class LeadIngest:
         return start_stream(reader.parquet(source), self.process_batch, checkpoint, trigger, output_mode="append")
 
     # -- reading the results ----------------------------------------------
-    def scored(self) -> DataFrame:
-        """Scored rows of every spin ingested so far.
+    def latest_versions(self) -> DataFrame:
+        """One row per run ingested so far: its latest epoch and figures."""
+        if not path_exists(self.spark, self.versions_path):
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
+        v = self.spark.read.parquet(self.versions_path)
+        newest = F.max("_epoch").over(Window.partitionBy("spin"))
+        return v.withColumn("_newest", newest).filter(F.col("_epoch") == F.col("_newest")).drop("_newest")
 
-        A bucket's rows count only if they come from its latest re-clean (a
-        re-clean that leaves a bucket empty writes no rows to replace the old ones).
-        """
+    def scored(self) -> DataFrame:
+        """Scored rows of every run ingested so far (each run as of its latest re-clean)."""
         if not path_exists(self.spark, self.scored_path):
             return self.spark.createDataFrame([], SCORED_LEADS_SCHEMA)
-        current = self.spark.read.parquet(self.partials_path).select("spin_bucket", "_epoch")
         rows = self.spark.read.parquet(self.scored_path)
-        # One row per bucket at most, so the version list is small.
-        return rows.join(F.broadcast(current), ["spin_bucket", "_epoch"], "left_semi").select(*SCORED_COLUMNS)
+        current = self.latest_versions().select("spin", "_epoch")
+        return rows.join(current, ["spin", "_epoch"], "left_semi").select(*SCORED_COLUMNS)
 
     def live_stats(self) -> DataFrame:
         """The dashboard headline figures of everything ingested so far (zeros before any row)."""
-        if path_exists(self.spark, self.partials_path):
-            parts = self.spark.read.parquet(self.partials_path)
-        else:
-            parts = self.spark.createDataFrame([], PARTIALS_SCHEMA)
-        total = parts.agg(
+        total = self.latest_versions().agg(
             F.coalesce(F.sum("leads"), F.lit(0)).alias("n"),
             F.coalesce(F.sum("hot"), F.lit(0)).alias("hot"),
             F.coalesce(F.sum("warm"), F.lit(0)).alias("warm"),
