@@ -42,7 +42,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     undirected = cut_lineage(
         edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     )
-    rounds = 0
     for _ in range(max_rounds):
         pushed = undirected.join(labels.select(F.col("seq").alias("dst"), F.col("label").alias("cand")), "dst").select(
             F.col("src").alias("seq"), "cand", F.lit(None).cast("long").alias("old")
@@ -55,12 +54,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
                 "seq", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "old"
             )
         best = cut_lineage(best)
-        rounds += 1
         changed = best.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = best.select("seq", "label")
         if changed == 0:
             break
-    connected_components.last_rounds = rounds
     return labels
 
 

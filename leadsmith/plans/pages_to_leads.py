@@ -34,9 +34,14 @@ def planned_searches(jobs: DataFrame, city_pages: DataFrame, completed: DataFram
     return pl.remaining_cities(plan, completed)
 
 
+def utc_text(ts, fmt: str):
+    """Render a timestamp as UTC wall-clock text whatever the session time zone is."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+
+
 def run_spin(business_type, country, requested_at):
     """'<type> in <country> (YYYY-MM-DD HH:MM)' with the request time in UTC."""
-    return F.format_string("%s in %s (%s)", business_type, country, F.date_format(requested_at, "yyyy-MM-dd HH:mm"))
+    return F.format_string("%s in %s (%s)", business_type, country, utc_text(requested_at, "yyyy-MM-dd HH:mm"))
 
 
 def pages_to_leads(
@@ -79,7 +84,7 @@ def pages_to_leads(
         "job_id", "city_pos", "link_pos", "business_name", "phone", "website", "address", "instagram", "facebook",
         "linkedin", "email", "city",
         run_spin(F.col("business_type"), F.col("country"), F.col("requested_at")).alias("spin"),
-        F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("scraped_at"),
+        utc_text(F.col("requested_at"), "yyyy-MM-dd HH:mm:ss").alias("scraped_at"),
         "business_type", "country",
     )
 

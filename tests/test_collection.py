@@ -48,3 +48,16 @@ def test_collection_run(spark, small, scratch):
     collect(spark, small, history, log, events_path, AT + dt.timedelta(hours=1))
     after = {r.spin: r["count"] for r in history.read().filter(F.col("spin").isin(spins)).groupBy("spin").count().collect()}
     assert after == per_spin
+
+
+def test_run_names_use_utc_in_any_session_zone(spark):
+    from leadsmith.plans.pages_to_leads import run_spin, utc_text
+
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = df.select(run_spin(F.lit("cafe"), F.lit("Peru"), F.col("t")).alias("s"), utc_text(F.col("t"), "yyyy-MM-dd HH:mm:ss").alias("a")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (row.s, row.a) == ("cafe in Peru (2025-01-01 23:30)", "2025-01-01 23:30:00")
