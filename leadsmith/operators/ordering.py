@@ -85,6 +85,7 @@ def with_position(
     *,
     base: int = 1,
     rows_per_range: int = 250_000,
+    min_rows_per_range: int = 20_000,
     max_ranges: int = 10_000,
     sample_per_range: int = 20,
     keep: tuple[int, int] | None = None,
@@ -94,7 +95,9 @@ def with_position(
     """Add ``name``, the row's place in ``order`` counted from ``base``.
 
     ``order`` must be total (end with a unique column) for the numbers to be
-    well defined. ``keep=(lo, hi)`` keeps only rows whose position lies in the
+    well defined. Ranges hold at most ``rows_per_range`` rows; inputs of a few
+    ``min_rows_per_range`` rows or less are numbered as one range in one task.
+    ``keep=(lo, hi)`` keeps only rows whose position lies in the
     closed range; whole key ranges outside it are dropped before the shuffle.
     The input is scanned several times (count, sample, range counts, numbering),
     so an expensive input should be checkpointed or written first; pass
@@ -107,7 +110,12 @@ def with_position(
     keyed = df.withColumn("_okey", F.struct(*comps))
 
     total = df.count() if total is None else total
-    n_ranges = 1 if total <= rows_per_range else min(max_ranges, math.ceil(total / rows_per_range))
+    # Enough ranges that none exceeds rows_per_range, and at least one per core
+    # once there are min_rows_per_range rows for each.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    by_size = math.ceil(total / rows_per_range)
+    by_cores = min(cores, total // max(min_rows_per_range, 1))
+    n_ranges = max(1, min(max_ranges, max(by_size, by_cores)))
 
     if n_ranges == 1:
         keyed = keyed.withColumn("_orange", F.lit(0))
