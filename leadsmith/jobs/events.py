@@ -83,7 +83,7 @@ WITH d AS ({_DEDUPED}), a AS (
 )
 SELECT a.run_id, a.job_id,
   CASE WHEN st_seq IS NULL THEN 'idle' ELSE st END AS state,
-  CASE WHEN cs_seq IS NULL THEN '' ELSE cs_city END AS current_city,
+  coalesce(cs_city, '') AS current_city,
   CAST(coalesce(cs_idx, 0) AS INTEGER) AS current_city_index,
   CAST(coalesce(cs_tot, 0) AS INTEGER) AS total_cities,
   CAST(coalesce(bi, 0) AS INTEGER) AS current_business_index,

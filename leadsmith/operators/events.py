@@ -106,7 +106,7 @@ def finish_status(agg: DataFrame) -> DataFrame:
         "run_id",
         "job_id",
         F.when(F.col("_state_seq").isNull(), F.lit("idle")).otherwise(F.col("_state")).alias("state"),
-        F.when(F.col("_cs").isNull(), F.lit("")).otherwise(F.col("_cs.city")).alias("current_city"),
+        F.coalesce(F.col("_cs.city"), F.lit("")).alias("current_city"),
         F.coalesce(F.col("_cs.idx"), F.lit(0)).cast("int").alias("current_city_index"),
         F.coalesce(F.col("_cs.tot"), F.lit(0)).cast("int").alias("total_cities"),
         F.coalesce(F.col("_bi"), F.lit(0)).cast("int").alias("current_business_index"),
