@@ -79,6 +79,11 @@ def contact_coverage(spark: SparkSession, base: str) -> DataFrame:
     return enrich.contact_coverage(_survivors(spark, base))
 
 
+def new_leads_per_run(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: clean leads and how many are businesses not seen in any earlier row."""
+    return enrich.new_leads_per_run(_survivors(spark, base))
+
+
 def approx_distinct_phones(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_distinct_phones(raw_leads(spark, base))
 
@@ -160,3 +165,12 @@ SELECT spin, CAST(count(*) AS BIGINT) AS leads,
 FROM ({e1.SCORED_LEADS_SQL})
 GROUP BY spin
 """
+
+# new_leads_per_run: per run, clean leads and those whose name first appears there.
+NEW_LEADS_PER_RUN_SQL = f"""
+WITH s AS ({e1.SCORED_LEADS_SQL}), f AS (SELECT business_name, min(seq) AS seq FROM s GROUP BY business_name)
+SELECT s.spin, CAST(count(*) AS BIGINT) AS leads,
+  CAST(count(*) FILTER (WHERE s.seq = f.seq) AS BIGINT) AS new_businesses
+FROM s JOIN f USING (business_name)
+GROUP BY s.spin
+"""

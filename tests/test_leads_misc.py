@@ -164,3 +164,16 @@ def test_contact_coverage(spark, small):
 
     cov = enrich.contact_coverage(e1.scored_leads(read_raw_leads(spark, f"{small}/raw_leads.parquet")))
     assert_same(cov, lead_jobs.CONTACT_COVERAGE_SQL, small)
+
+
+def test_new_leads_per_run(spark, small, odd):
+    from oracle import assert_same
+
+    from leadsmith.jobs import leads as lead_jobs
+
+    for base in (small, odd):
+        leads = e1.scored_leads(read_raw_leads(spark, f"{base}/raw_leads.parquet"))
+        out = enrich.new_leads_per_run(leads)
+        assert_same(out, lead_jobs.NEW_LEADS_PER_RUN_SQL, base)
+        names = leads.select("business_name").distinct().count()
+        assert out.agg(F.sum("new_businesses")).first()[0] == names
