@@ -131,3 +131,13 @@ def test_city_rules(spark, small):
                     want_valid.append((r.page_id, t["table_pos"], pos, city))
     got = [(r.page_id, r.table_pos, r.row_pos, r.city) for r in ct.valid_city_names(ct.city_candidates(pages)).collect()]
     assert sorted(got) == sorted(want_valid)
+
+
+@pytest.mark.parametrize("table", ["site_pages", "listing_pages", "search_pages", "city_pages"])
+def test_tokenizer_finds_every_anchor(spark, data_dir, table):
+    hidden = re.compile(r"<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>", re.S | re.I)
+    anchor = re.compile(r"<a\b[^>]*>", re.I)
+    for which in ("sf0.001", "odd"):
+        for r in read_table(spark, f"{data_dir}/{which}", table).select("html").collect():
+            if r.html is not None:
+                assert len(tokenize(r.html)["anchors"]) == len(anchor.findall(hidden.sub("", r.html)))
