@@ -11,10 +11,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A table stored as a few large row groups scans as a few partitions; such an
     input is spread round-robin before the expensive per-row work. Inputs that
     already have enough partitions (any large table) are left alone, so no
-    extra shuffle happens at scale. Streams are left alone too.
+    extra shuffle happens at scale. Streams are left alone too, and so are
+    inputs that already contain a shuffle: counting their partitions would make
+    adaptive execution run that shuffle early, and its output is sized already.
     """
     if df.isStreaming:
         return df
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
