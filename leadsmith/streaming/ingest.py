@@ -88,8 +88,10 @@ class LeadIngest:
         buckets = [r[0] for r in raw.select("spin_bucket").distinct().collect()]
         if not buckets:
             return
+        # A few writers per bucket, so a bucket holding a hot run is not one task.
+        salt = F.pmod(F.xxhash64("seq"), F.lit(8))
         _overwrite_partitions(
-            raw.drop("_spin").withColumn("_epoch", epoch).repartition("spin_bucket").sortWithinPartitions("spin"),
+            raw.drop("_spin").withColumn("_epoch", epoch).repartition("spin_bucket", salt).sortWithinPartitions("spin"),
             self.raw_path,
             "spin_bucket",
             "_epoch",
