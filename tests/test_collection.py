@@ -61,3 +61,19 @@ def test_run_names_use_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert (row.s, row.a) == ("cafe in Peru (2025-01-01 23:30)", "2025-01-01 23:30:00")
+
+
+def test_multi_job_merge_keeps_one_lead_per_name(spark, small):
+    from leadsmith.plans.multi_job import multi_job_leads
+    from leadsmith.sources.scored import read_scored_export
+
+    collected = e3.pages_to_leads(*(read_table(spark, small, n) for n in TABLES))
+    export = read_scored_export(spark, f"{small}/scored_history.parquet")
+    out = multi_job_leads(export, collected).cache()
+    assert out.groupBy("business_name").count().filter("count > 1").count() == 0
+    assert [r.score_rank for r in out.orderBy("score_rank").collect()] == list(range(1, out.count() + 1))
+    # Export rows keep their seq; new rows are numbered after the export's last seq.
+    max_export = export.agg(F.max("seq")).first()[0]
+    new = out.filter(F.col("seq") > max_export)
+    assert new.count() > 0
+    assert new.join(export.select("business_name"), "business_name", "left_semi").count() == 0
