@@ -5,8 +5,8 @@ aggregations in update mode: the fold is ``max_by`` over event numbers and
 sets of the few events that need exact de-duplication, so late events land in
 order and redelivered copies change nothing. Per-run state is one aggregate
 row. The log tail keeps the last 100 lines per run in ``applyInPandasWithState``.
-Every query writes an epoch changelog; a run's current rows are those of its
-latest epoch.
+Every query keeps a keyed snapshot: each micro-batch replaces the rows of the
+runs it updated, so the stored table always holds the current state.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..operators import events as ev
 from ..schemas import PROGRESS_EVENTS_SCHEMA
 from ..session import ship_library
-from .sinks import EpochChangelog, start_stream
+from .sinks import KeyedSnapshot, start_stream
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -112,27 +112,27 @@ def log_tail_stream(events: DataFrame, keep: int = ev.LOG_TAIL) -> DataFrame:
 
 
 def start_status(spark: SparkSession, source: str, out: str, checkpoint: str, trigger=None, files_per_batch=None):
-    log = EpochChangelog(spark, out)
-    return start_stream(status_stream(read_event_stream(spark, source, files_per_batch)), log.write, checkpoint, trigger)
+    snap = KeyedSnapshot(spark, out, ["run_id"])
+    return start_stream(status_stream(read_event_stream(spark, source, files_per_batch)), snap.write, checkpoint, trigger)
 
 
 def start_city_yield(spark: SparkSession, source: str, out: str, checkpoint: str, trigger=None, files_per_batch=None):
-    log = EpochChangelog(spark, out)
-    return start_stream(city_yield_stream(read_event_stream(spark, source, files_per_batch)), log.write, checkpoint, trigger)
+    snap = KeyedSnapshot(spark, out, ["run_id"])
+    return start_stream(city_yield_stream(read_event_stream(spark, source, files_per_batch)), snap.write, checkpoint, trigger)
 
 
 def start_log_tail(spark: SparkSession, source: str, out: str, checkpoint: str, trigger=None, files_per_batch=None):
-    log = EpochChangelog(spark, out)
-    return start_stream(log_tail_stream(read_event_stream(spark, source, files_per_batch)), log.write, checkpoint, trigger)
+    snap = KeyedSnapshot(spark, out, ["run_id"])
+    return start_stream(log_tail_stream(read_event_stream(spark, source, files_per_batch)), snap.write, checkpoint, trigger)
 
 
 def current_status(spark: SparkSession, out: str) -> DataFrame:
-    return EpochChangelog(spark, out).latest(["run_id"], STATUS_SCHEMA)
+    return KeyedSnapshot(spark, out, ["run_id"]).read(STATUS_SCHEMA)
 
 
 def current_city_yield(spark: SparkSession, out: str) -> DataFrame:
-    return EpochChangelog(spark, out).latest(["run_id"], CITY_YIELD_SCHEMA)
+    return KeyedSnapshot(spark, out, ["run_id"]).read(CITY_YIELD_SCHEMA)
 
 
 def current_log_tail(spark: SparkSession, out: str) -> DataFrame:
-    return EpochChangelog(spark, out).latest(["run_id"], LOG_TAIL_SCHEMA)
+    return KeyedSnapshot(spark, out, ["run_id"]).read(LOG_TAIL_SCHEMA)

@@ -1,13 +1,14 @@
 """Idempotent micro-batch sinks and stream start-up helpers.
 
-``foreachBatch`` may run the same epoch twice after a failure. Every sink here
-writes an epoch's rows into the partition ``_epoch=<id>`` with dynamic partition
-overwrite, so a replayed epoch replaces its own output instead of adding to it.
+``foreachBatch`` may run the same epoch twice after a failure, so every sink
+here gives the same stored table when a batch is applied twice: the keyed
+snapshot replaces the rows of the keys a batch carries, and the ingest stores
+overwrite their own epoch's partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,30 +25,48 @@ def trigger_options(trigger: str | None) -> dict:
     return {"processingTime": trigger}
 
 
-class EpochChangelog:
-    """Rows emitted per micro-batch, kept per epoch; readers take each key's latest epoch."""
+class KeyedSnapshot:
+    """The current rows per key, kept up to date from micro-batches of updated rows.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    Each update batch carries every current row of the keys it touches (a run's
+    status row, all of a run's city rows, a run's whole log tail). Rows are
+    stored in hash buckets of the key; a batch rewrites only the buckets it
+    touches, replacing the rows of its keys and keeping the others, so the table
+    holds the current state only. Applying the same batch twice gives the same
+    table, so a replayed epoch is harmless.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+        self.spark, self.path, self.keys, self.buckets = spark, path, list(keys), buckets
 
     def write(self, df: DataFrame, epoch_id: int) -> None:
+        from ..session import cut_lineage
+
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        updates = cut_lineage(df.withColumn("_bucket", bucket))
+        # At most one entry per bucket, so the list is bounded by the bucket count.
+        touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        if path_exists(self.spark, self.path):
+            current = self.spark.read.parquet(self.path).filter(F.col("_bucket").isin(touched))
+            kept = current.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
+            merged = kept.unionByName(updates)
+        else:
+            merged = updates
+        # The touched buckets are read and rewritten: materialise before overwriting them.
         (
-            df.withColumn("_epoch", F.lit(int(epoch_id)).cast("long"))
+            cut_lineage(merged)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_epoch")
+            .partitionBy("_bucket")
             .parquet(self.path)
         )
 
-    def latest(self, keys: list[str], schema: T.StructType) -> DataFrame:
-        """Rows of each key's most recent epoch (all rows of that epoch for that key)."""
+    def read(self, schema: T.StructType) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(self.path)
-        newest = F.max("_epoch").over(Window.partitionBy(*keys))
-        return rows.withColumn("_newest", newest).filter(F.col("_epoch") == F.col("_newest")).select(
-            *[f.name for f in schema.fields]
-        )
+        return self.spark.read.parquet(self.path).select(*[f.name for f in schema.fields])
 
 
 def start_stream(
