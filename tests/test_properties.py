@@ -5,6 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from leadsmith.operators import dashboard as d
 from leadsmith.plans import clean_and_score as e1
 from leadsmith.schemas import LEAD_TEXT_COLUMNS, RAW_LEADS_SCHEMA
 
@@ -67,3 +68,63 @@ def test_clean_and_score_matches_rules(spark, rows):
     }
     assert {s: v[0] for s, v in got.items()} == want
     assert {s: v[1] for s, v in got.items()} == ranks
+
+
+TEXT = st.sampled_from(["Alpha", "alpha", "Beta Cafe", "beta", "", "Zeta", "zed", "0042", "a.b"])
+PRIO = st.sampled_from(["Hot", "Warm", "Cold"])
+DATE = st.sampled_from(["", "2024-01-05 10:00:00", "2024-03-01T09:00:00", "2023-12-31 23:59:59"])
+
+
+def _python_list(rows, flt, sort_by, sort_order):
+    term = (flt.search or "").strip().lower()
+    out = []
+    for r in rows:
+        if term and not any(term in r[c].lower() for c in ("business_name", "phone", "email", "website", "city")):
+            continue
+        if flt.priority and flt.priority.lower() != "all" and r["priority"].lower() != flt.priority.lower():
+            continue
+        if flt.min_score is not None and not r["lead_score"] >= flt.min_score:
+            continue
+        if flt.max_score is not None and not r["lead_score"] <= flt.max_score:
+            continue
+        if flt.start_date and not r["scraped_at"][:10] >= flt.start_date:
+            continue
+        if flt.end_date and not r["scraped_at"][:10] <= flt.end_date:
+            continue
+        out.append(r)
+    col = sort_by if sort_by in d.SORTABLE else "lead_score"
+    asc = (sort_order or "").lower() == "asc"
+
+    def key(r):
+        v = r[col].lower() if col in d.TEXT_SORTABLE else r[col]
+        return v
+
+    out.sort(key=lambda r: r["id"])
+    out.sort(key=key, reverse=not asc)
+    return [r["id"] for r in out]
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(st.tuples(TEXT, TEXT, st.integers(0, 100), PRIO, DATE), min_size=1, max_size=30),
+    st.sampled_from(["", "a", " ALPHA ", "b", "0"]),
+    st.sampled_from([None, "all", "HOT", "warm"]),
+    st.sampled_from([None, 20, 50]),
+    st.sampled_from([None, 80]),
+    st.sampled_from([None, "2024-01-01"]),
+    st.sampled_from([None, "2024-02-01"]),
+    st.sampled_from(["business_name", "phone", "lead_score", "priority", "nope"]),
+    st.sampled_from(["asc", "DESC", None]),
+)
+def test_list_matches_rules(spark, rows, search, prio, lo, hi, start, end, sort_by, sort_order):
+    data = []
+    for i, (name, phone, score, p, at) in enumerate(rows):
+        data.append({"id": i, "seq": i, "business_name": name, "phone": phone, "email": "", "website": "", "city": "",
+                     "lead_score": float(score), "priority": p, "scraped_at": at, "contact_completeness": 50.0,
+                     "spin": "R"})
+    schema = "id long, seq long, business_name string, phone string, email string, website string, city string, " \
+             "lead_score double, priority string, scraped_at string, contact_completeness double, spin string"
+    df = spark.createDataFrame([tuple(r.values()) for r in data], schema)
+    flt = d.LeadFilter(search=search, priority=prio, min_score=lo, max_score=hi, start_date=start, end_date=end)
+    got = [r.id for r in d.query_leads(df, flt, sort_by, sort_order).orderBy("position").collect()]
+    assert got == _python_list(data, flt, sort_by, sort_order)
