@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -128,3 +130,72 @@ def test_list_matches_rules(spark, rows, search, prio, lo, hi, start, end, sort_
     flt = d.LeadFilter(search=search, priority=prio, min_score=lo, max_score=hi, start_date=start, end_date=end)
     got = [r.id for r in d.query_leads(df, flt, sort_by, sort_order).orderBy("position").collect()]
     assert got == _python_list(data, flt, sort_by, sort_order)
+
+
+def _python_status(events):
+    """Fold one run's events in event_seq order, copies counted once."""
+    seen = {}
+    for e in events:
+        seen[e["event_seq"]] = e
+    st_ = dict(state="idle", current_city="", current_city_index=0, total_cities=0, current_business_index=0,
+               total_businesses=0, cities_completed=0, leads_found=0, progress_pct=0, log_lines=0)
+    stopped = False
+
+    def z(v):
+        return 0 if v is None else v
+
+    def pct(done, total):
+        return min(math.floor(done / max(total, 1) * 100), 99)
+
+    for s in sorted(seen):
+        e = seen[s]
+        t = e["event_type"]
+        if t in ("run_start", "stop_requested", "run_end"):
+            st_["state"] = e["state"]
+        if t == "stop_requested":
+            stopped = True
+        if t == "city_start":
+            st_.update(current_city=e["city"] or "", current_city_index=z(e["city_index"]), total_cities=z(e["total_cities"]),
+                       current_business_index=0, total_businesses=0,
+                       progress_pct=pct(z(e["city_index"]) - 1, z(e["total_cities"])))
+        elif t == "businesses_found":
+            st_["total_businesses"] = z(e["total_businesses"])
+        elif t == "business_progress":
+            st_.update(current_business_index=z(e["business_index"]), total_businesses=z(e["total_businesses"]))
+        elif t == "city_done":
+            st_.update(cities_completed=z(e["city_index"]), leads_found=z(e["total_leads"]),
+                       progress_pct=pct(z(e["city_index"]), z(e["total_cities"])))
+        elif t == "run_end" and e["state"] == "completed" and not stopped:
+            st_["progress_pct"] = 100
+        if t in ("city_start", "businesses_found", "log", "stop_requested"):
+            st_["log_lines"] += 1
+    return st_
+
+
+KIND = st.sampled_from(["city_start", "businesses_found", "business_progress", "city_done", "log", "stop_requested",
+                        "run_end", "run_start"])
+SMALL = st.one_of(st.none(), st.integers(0, 5))
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(KIND, SMALL, SMALL, SMALL, st.sampled_from(["Pune", None])), min_size=1, max_size=25),
+       st.randoms(use_true_random=False))
+def test_status_fold_matches_rules(spark, steps, rnd):
+    import datetime as dt
+
+    from leadsmith.operators import events as ev
+    from leadsmith.schemas import PROGRESS_EVENTS_SCHEMA
+
+    events = []
+    for i, (kind, a, b, c, city) in enumerate(steps, start=1):
+        state = {"run_start": "running", "stop_requested": "stopping", "run_end": "completed"}.get(kind)
+        events.append({"run_id": 1, "job_id": 9, "event_seq": i, "ts": dt.datetime(2025, 1, 1) + dt.timedelta(seconds=i),
+                       "event_type": kind, "state": state, "city": city, "message": "m", "city_index": a,
+                       "total_cities": b, "business_index": c, "total_businesses": b, "city_leads_count": c,
+                       "total_leads": a})
+    arrived = events + [rnd.choice(events) for _ in range(3)]
+    rnd.shuffle(arrived)
+    df = spark.createDataFrame([tuple(e[f.name] for f in PROGRESS_EVENTS_SCHEMA.fields) for e in arrived], PROGRESS_EVENTS_SCHEMA)
+    row = ev.run_status(df).first().asDict()
+    want = _python_status(events)
+    assert {k: row[k] for k in want} == want
