@@ -199,3 +199,44 @@ def test_status_fold_matches_rules(spark, steps, rnd):
     row = ev.run_status(df).first().asDict()
     want = _python_status(events)
     assert {k: row[k] for k in want} == want
+
+
+def _python_city_yield(events):
+    seen = {e["event_seq"]: e for e in events}
+    order = [seen[s] for s in sorted(seen)]
+    starts = [e for e in order if e["event_type"] == "city_start"]
+    out = {}
+    for i, s in enumerate(starts):
+        if any(o["event_seq"] > s["event_seq"] and o["city_index"] == s["city_index"] for o in starts):
+            continue
+        nxt = next((o["event_seq"] for o in starts if o["event_seq"] > s["event_seq"]), None)
+        found = [e for e in order if e["event_type"] == "businesses_found" and e["event_seq"] > s["event_seq"]
+                 and (nxt is None or e["event_seq"] < nxt)]
+        dones = [e for e in order if e["event_type"] == "city_done" and e["city_index"] == s["city_index"]]
+        listings = (found[-1]["total_businesses"] or 0) if found else 0
+        leads = (dones[-1]["city_leads_count"] or 0) if dones else 0
+        out[s["city_index"]] = (s["city"], listings, leads, bool(dones))
+    return out
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["city_start", "businesses_found", "city_done", "log"]),
+                          st.one_of(st.none(), st.integers(1, 3)), SMALL, st.sampled_from(["Pune", "Agra", None])),
+                min_size=1, max_size=20),
+       st.randoms(use_true_random=False))
+def test_city_yield_matches_rules(spark, steps, rnd):
+    import datetime as dt
+
+    from leadsmith.operators import events as ev
+    from leadsmith.schemas import PROGRESS_EVENTS_SCHEMA
+
+    events = []
+    for i, (kind, idx, n, city) in enumerate(steps, start=1):
+        events.append({"run_id": 1, "job_id": 9, "event_seq": i, "ts": dt.datetime(2025, 1, 1), "event_type": kind,
+                       "state": None, "city": city, "message": None, "city_index": idx, "total_cities": 3,
+                       "business_index": None, "total_businesses": n, "city_leads_count": n, "total_leads": n})
+    arrived = events + [rnd.choice(events) for _ in range(2)]
+    rnd.shuffle(arrived)
+    df = spark.createDataFrame([tuple(e[f.name] for f in PROGRESS_EVENTS_SCHEMA.fields) for e in arrived], PROGRESS_EVENTS_SCHEMA)
+    got = {r.city_index: (r.city, r.listings_found, r.leads_kept, r.done) for r in ev.city_yield(df).collect()}
+    assert got == _python_city_yield(events)
