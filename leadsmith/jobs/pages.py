@@ -49,6 +49,7 @@ def attach_listing_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def city_listing_leads(spark: SparkSession, base: str) -> DataFrame:
+    # Over the whole archive nearly every listing page is linked, so every page is tokenized once, unpruned.
     return ex.city_listing_leads(attach_listing_pages(spark, base), ex.usable_listings(_t(spark, base, "listing_pages")))
 
 

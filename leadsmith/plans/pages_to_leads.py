@@ -39,6 +39,20 @@ def utc_text(ts, fmt: str):
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
 
 
+def listing_leads(search_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:
+    """Kept listing leads of the given search pages; only listing pages their links reach are tokenized."""
+    attached = cut_lineage(ex.attach_listing_pages(ex.listing_links(search_pages), listing_pages))
+    used = listing_pages.join(attached.select(F.col("listing_page_id").alias("page_id")).distinct(), "page_id", "left_semi")
+    return ex.city_listing_leads(attached, ex.usable_listings(used))
+
+
+def leads_with_contacts(search_pages: DataFrame, listing_pages: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Listing leads of the search pages with their website contacts; only reached sites are tokenized."""
+    leads = cut_lineage(listing_leads(search_pages, listing_pages))
+    used = site_pages.join(leads.select(F.col("website").alias("url")).distinct(), "url", "left_semi")
+    return ex.attach_site_contacts(leads, ex.site_contacts(used))
+
+
 def run_spin(business_type, country, requested_at):
     """'<type> in <country> (YYYY-MM-DD HH:MM)' with the request time in UTC."""
     return F.format_string("%s in %s (%s)", business_type, country, utc_text(requested_at, "yyyy-MM-dd HH:mm"))
@@ -62,13 +76,7 @@ def pages_to_leads(
     plan = cut_lineage(planned_searches(jobs, city_pages, completed, **url_parts))
     wanted = search_pages.join(plan.select("url").distinct(), "url", "left_semi")
     chosen = ex.latest_per_url(wanted, ["page_id", "url", "fetched_at", "html"])
-    attached = cut_lineage(ex.attach_listing_pages(ex.listing_links(chosen), listing_pages))
-    used_listings = listing_pages.join(
-        attached.select(F.col("listing_page_id").alias("page_id")).distinct(), "page_id", "left_semi"
-    )
-    leads = cut_lineage(ex.city_listing_leads(attached, ex.usable_listings(used_listings)))
-    used_sites = site_pages.join(leads.select(F.col("website").alias("url")).distinct(), "url", "left_semi")
-    with_contacts = ex.attach_site_contacts(leads, ex.site_contacts(used_sites))
+    with_contacts = leads_with_contacts(chosen, listing_pages, site_pages)
     search_ids = ex.latest_per_url(wanted, ["page_id", "url", "fetched_at"]).select(
         F.col("page_id").alias("search_page_id"), "url"
     )
