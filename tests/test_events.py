@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from oracle import assert_same
-from pyspark.sql import functions as F
 
 from leadsmith.jobs import events as jobs
 from leadsmith.operators import approx

@@ -8,7 +8,6 @@ import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from leadsmith.functions import emails as em
 from leadsmith.functions.html import tokenize
