@@ -27,12 +27,14 @@ def _conformed(spark: SparkSession, base: str) -> DataFrame:
 
 def query_leads(spark: SparkSession, base: str, flt: d.LeadFilter | None = None,
                 sort_by: str | None = None, sort_order: str | None = None) -> DataFrame:
+    """The lead list (no filters, by score) with list positions."""
     return d.query_leads(_numbered(spark, base), flt, sort_by, sort_order)
 
 
 def paginate_leads(spark: SparkSession, base: str, flt: d.LeadFilter | None = None,
                    sort_by: str | None = None, sort_order: str | None = None,
                    page: int = 1, page_size: int = d.DEFAULT_PAGE_SIZE) -> DataFrame:
+    """First page of the lead list with totals."""
     return d.paginate_leads(_numbered(spark, base), flt, sort_by, sort_order, page, page_size)
 
 
@@ -44,24 +46,30 @@ def export_leads_csv(spark: SparkSession, base: str, flt: d.LeadFilter | None =
 
 
 def absolute_links(spark: SparkSession, base: str) -> DataFrame:
+    """Website and social links of the conformed export made openable (https:// added, blanks null)."""
     return d.absolute_links(load_scored_history(spark, base))
 
 
 def lead_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures over the conformed export."""
     return d.lead_stats(_conformed(spark, base))
 
 
 def priority_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Leads per priority, all three labels present."""
     return d.priority_distribution(_conformed(spark, base))
 
 
 def score_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Leads per lead-score bucket, empty buckets kept."""
     return d.score_histogram(_conformed(spark, base))
 
 
 def completeness_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Leads per contact-completeness bucket, empty buckets kept."""
     return d.completeness_histogram(_conformed(spark, base))
 
 
 def distinct_spins(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct non-blank run names, in code-point order."""
     return d.distinct_spins(_conformed(spark, base))

@@ -15,36 +15,44 @@ def _events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_status(spark: SparkSession, base: str) -> DataFrame:
+    """Current status of every run, folded from its events."""
     return ev.run_status(_events(spark, base))
 
 
 def run_history(spark: SparkSession, base: str) -> DataFrame:
+    """One history row per run: job, start, state, leads, duration."""
     return ev.run_history(_events(spark, base), read_table(spark, base, "scrape_jobs"))
 
 
 def run_log_tail(spark: SparkSession, base: str) -> DataFrame:
+    """The last 100 dashboard log lines of each run."""
     return ev.run_log_tail(_events(spark, base))
 
 
 def city_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Per run and city: listings found, leads kept, finished or not."""
     return ev.city_yield(_events(spark, base))
 
 
 def running_lead_total(spark: SparkSession, base: str) -> DataFrame:
+    """Reported running lead totals checked against per-city leads."""
     return ev.running_lead_total(_events(spark, base))
 
 
 def job_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Per job: runs, checkpointed cities, latest run state and leads."""
     return ev.job_progress(
         read_table(spark, base, "scrape_jobs"), _events(spark, base), read_table(spark, base, "completed_cities")
     )
 
 
 def stalled_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Runs still running whose last event is 30 minutes or more before the newest event."""
     return ev.stalled_runs(_events(spark, base))
 
 
 def approx_listing_interval_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 0.5/0.9/0.99 quantiles of seconds spent per listing."""
     return approx.interval_quantiles(ev.listing_intervals(_events(spark, base)), "interval_s")
 
 

@@ -17,6 +17,7 @@ from ..sources.tables import table_path
 
 
 def raw_leads(spark: SparkSession, base: str) -> DataFrame:
+    """The raw lead history with its declared text schema."""
     return read_raw_leads(spark, table_path(base, "raw_leads"))
 
 
@@ -53,6 +54,7 @@ def merge_with_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def webhook_payloads(spark: SparkSession, base: str, batch_size: int = webhook.DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Notification payloads of the scored leads in batches of consecutive ranks."""
     return webhook.webhook_payloads(clean_and_score(spark, base), batch_size)
 
 
@@ -63,14 +65,17 @@ def deliver_payloads(spark: SparkSession, base: str, url: str | None = None, sec
 
 
 def enrich_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Clean leads with the constant industry and quality labels."""
     return enrich.enrich_leads(_survivors(spark, base))
 
 
 def outreach_text(spark: SparkSession, base: str) -> DataFrame:
+    """One outreach message per clean lead from the default template."""
     return enrich.outreach_text(_survivors(spark, base))
 
 
 def country_type_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per country and business type: clean leads, Hot leads, leads with email, mean score."""
     return enrich.country_type_summary(_survivors(spark, base))
 
 
@@ -85,14 +90,17 @@ def new_leads_per_run(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_phones(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct phone numbers per run (HyperLogLog), before de-duplication."""
     return approx.approx_distinct_phones(raw_leads(spark, base))
 
 
 def approx_top_email_domains(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 most frequent email domains in the raw history."""
     return approx.top_email_domains(raw_leads(spark, base))
 
 
 def lead_entity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters of clean leads sharing a phone, email or website (smallest seq as id)."""
     return clusters.lead_entity_clusters(cut_lineage(_survivors(spark, base)))
 
 

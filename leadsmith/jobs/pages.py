@@ -25,35 +25,43 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 # -- listings ---------------------------------------------------------------
 
 def listing_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Name, phone, address and website of every archived listing page."""
     return ex.listing_fields(_t(spark, base, "listing_pages")).select(*ex.LISTING_FIELD_COLUMNS)
 
 
 def drop_interstitials(spark: SparkSession, base: str) -> DataFrame:
+    """Listing fields with consent, sign-in and cookie pages removed."""
     return ex.drop_interstitials(ex.listing_fields(_t(spark, base, "listing_pages"))).select(*ex.LISTING_FIELD_COLUMNS)
 
 
 def drop_empty_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Listing fields of real listings that yielded at least one field."""
     return ex.usable_listings(_t(spark, base, "listing_pages"))
 
 
 def listing_links(spark: SparkSession, base: str) -> DataFrame:
+    """Ordered, distinct listing links of each search page's result feed."""
     return ex.listing_links(_t(spark, base, "search_pages"))
 
 
 def sample_links(spark: SparkSession, base: str) -> DataFrame:
+    """Quick mode: the first three listing links of each search page."""
     return ex.sample_links(listing_links(spark, base))
 
 
 def attach_listing_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Each feed link paired with its archived listing page (latest fetch)."""
     return ex.attach_listing_pages(listing_links(spark, base), _t(spark, base, "listing_pages"))
 
 
 def city_listing_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Listing leads of each search page: linked, extracted, interstitials and empty ones removed."""
     # Over the whole archive nearly every listing page is linked, so every page is tokenized once, unpruned.
     return ex.city_listing_leads(attach_listing_pages(spark, base), ex.usable_listings(_t(spark, base, "listing_pages")))
 
 
 def attach_site_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Listing leads with email and social links from their website page."""
     leads = city_listing_leads(spark, base)
     return ex.attach_site_contacts(leads, ex.site_contacts(_t(spark, base, "site_pages")))
 
@@ -61,26 +69,32 @@ def attach_site_contacts(spark: SparkSession, base: str) -> DataFrame:
 # -- websites ---------------------------------------------------------------
 
 def first_contact_email(spark: SparkSession, base: str) -> DataFrame:
+    """First non-placeholder email on each archived website."""
     return ex.first_contact_email(_t(spark, base, "site_pages"))
 
 
 def first_social_links(spark: SparkSession, base: str) -> DataFrame:
+    """First Instagram, Facebook and LinkedIn link on each archived website."""
     return ex.first_social_link_table(_t(spark, base, "site_pages"))
 
 
 def last_site_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Variant contacts: last link per network and first email of any kind."""
     return ex.last_site_contacts(_t(spark, base, "site_pages"))
 
 
 def all_emails(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct valid-looking email address per archived website."""
     return ex.all_emails(_t(spark, base, "site_pages"))
 
 
 def email_count_tier(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct emails per website and its High/Medium/Low tier."""
     return ex.email_count_tier(_t(spark, base, "site_pages"))
 
 
 def page_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per archived website: host, title, emails, link count and fetch time."""
     return ex.page_summary(_t(spark, base, "site_pages"))
 
 
@@ -98,53 +112,65 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
 # -- city lists -------------------------------------------------------------
 
 def city_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Linked city-cell texts of every list table on the city-list pages."""
     return ct.city_candidates(_t(spark, base, "city_pages"))
 
 
 def valid_city_names(spark: SparkSession, base: str) -> DataFrame:
+    """City candidates filtered to plausible, first-in-table names."""
     return ct.valid_city_names(city_candidates(spark, base))
 
 
 def first_city_table(spark: SparkSession, base: str) -> DataFrame:
+    """Per country, the valid cities of the first list table with at least five."""
     return e3.chosen_cities(_t(spark, base, "city_pages"))
 
 
 def resolve_cities(spark: SparkSession, base: str) -> DataFrame:
+    """Ordered city list per country, the country itself when no table qualifies."""
     pages = _t(spark, base, "city_pages")
     return ct.resolve_cities(pages, e3.chosen_cities(pages))
 
 
 def city_page_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Guessed list-page titles and the search phrase per country."""
     return ct.city_page_titles(_t(spark, base, "city_pages"))
 
 
 def article_links(spark: SparkSession, base: str) -> DataFrame:
+    """Encyclopedia article links of the city-list pages, namespace links left out."""
     return ct.article_links(_t(spark, base, "city_pages"))
 
 
 def city_slugs(spark: SparkSession, base: str) -> DataFrame:
+    """File-name slugs of the planned cities."""
     return ct.city_slugs(resolve_cities(spark, base))
 
 
 # -- planning ---------------------------------------------------------------
 
 def valid_jobs(spark: SparkSession, base: str) -> DataFrame:
+    """Job requests validated, each rejected one with its reason."""
     return pl.valid_jobs(_t(spark, base, "scrape_jobs"))
 
 
 def plan_searches(spark: SparkSession, base: str) -> DataFrame:
+    """One map search per valid job and city, with its address."""
     return pl.plan_searches(pl.valid_jobs(_t(spark, base, "scrape_jobs")), e3.chosen_cities(_t(spark, base, "city_pages")))
 
 
 def remaining_cities(spark: SparkSession, base: str) -> DataFrame:
+    """Planned searches not yet checkpointed as finished."""
     return pl.remaining_cities(plan_searches(spark, base), _t(spark, base, "completed_cities"))
 
 
 def checkpoint_cities(spark: SparkSession, base: str) -> DataFrame:
+    """Checkpoint lines cleaned into one record per job and finished city."""
     return pl.checkpoint_cities(_t(spark, base, "completed_cities"))
 
 
 def pages_to_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Raw lead rows of every valid job, from plan to website contacts, tagged with their run."""
     return e3.pages_to_leads(
         _t(spark, base, "scrape_jobs"),
         _t(spark, base, "city_pages"),
@@ -156,6 +182,7 @@ def pages_to_leads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def multi_job_leads(spark: SparkSession, base: str) -> DataFrame:
+    """All jobs' collected leads merged with the earlier export, de-duplicated by name, scored."""
     collected = cut_lineage(pages_to_leads(spark, base))
     export = read_scored_export(spark, table_path(base, "scored_history"))
     return e4.multi_job_leads(export, collected)

@@ -77,3 +77,14 @@ def test_multi_job_merge_keeps_one_lead_per_name(spark, small):
     new = out.filter(F.col("seq") > max_export)
     assert new.count() > 0
     assert new.join(export.select("business_name"), "business_name", "left_semi").count() == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, small, scratch, capsys):
+    from leadsmith.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"clean_and_score", "query_leads", "pages_to_leads", "run_status"} <= set(jobs)
+    assert all(fn.__doc__ for fn in jobs.values())
+    assert main(["run", "lead_stats", "--base", small, "--out", f"{scratch}/stats"]) == 0
+    assert spark.read.parquet(f"{scratch}/stats").first().total_leads == 150
+    assert main(["run", "nope", "--base", small]) == 2
