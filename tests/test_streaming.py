@@ -82,3 +82,28 @@ def test_ingest_matches_batch_after_restart(spark, small, scratch):
     stats = ingest.live_stats().first()
     want = full.agg(F.count(F.lit(1)), F.round(F.avg("lead_score"), 1), F.round(F.avg("contact_completeness"), 1)).first()
     assert (stats.total_leads, stats.avg_score, stats.avg_completeness) == tuple(want)
+
+
+def test_snapshot_replay_gives_the_same_table(spark, scratch):
+    from leadsmith.streaming.sinks import KeyedSnapshot
+
+    snap = KeyedSnapshot(spark, os.path.join(scratch, "snap"), ["run_id"], buckets=4)
+    first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "run_id long, line string")
+    second = spark.createDataFrame([(1, "z"), (3, "d")], "run_id long, line string")
+    snap.write(first, 0)
+    snap.write(second, 1)
+    once = sorted(tuple(r) for r in snap.read(first.schema).collect())
+    snap.write(second, 1)
+    assert sorted(tuple(r) for r in snap.read(first.schema).collect()) == once == [(1, "z"), (2, "c"), (3, "d")]
+
+
+def test_spread_runs_no_job_on_shuffled_input(spark):
+    from leadsmith.operators.partitioning import spread
+
+    tracker = spark.sparkContext.statusTracker()
+    shuffled = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before = len(tracker.getJobIdsForGroup())
+    assert spread(shuffled) is shuffled
+    assert len(tracker.getJobIdsForGroup()) == before
+    small = spark.range(10).coalesce(1)
+    assert spread(small, 4).rdd.getNumPartitions() == 4
