@@ -177,3 +177,17 @@ def test_new_leads_per_run(spark, small, odd):
         assert_same(out, lead_jobs.NEW_LEADS_PER_RUN_SQL, base)
         names = leads.select("business_name").distinct().count()
         assert out.agg(F.sum("new_businesses")).first()[0] == names
+
+
+def test_payload_numbers_are_valid_json(spark):
+    from leadsmith.schemas import LEAD_TEXT_COLUMNS
+
+    cols = ["seq", *LEAD_TEXT_COLUMNS, "has_website", "has_email", "has_social_media", "contact_completeness",
+            "lead_score", "priority", "score_rank"]
+    base = [1, *["x"] * len(LEAD_TEXT_COLUMNS), "Yes", "Yes", "No"]
+    rows = [tuple(base[:1] + base[1:]) + (float("nan"), 40, "Warm", 1), tuple([2] + base[1:]) + (float("inf"), 90, "Hot", 2)]
+    schema = ", ".join(f"{c} {'long' if c in ('seq', 'score_rank') else 'double' if c == 'contact_completeness' else 'int' if c == 'lead_score' else 'string'}" for c in cols)
+    ranked = spark.createDataFrame(rows, schema)
+    doc = json.loads(webhook.webhook_payloads(ranked).first().payload)
+    assert [r["Contact Completeness %"] for r in doc["leads"]] == [None, None]
+    assert (doc["total_leads"], doc["hot_leads"], doc["warm_leads"]) == (2, 1, 1)
