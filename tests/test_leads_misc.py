@@ -191,3 +191,14 @@ def test_payload_numbers_are_valid_json(spark):
     doc = json.loads(webhook.webhook_payloads(ranked).first().payload)
     assert [r["Contact Completeness %"] for r in doc["leads"]] == [None, None]
     assert (doc["total_leads"], doc["hot_leads"], doc["warm_leads"]) == (2, 1, 1)
+
+
+def test_top_domains_equal_a_plain_count(spark, odd):
+    from collections import Counter
+
+    raw = read_raw_leads(spark, f"{odd}/raw_leads.parquet")
+    emails = [r.email for r in normalize_leads(raw).select("email").collect()]
+    counts = Counter(e.rsplit("@", 1)[1].lower() for e in emails if e and "@" in e)
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    got = [(r.domain, r.rows) for r in approx.top_email_domains(raw).collect()]
+    assert got == want
