@@ -2,9 +2,9 @@
 
 Leads sharing a value are joined to the smallest ``seq`` holding that value (a
 star, never all pairs), so the edge count is linear in the leads. Components
-are then found by min-label propagation with pointer jumping: each round every
-node takes the smallest label among itself and its neighbours, then the label
-of its label. Rounds stop when no label changes; each round's labels are
+are found by alternating star contraction: every round links the neighbours of
+a node straight to the smallest of them, which halves long chains, until each
+component is one star around its smallest id. Each round's edges are
 checkpointed so the lineage stays short.
 """
 
@@ -30,41 +30,39 @@ def star_edges(leads: DataFrame, keys=LINK_KEYS) -> DataFrame:
     return edges.distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64, jumps: int = 1) -> DataFrame:
-    """(seq, label): label = smallest seq in the node's component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, label) of every node with an edge to another: label is the smallest id of its component.
 
-    A round takes the smallest label among a node and its neighbours, then
-    follows labels ``jumps`` times (a node takes its label's label), which
-    shortens chains geometrically. The previous label travels with each row,
-    so the change test reads the checkpointed round instead of joining again.
+    ``edges`` has the columns src and dst, in either direction. Rounds go on
+    until the edges no longer change.
     """
-    labels = cut_lineage(nodes.select("seq", F.col("seq").alias("label")))
-    undirected = cut_lineage(
-        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    )
-    for _ in range(max_rounds):
-        pushed = undirected.join(labels.select(F.col("seq").alias("dst"), F.col("label").alias("cand")), "dst").select(
-            F.col("src").alias("seq"), "cand", F.lit(None).cast("long").alias("old")
-        )
-        own = labels.select("seq", F.col("label").alias("cand"), F.col("label").alias("old"))
-        best = pushed.unionByName(own).groupBy("seq").agg(F.min("cand").alias("label"), F.max("old").alias("old"))
-        for _ in range(jumps):
-            parent = best.select(F.col("seq").alias("label"), F.col("label").alias("grand"))
-            best = best.join(parent, "label", "left").select(
-                "seq", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "old"
+    links = edges.filter(F.col("src") != F.col("dst"))
+    links = cut_lineage(links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    state = None
+    while True:
+        count, digest = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if (count, digest) == state or not count:
+            return links.select(F.col("src").alias("id"), F.col("dst").alias("label")).unionByName(
+                links.select(F.col("dst").alias("id"), F.col("dst").alias("label")).distinct()
             )
-        best = cut_lineage(best)
-        changed = best.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = best.select("seq", "label")
-        if changed == 0:
-            break
-    return labels
+        state = count, digest
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+        larger = both.filter(F.col("dst") > F.col("src")).join(lowest, "src")
+        larger = larger.select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        lowest = larger.groupBy("src").agg(F.min("dst").alias("low"))
+        smaller = larger.join(lowest, "src").filter(F.col("dst") != F.col("low"))
+        links = cut_lineage(
+            smaller.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+            .unionByName(lowest.select("src", F.col("low").alias("dst")))
+            .distinct()
+        )
 
 
 def lead_entity_clusters(leads: DataFrame) -> DataFrame:
     """seq, cluster_id (smallest seq in the cluster) and cluster_size for every lead."""
-    nodes = leads.select("seq")
-    labels = connected_components(nodes, star_edges(leads))
+    linked = connected_components(star_edges(leads)).withColumnRenamed("id", "seq")
+    labels = leads.select("seq").join(linked, "seq", "left").select("seq", F.coalesce("label", "seq").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "seq", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long")
