@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -21,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrow import map_batches
-from .token_ids import ID, WordIds, byte_letters
+from .token_ids import ID, WordIds, byte_letters, load_tokenizer
 
+_LATIN = regex.compile(r"[\x21-\x7e\xa1-\xff]+")
 NO_RANK = np.int64(1 << 40)
 
 
@@ -87,6 +87,7 @@ class MergedWords(WordIds):
 
     def __init__(self, spec: str):
         super().__init__()
+        self.tokenizer = load_tokenizer(spec)
         loaded = json.loads(spec)
         model, vocab = loaded["model"], loaded["model"]["vocab"]
         self.end = model["end_of_word_suffix"] or ""
@@ -95,6 +96,7 @@ class MergedWords(WordIds):
         pattern = next(p["pattern"]["Regex"] for p in loaded["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.find_pieces = regex.compile(pattern).findall
         letters = byte_letters()
+        self.byte_of = {ord(letter): byte for byte, letter in letters.items()}
         self.inner = np.array([vocab[letters[b]] for b in range(256)], np.int64)
         self.last = np.array([vocab[letters[b] + self.end] for b in range(256)], np.int64)
         self.table = merge_table(vocab, model["merges"])
@@ -103,9 +105,12 @@ class MergedWords(WordIds):
         self.numbers = [str(i) for i in range(len(self.names))]
 
     def pieces(self, word: str) -> list[bytes]:
-        # Character by character, sigma has one lower case; str.lower knows a final form.
-        lower = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        return [p.encode() for p in self.find_pieces(lower)]
+        """The word's normalised pieces; outside Latin-1 the tokenizer's own character classes decide."""
+        if _LATIN.fullmatch(word):
+            return [p.encode() for p in self.find_pieces(word.lower())]
+        normal = self.tokenizer.normalizer.normalize_str(word)
+        mapped = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        return [bytes(map(self.byte_of.__getitem__, map(ord, piece))) for piece, _ in mapped]
 
     def encode(self, words: list[str]) -> list[bytes | None]:
         pieces: list[bytes] = []

@@ -50,12 +50,12 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_r
 
 
 def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The table with its MEASURES."""
+    """The table with its MEASURES, which replace columns of the same names."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != "")
     step = docs.select(
-        "*",
+        F.struct("*").alias("row"),
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \t-\r]+")).alias("_words"),
         lines.alias("_lines"),
         F.char_length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -63,7 +63,7 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("_words") - (WINDOW_WORDS - 1))
     window = F.transform(starts, lambda i: F.xxhash64(F.slice("_words", i, WINDOW_WORDS)))
     step = step.select(
-        *docs.columns,
+        "row",
         "n_symbols",
         F.size("_words").cast("long").alias("n_words"),
         F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
@@ -84,7 +84,8 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b)
     # Unpacking them from an array keeps filters on measurements from being evaluated inside the steps above.
     named = F.struct(*MEASURES[:-1], F.coalesce(total, F.lit(0)).alias(MEASURES[-1]))
-    return step.select(*docs.columns, F.inline(F.array(named)))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in MEASURES]
+    return step.select("row", F.inline(F.array(named))).select(*kept, *MEASURES)
 
 
 def ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:

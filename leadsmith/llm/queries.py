@@ -68,13 +68,9 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     ledger = secrets.ScanLedger(spark, work_path(spark, "secret-ledger"))
     found = ledger.scan(read_table(spark, base, "documents"), secrets.CREDENTIALS)
     found = found.withColumn("text", secrets.span_text(F.col("spans")))
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}")
-        for rule in secrets.CREDENTIALS.rules
-    ]
     return found.select(
         F.col("id").alias("doc_id"),
-        *counts,
+        *[secrets.count_kind(F.col("spans"), rule.kind).alias(f"n_{rule.kind}") for rule in secrets.CREDENTIALS.rules],
         F.sha2("text", 256).alias("base_sha256"),
         F.col("text").alias("spans"),
         F.lower(F.hex("content")).alias("content_sha256"),

@@ -90,7 +90,8 @@ class ScanLedger:
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            rows = self.spark.createDataFrame([], self.schema)
+            columns = (part.split(" ", 1) for part in self.schema.split(", "))
+            rows = self.spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in columns])
         return rows.filter(F.col("rules") == rules.version).select("content", "spans")
 
     def scan(self, docs: DataFrame, rules: RuleSet, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,6 +118,10 @@ class ScanLedger:
         return paths.join(self.findings(rules).dropDuplicates(["content"]), "content").select("id", "content", "spans")
 
 
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def span_text(spans: Column) -> Column:
     """Spans as kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -127,19 +132,19 @@ def redact(docs: DataFrame, found: DataFrame, text_col: str = "text", mark: str
 
     ``found`` has (content, spans) rows, as ``scan`` returns them.
     """
-    secrets = found.filter(F.size("spans") > 0).groupBy("content").agg(F.first("spans").alias("_spans"))
-    joined = docs.withColumn("_content", content_id(F.col(text_col))).join(secrets, F.col("_content") == secrets["content"], "left")
+    secrets = found.filter(F.size("spans") > 0).groupBy("content").agg(F.first("spans").alias("spans"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), content_id(F.col(text_col)).alias("content"))
     empty = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def replace(done: Column, span: Column) -> Column:
-        between = F.col(text_col).substr(done["at"] + 1, span["start"] - done["at"])
+        between = F.col("text").substr(done["at"] + 1, span["start"] - done["at"])
         fresh = (span["start"] > done["at"]) | (done["at"] == 0)
         text = F.when(fresh, F.concat(done["text"], between, F.lit(mark))).otherwise(done["text"])
         return F.struct(text.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
     def rest(done: Column) -> Column:
-        return F.concat(done["text"], F.col(text_col).substr(done["at"] + 1, F.char_length(text_col)))
+        return F.concat(done["text"], F.col("text").substr(done["at"] + 1, F.char_length("text")))
 
-    clean = F.aggregate("_spans", empty, replace, rest)
-    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(clean)
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", empty, replace, rest))
+    columns = [clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
+    return rows.join(secrets, "content", "left").select(*columns)

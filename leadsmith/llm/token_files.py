@@ -37,7 +37,7 @@ from .arrow import map_task, open_folder
 from .token_ids import ID, word_ids
 
 MARK = b"TOKENS01"
-FILE_TOKENS = 8 << 20
+FILE_TOKENS = 4 << 20
 BLOCK_TOKENS = 1 << 20
 
 
@@ -56,7 +56,7 @@ def _take_table(source) -> pa.Table:
     return pa.ipc.open_stream(source.read(size)).read_all()
 
 
-def write_token_file(folder: fs.FileSystem, name: str, doc_ids: pa.Array, ids: list[bytes]) -> None:
+def write_token_file(folder: fs.FileSystem, name: str, doc_ids: pa.Array, ids: list[bytes], block_tokens: int) -> None:
     """One file from documents' ids and their tokens."""
     tokens = np.frombuffer(b"".join(ids), ID)
     counts = np.bincount(tokens)
@@ -65,8 +65,8 @@ def write_token_file(folder: fs.FileSystem, name: str, doc_ids: pa.Array, ids: l
     symbol = np.zeros(len(counts), np.uint32)
     symbol[used] = np.arange(len(used))
     blocks, about = [], {"n_tokens": [], "n_states": [], "n_words": [], "crc32": []}
-    for start in range(0, len(tokens), BLOCK_TOKENS):
-        block = tokens[start : start + BLOCK_TOKENS]
+    for start in range(0, len(tokens), block_tokens):
+        block = tokens[start : start + block_tokens]
         states, words = rans.encode(symbol[block], freq)
         blocks.append((states, words))
         for key, value in zip(about, (len(block), len(states), len(words), zlib.crc32(block)), strict=True):
@@ -115,7 +115,7 @@ def write_tokens(
 
         def finish() -> list:
             name = f"{part:06d}-{number:06d}-{uuid.uuid4().hex}.tokens"
-            write_token_file(target, name, pa.concat_arrays(doc_ids), ids)
+            write_token_file(target, name, pa.concat_arrays(doc_ids), ids, BLOCK_TOKENS)
             return [[part], [number], [name], [size // ID.itemsize]]
 
         for batch in batches:

@@ -140,7 +140,7 @@ def _header(stream: GzipFile) -> dict[str, str]:
     return fields
 
 
-def read_records(stream: GzipFile, with_data: bool) -> Iterator[tuple]:
+def read_records(stream: GzipFile, with_data: bool, chunk_bytes: int) -> Iterator[tuple]:
     """Chunk rows of an archive, read piece by piece; see ``read_archives``."""
     while True:
         line = stream.readline()
@@ -158,7 +158,7 @@ def read_records(stream: GzipFile, with_data: bool) -> Iterator[tuple]:
         known = page_id_of(warc["warc-record-id"]), warc["warc-type"], refers, int(http["content-length"])
         declared, digest, chunk = warc["warc-payload-digest"].removeprefix("sha1:"), hashlib.sha1(), 0
         while True:
-            data = stream.read(min(left, CHUNK_BYTES))
+            data = stream.read(min(left, chunk_bytes))
             left -= len(data)
             digest.update(data)
             so_far = declared if revisit else base64.b32encode(digest.digest()).decode()
@@ -185,7 +185,7 @@ def read_archives(files: DataFrame, folder: str, with_data: bool = True) -> Data
             for name in batch.column(0).to_pylist():
                 rows, size = [], 0
                 with source.open_input_stream(name, compression=None) as raw, GzipFile(fileobj=raw) as stream:
-                    for row in read_records(stream, with_data):
+                    for row in read_records(stream, with_data, CHUNK_BYTES):
                         rows.append(row)
                         size += 200 + len(row[-1] or b"")
                         if size >= BATCH_BYTES:
