@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from ..session import ship_library
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def struct_of(columns: dict) -> StructType:

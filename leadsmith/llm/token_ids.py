@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Encoding, Tokenizer, pre_tokenizers
 
 ID = np.dtype("<u4")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 #: Latin letters, then marks that the tokenizers keep as one piece.
 _WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
 #: White space without the four ASCII separators, which str.split drops but tokenizers keep.
@@ -29,6 +30,7 @@ _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _UNKNOWN = b"?"
 _WORDS_A_CALL = 50
+_TEXTS_A_CALL = 40
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -136,6 +138,11 @@ class PlainWords(WordIds):
     def other(self, word: str) -> bytes | None:
         return self.whole(word)
 
+    def encodings(self, texts: list[str]) -> Iterator[Encoding]:
+        """A few at a time, since the library's results are many times larger than the ids."""
+        for i in range(0, len(texts), _TEXTS_A_CALL):
+            yield from self.pieces_only.encode_batch_fast(texts[i : i + _TEXTS_A_CALL], add_special_tokens=False)
+
     def encode(self, words: list[str]) -> list[bytes | None]:
         """Simple words go to the model many at a time, with a gap piece after each."""
         found: list[bytes | None] = [None] * len(words)
@@ -150,7 +157,7 @@ class PlainWords(WordIds):
         groups = [pieces[i : i + _WORDS_A_CALL] for i in range(0, len(pieces), _WORDS_A_CALL)]
         texts = [f" {self.gap} ".join(g) + f" {self.gap}" for g in groups]
         places = iter(simple)
-        for encoding in self.pieces_only.encode_batch_fast(texts, add_special_tokens=False):
+        for encoding in self.encodings(texts):
             ids = np.array(encoding.ids, ID)
             data, start = ids.tobytes(), 0
             for end in np.flatnonzero(ids == self.gap_id).tolist():
