@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from ..session import ship_library
+from ..session import ship_library, work_path
 
 BATCH_BYTES = 4 << 20
 
@@ -64,6 +64,13 @@ def map_batches(df: DataFrame, columns: dict, function: Callable, shared: str |
     return map_task(df, columns, work, shared)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written once to the shared work folder and read back."""
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def open_folder(uri: str) -> fs.SubTreeFileSystem:
     """The folder at a path or URI, made if missing; tasks read and write files in it."""
     system, path = fs.FileSystem.from_uri(uri) if ":" in uri else (fs.LocalFileSystem(), uri)

@@ -28,7 +28,7 @@ from .arrow import map_batches
 
 SHARD_ROWS = 8192
 QUERY_ROWS = 2048
-PAGE_ROWS = 256
+PAGE_ROWS = 512
 FAN_OUT = 32
 #: Bounds are rounded; scores are whole numbers, so this much is safe.
 SLACK = 0.5
@@ -47,11 +47,12 @@ def build(ids: np.ndarray, vectors: np.ndarray, centre: np.ndarray) -> Page:
     """The tree of the vectors below a page with this centre."""
     if len(ids) <= PAGE_ROWS:
         return Page(vectors, np.linalg.norm(vectors - centre, axis=1), ids=ids)
-    picked = vectors[np.linspace(0, len(ids) - 1, FAN_OUT).astype(int)]
+    fan_out = min(FAN_OUT, -(-2 * len(ids) // PAGE_ROWS))
+    picked = vectors[np.linspace(0, len(ids) - 1, fan_out).astype(int)]
     squares = (picked**2).sum(axis=1) - 2 * vectors @ picked.T
     nearest = squares.argmin(axis=1)
     if (nearest == nearest[0]).all():  # copies of one vector: any split will do
-        nearest = np.arange(len(ids)) * FAN_OUT // len(ids)
+        nearest = np.arange(len(ids)) * fan_out // len(ids)
     centres, children, radii = [], [], []
     for i in np.unique(nearest):
         rows = nearest == i
@@ -72,10 +73,15 @@ def search(root: Page, centre: np.ndarray, query_id: int, query: np.ndarray, k:
         _, _, page, centre_score = heapq.heappop(pages)
         reach = page.distances if page.children is None else page.distances + page.radii
         near = np.flatnonzero(centre_score + norm * reach + SLACK >= worst)
-        found = page.vectors[near] @ query
+        # Copying most of a page to leave out a few members costs more than comparing them.
+        found = page.vectors[near] @ query if 4 * len(near) < len(reach) else (page.vectors @ query)[near]
         if page.children is None:
-            keep = (found >= worst) & (page.ids[near] != query_id)
-            scores, ids = np.r_[scores, found[keep]], np.r_[ids, page.ids[near][keep]]
+            good = np.flatnonzero(found >= worst)
+            if not len(good):
+                continue
+            members = page.ids[near[good]]
+            other = members != query_id
+            scores, ids = np.concatenate([scores, found[good][other]]), np.concatenate([ids, members[other]])
             best = np.lexsort((ids, -scores))[:k]
             scores, ids = scores[best], ids[best]
             worst = scores[-1] if len(scores) == k else -np.inf

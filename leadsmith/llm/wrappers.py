@@ -19,14 +19,14 @@ a host with a single page has no template. Repeated rows each get a result.
 from __future__ import annotations
 
 import re
+import zlib
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_path
-from .arrow import map_batches
+from .arrow import map_batches, stored
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
@@ -48,6 +48,8 @@ ARTICLE = frozenset(("article", "main"))
 #: A start of these ends an open element of the same group, up to the list or table around it.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
 SCOPES = frozenset("ul ol dl table html body div article section main".split())
+#: Templates with more paths than this in all are joined by a shuffle.
+BROADCAST_PATHS = 100_000
 _NAMES = re.compile(r"[a-z0-9]+")
 
 
@@ -141,28 +143,38 @@ def main_text(blocks: list[tuple[str, bool, str]], template: set[str]) -> str:
     return "\n".join(text for path, _, text in blocks if path not in template)
 
 
+def node_texts(blocks: list[tuple[str, bool, str]]) -> list[dict]:
+    """A digest of all text that each node of the page's tree holds."""
+    digests: dict[str, int] = {}
+    for path, _, text in blocks:
+        digests[path] = zlib.crc32(text.encode(), digests.get(path, 0))
+    return [{"path": path, "text": digest} for path, digest in digests.items()]
+
+
+def host_templates(trees: DataFrame) -> DataFrame:
+    """(host, template): paths of the nodes whose text is the same on all pages of the host that have them."""
+    nodes = trees.select("host", F.explode("nodes").alias("node")).groupBy("host", "node.path")
+    nodes = nodes.agg(F.count(F.lit(1)).alias("n"), F.min("node.text").alias("low"), F.max("node.text").alias("high"))
+    return nodes.filter("n > 1 and low = high").groupBy("host").agg(F.collect_list("path").alias("template"))
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id, url, text) of every page."""
     spark = pages.sparkSession
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
-    block = "array<struct<path:string,inside:boolean,text:string>>"
+    types = {f.name: f.dataType for f in rows.schema.fields[:3]}
+    types |= {"blocks": "array<struct<path:string,inside:boolean,text:string>>", "nodes": "array<struct<path:string,text:bigint>>"}
 
     def read(batch: pa.RecordBatch) -> list:
         keys = ("path", "inside", "text")
-        blocks = [[dict(zip(keys, b, strict=True)) for b in page_blocks(html.as_py())] for html in batch.column(3)]
-        return [*batch.columns[:3], blocks]
+        blocks = [page_blocks(html.as_py()) for html in batch.column(3)]
+        return [*batch.columns[:3], [[dict(zip(keys, b, strict=True)) for b in p] for p in blocks], list(map(node_texts, blocks))]
 
-    types = {f.name: f.dataType for f in rows.schema.fields[:3]}
-    trees = map_batches(rows, types | {"blocks": block}, read)
-    path = work_path(spark, "page-blocks")
-    trees.write.option("compression", "zstd").parquet(path)
-    trees = spark.read.schema(trees.schema).parquet(path)
-    # A page's texts below one path are one node's text.
-    nodes = trees.filter(~F.exists("blocks", lambda b: b["inside"])).select("host", "id", F.explode("blocks").alias("b"))
-    nodes = nodes.groupBy("host", "id", "b.path").agg(F.hash(F.collect_list("b.text")).alias("text"))
-    same = nodes.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.min("text").alias("a"), F.max("text").alias("z"))
-    templates = same.filter((F.col("n") > 1) & (F.col("a") == F.col("z"))).groupBy("host").agg(F.collect_list("path").alias("template"))
+    trees = stored(map_batches(rows, types, read), "page-blocks")
+    templates = stored(host_templates(trees), "page-templates")
+    if templates.agg(F.coalesce(F.sum(F.size("template")), F.lit(0))).first()[0] <= BROADCAST_PATHS:
+        templates = F.broadcast(templates)
 
     def write(batch: pa.RecordBatch) -> list:
         ids, urls, blocks, templates = batch.columns
