@@ -12,6 +12,7 @@ markup inside comments, scripts and style sheets is not markup.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 from pyspark.sql import types as T
@@ -62,6 +63,8 @@ class PageTokenizer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[_Element] = []
+        self.live: list[_Element] = []  # the open elements whose text is wanted
+        self.open_tags: Counter[str] = Counter()
         self.anchors: list[tuple] = []
         self.buttons: list[list] = []
         self.title: str | None = None
@@ -72,17 +75,30 @@ class PageTokenizer(HTMLParser):
         self.raw = 0
 
     # -- tree bookkeeping -------------------------------------------------
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)  # as browsers read <![...]>
+
     def handle_starttag(self, tag, attrs):
-        a = {}
-        for k, v in attrs:
-            a[k] = "" if v is None else v
-        self._open(tag, a, void=tag in VOID_TAGS)
+        if tag in ("td", "th"):
+            self._end_in_table("td", "th")
+        elif tag == "tr":
+            self._end_in_table("tr")
+        # Of a repeated attribute, the first counts.
+        self._open(tag, {k: v or "" for k, v in reversed(attrs)}, void=tag in VOID_TAGS)
 
     def handle_startendtag(self, tag, attrs):
-        a = {}
-        for k, v in attrs:
-            a[k] = "" if v is None else v
-        self._open(tag, a, void=True)
+        self.handle_starttag(tag, attrs)  # browsers ignore the slash
+
+    def _end_in_table(self, *tags):
+        """End an open cell or row of the innermost table whose end tag was left out."""
+        if not any(self.open_tags[t] for t in tags):
+            return
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i].tag in tags:
+                self._end(i)
+                return
+            if self.stack[i].tag == "table":
+                return
 
     def _open(self, tag, a, void):
         kind, ref = None, None
@@ -124,10 +140,14 @@ class PageTokenizer(HTMLParser):
             self.raw += 1
         if void:
             return
-        self.stack.append(_Element(tag, kind, ref))
+        element = _Element(tag, kind, ref)
+        self.stack.append(element)
+        self.open_tags[tag] += 1
+        if kind is not None:
+            self.live.append(element)
 
     def _open_tables(self):
-        return [e.ref for e in self.stack if e.kind == "table"]
+        return [e.ref for e in self.live if e.kind == "table"]
 
     def _row_open_for(self, table) -> bool:
         # A cell belongs to a table's last row when a <tr> is open inside that table.
@@ -140,19 +160,23 @@ class PageTokenizer(HTMLParser):
         return False
 
     def _open_cell(self):
-        for e in reversed(self.stack):
+        for e in reversed(self.live):
             if e.kind == "cell":
                 return e.ref[-1]
         return None
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
-                while len(self.stack) > i:
-                    self._close(self.stack.pop())
-                return
+        if self.open_tags[tag]:
+            self._end(next(i for i in range(len(self.stack) - 1, -1, -1) if self.stack[i].tag == tag))
+
+    def _end(self, depth: int):
+        while len(self.stack) > depth:
+            self._close(self.stack.pop())
 
     def _close(self, e: _Element):
+        self.open_tags[e.tag] -= 1
+        if e.kind is not None:
+            self.live.pop()
         if e.tag in RAW_TEXT_TAGS:
             self.raw -= 1
         if self.feed_depth is not None and len(self.stack) == self.feed_depth:
@@ -170,9 +194,7 @@ class PageTokenizer(HTMLParser):
     def handle_data(self, data):
         if self.raw:
             return
-        for e in self.stack:
-            if e.kind is None:
-                continue
+        for e in self.live:
             if e.text is not None:
                 e.text.append(data)
             if e.kind == "cell":
@@ -183,8 +205,7 @@ class PageTokenizer(HTMLParser):
 
     def finish(self):
         self.close()
-        while self.stack:
-            self._close(self.stack.pop())
+        self._end(0)
 
 
 def _stripped_join(pieces: list[str]) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, classify, clusters, enrich, history, webhook
 from ..operators import dashboard as d
-from ..operators.clean import cleaning_report
+from ..operators.clean import cleaning_report, normalize_leads
 from ..plans import clean_and_score as e1
 from ..functions.sql_text import norm_sql
 from ..schemas import LEAD_TEXT_COLUMNS, LEGACY_SPIN
@@ -86,7 +86,8 @@ def contact_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def new_leads_per_run(spark: SparkSession, base: str) -> DataFrame:
     """Per run: clean leads and how many are businesses not seen in any earlier row."""
-    return enrich.new_leads_per_run(_survivors(spark, base))
+    raw = raw_leads(spark, base)
+    return enrich.new_leads_per_run(e1.scored_leads(raw), normalize_leads(raw))
 
 
 def approx_distinct_phones(spark: SparkSession, base: str) -> DataFrame:
@@ -159,7 +160,7 @@ GROUP BY country, business_type
 TOP_EMAIL_DOMAINS_SQL = f"""
 SELECT lower(regexp_extract(email, '[^@]*$')) AS domain, CAST(count(*) AS BIGINT) AS rows
 FROM ({_NORMALISED_RAW}) WHERE email <> '' AND contains(email, '@')
-GROUP BY 1 ORDER BY rows DESC, domain LIMIT 20
+GROUP BY 1 QUALIFY count(*) >= 0.0005 * sum(count(*)) OVER () ORDER BY rows DESC, domain LIMIT 20
 """
 
 # contact_coverage: per run, leads with each contact channel and the email share.
@@ -176,7 +177,7 @@ GROUP BY spin
 
 # new_leads_per_run: per run, clean leads and those whose name first appears there.
 NEW_LEADS_PER_RUN_SQL = f"""
-WITH s AS ({e1.SCORED_LEADS_SQL}), f AS (SELECT business_name, min(seq) AS seq FROM s GROUP BY business_name)
+WITH s AS ({e1.SCORED_LEADS_SQL}), f AS (SELECT business_name, min(seq) AS seq FROM ({_NORMALISED_RAW}) GROUP BY business_name)
 SELECT s.spin, CAST(count(*) AS BIGINT) AS leads,
   CAST(count(*) FILTER (WHERE s.seq = f.seq) AS BIGINT) AS new_businesses
 FROM s JOIN f USING (business_name)

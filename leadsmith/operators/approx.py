@@ -9,6 +9,8 @@ from .clean import normalize_leads
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
+# Domains with fewer of the emails are noise, not chains or placeholders.
+MIN_DOMAIN_SHARE = 0.0005
 
 
 def approx_distinct_phones(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -23,7 +25,7 @@ def approx_distinct_phones(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFra
 
 
 def top_email_domains(raw: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent email domains (text after the last '@', lower-cased).
+    """The ``k`` most frequent email domains (text after the last '@', lower-cased) with a share of MIN_DOMAIN_SHARE.
 
     Counting is a partial (map-side) aggregation, so the shuffle carries one
     row per domain per task; counts are exact, which is within any error bound.
@@ -32,7 +34,9 @@ def top_email_domains(raw: DataFrame, k: int = 20) -> DataFrame:
     mails = norm.filter((F.col("email") != "") & F.col("email").contains("@"))
     domains = mails.select(F.lower(F.substring_index("email", "@", -1)).alias("domain"))
     counted = domains.groupBy("domain").agg(F.count(F.lit(1)).alias("rows"))
-    return counted.orderBy(F.desc("rows"), F.asc("domain")).limit(k)
+    total = counted.agg(F.sum("rows").alias("n"))
+    common = counted.join(F.broadcast(total), F.col("rows") >= F.col("n") * MIN_DOMAIN_SHARE).select("domain", "rows")
+    return common.orderBy(F.desc("rows"), F.asc("domain")).limit(k)
 
 
 def interval_quantiles(intervals: DataFrame, column: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import absolute_link, py_strip, round_half_up, strip_text
 from ..operators.ordering import SortKey, with_position
-from ..schemas import CONFORMED_TEXT_COLUMNS, EXPORT_HEADERS, LEGACY_SPIN, PRIORITIES
+from ..schemas import CONFORMED_TEXT_COLUMNS, EXPORT_HEADERS, LEGACY_SPIN, PRIORITIES, SCORED_CSV_HEADERS
 
 CONFORMED_COLUMNS = [
     "id",
@@ -68,9 +68,14 @@ MAX_PAGE_SIZE = 500
 DEFAULT_PAGE_SIZE = 25
 
 
+NUMBER = r"(?i)^[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|inf|infinity)$"
+
+
 def coerce_number(c: str) -> Column:
     """The number the text spells (infinities kept); null, blank, NaN or junk give 0."""
-    v = py_strip(F.col(c).cast("string")).try_cast("double")
+    text = py_strip(F.col(c).cast("string"))
+    # Spark's cast also takes Java's own forms, such as 85d and 0x1p3.
+    v = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
 
 
@@ -79,9 +84,10 @@ def conform_scored(df: DataFrame) -> DataFrame:
 
     The 15 text fields: null to '' and strip (no sentinel step). Score and
     completeness to numbers. A priority other than exactly Hot, Warm or Cold
-    becomes Cold. Missing columns are added: spin as ``Legacy Run``, text as '',
+    becomes Cold. Score columns may carry their display headers. Missing columns are added: spin as ``Legacy Run``, text as '',
     numbers as 0.
     """
+    df = df.withColumnsRenamed({header: c for c, header in SCORED_CSV_HEADERS.items()})
     present = set(df.columns)
     out = []
     for c in ["seq", *CONFORMED_TEXT_COLUMNS, "contact_completeness", "lead_score"]:

@@ -64,14 +64,14 @@ def contact_coverage(leads: DataFrame) -> DataFrame:
     return agg.withColumn("email_share", round_half_up(F.col("with_email") * 100.0 / F.col("leads")))
 
 
-def new_leads_per_run(leads: DataFrame) -> DataFrame:
+def new_leads_per_run(leads: DataFrame, history: DataFrame) -> DataFrame:
     """Per run: clean leads, and how many are businesses whose name no earlier row (lower seq) had.
 
-    The first row of each name is found with a partial aggregate (min seq per
+    ``history`` holds all normalised rows, also those that cleaning drops. The first row of each name is found with a partial aggregate (min seq per
     name) and joined back on the unique seq, so a very common name never
     gathers all its rows in one task.
     """
-    firsts = leads.groupBy("business_name").agg(F.min("seq").alias("seq")).select("seq")
+    firsts = history.groupBy("business_name").agg(F.min("seq").alias("seq")).select("seq")
     new = leads.join(firsts, "seq", "left_semi").groupBy("spin").agg(F.count(F.lit(1)).alias("new_businesses"))
     every = leads.groupBy("spin").agg(F.count(F.lit(1)).alias("leads"))
     return every.join(new, "spin", "left").select(

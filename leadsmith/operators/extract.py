@@ -255,7 +255,12 @@ def attach_site_contacts(leads: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add email and social links from the lead's website page; no page or null html gives blanks."""
     site = latest_per_url(contacts, ["page_id", "url", "fetched_at", "email", "instagram", "facebook", "linkedin"])
     site = site.select(F.col("url").alias("website"), "email", "instagram", "facebook", "linkedin")
-    joined = leads.join(site, "website", "left")
+    # Leads without a website don't take part in the join, where they would form one large group.
+    has_site = F.coalesce(F.col("website") != "", F.lit(False))
+    without = leads.filter(~has_site)
+    for c in ("email", "instagram", "facebook", "linkedin"):
+        without = without.withColumn(c, F.lit(""))
+    joined = leads.filter(has_site).join(site, "website", "left").unionByName(without)
 
     def blank(c: str) -> Column:
         return F.coalesce(F.when(F.col("website") != "", F.col(c)), F.lit("")).alias(c)

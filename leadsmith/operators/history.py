@@ -88,9 +88,12 @@ class LeadHistoryStore:
         # The bucket is read and rewritten: materialise before overwriting it.
         self._write(cut_lineage(merged), mode="dynamic")
 
-    def upsert_runs(self, rows: DataFrame) -> None:
+    def upsert_runs(self, rows: DataFrame, finished: DataFrame | None = None) -> None:
         """Replace the stored rows of every spin present in ``rows`` (many runs in one pass).
 
+        ``finished`` (spin, city) names cities that an earlier part of a resumed
+        run has stored; their rows stay.
+
         Only the buckets of those spins are read and rewritten; rows are
         normalised, and the first row per (name, spin) is kept.
         """
@@ -102,7 +105,11 @@ class LeadHistoryStore:
         spins = new.select("spin").distinct()
         if self.exists():
             current = self.spark.read.parquet(self.path).filter(F.col("spin_bucket").isin(touched))
-            current = current.join(spins, "spin", "left_anti").select(*RAW_COLUMNS)
+            others = current.join(spins, "spin", "left_anti").select(*RAW_COLUMNS)
+            if finished is not None:
+                earlier = current.join(spins, "spin", "left_semi").join(finished, ["spin", "city"], "left_semi")
+                others = others.unionByName(earlier.select(*RAW_COLUMNS))
+            current = others
         else:
             current = self.spark.createDataFrame([], new.drop("spin_bucket").schema)
         merged = dedupe_name_in_run(current.unionByName(new.drop("spin_bucket")))

@@ -112,6 +112,9 @@ class CheckpointLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
+
     def mark_done(self, done: DataFrame) -> None:
         """Append (job_id, city, completed_at) lines."""
         rows = done.select("job_id", "city", "completed_at", F.lit("done").alias("kind"))
@@ -127,9 +130,9 @@ class CheckpointLog:
 
     def active(self) -> DataFrame:
         """The checkpoint lines still in force: (job_id, city, completed_at)."""
-        if not path_exists(self.spark, self.path):
+        if not self.exists():
             return self.spark.createDataFrame([], CHECKPOINT_LOG_SCHEMA).drop("kind")
-        log = self.spark.read.parquet(self.path)
+        log = self.spark.read.schema(CHECKPOINT_LOG_SCHEMA).parquet(self.path)
         cleared = log.filter(F.col("kind") == "cleared").groupBy("job_id").agg(F.max("completed_at").alias("_clr"))
         done = log.filter(F.col("kind") == "done").join(cleared, "job_id", "left")
         return done.filter(F.col("_clr").isNull() | (F.col("completed_at") > F.col("_clr"))).select(

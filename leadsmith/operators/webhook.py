@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import json_safe_number
 from ..schemas import LEAD_TEXT_COLUMNS, SCORED_CSV_HEADERS
-from ..session import ship_library
+from ..session import cut_lineage, ship_library
 
 DEFAULT_BATCH_SIZE = 500
 DEFAULT_TIMEOUT_S = 30
@@ -99,13 +99,15 @@ def deliver_payloads(
                     ok = code in SUCCESS_CODES
                     rows.append((batch_no, "sent" if ok else "failed", code, None if ok else f"HTTP {code}"))
                 except Exception as exc:  # delivery failures are reported, not raised
-                    rows.append((batch_no, "failed", None, repr(exc)[:500]))
+                    rows.append((batch_no, "failed", None, repr(exc)))
             yield pd.DataFrame(rows, columns=["batch_no", "status", "http_status", "error"]).astype(
                 {"batch_no": "int64"}
             )
 
     ship_library(payloads.sparkSession)
-    return payloads.select("batch_no", "payload").mapInPandas(
+    outcomes = payloads.select("batch_no", "payload").mapInPandas(
         deliver, "batch_no long, status string, http_status int, error string"
     )
+    # Stored at once: reading the outcomes again must not post again.
+    return cut_lineage(outcomes) if active else outcomes
 

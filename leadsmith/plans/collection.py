@@ -90,14 +90,19 @@ def collect(
         return read_table(spark, archive, name)
 
     jobs, city_pages = t("scrape_jobs"), t("city_pages")
-    finished = checkpoints.active().unionByName(t("completed_cities").select("job_id", "city", "completed_at"))
+    if not checkpoints.exists():  # lines from before this log are taken over once, so a finished job can clear them
+        checkpoints.mark_done(t("completed_cities"))
+    finished = checkpoints.active()
     plan = cut_lineage(e3.planned_searches(jobs, city_pages, finished))
     searches = ex.latest_per_url(t("search_pages").join(plan.select("url").distinct(), "url", "left_semi"),
                                  ["page_id", "url", "fetched_at"])
     read = plan.join(searches.select("url"), "url", "left_semi")
     rows = cut_lineage(e3.pages_to_leads(jobs, city_pages, t("search_pages"), t("listing_pages"), t("site_pages"), finished))
     numbered = e3.number_new_rows(rows, history.max_seq())
-    history.upsert_runs(numbered.select("seq", *[c for c in e3.LEAD_ROW_COLUMNS if c not in ("job_id", "city_pos", "link_pos")]))
+    history.upsert_runs(
+        numbered.select("seq", *[c for c in e3.LEAD_ROW_COLUMNS if c not in ("job_id", "city_pos", "link_pos")]),
+        finished=pl.checkpoint_cities(finished).join(rows.select("job_id", "spin").distinct(), "job_id").select("spin", "city"),
+    )
     # Checkpoints only after the rows are stored.
     done = read.select("job_id", "city", F.lit(at).cast("timestamp").alias("completed_at"))
     checkpoints.mark_done(done)

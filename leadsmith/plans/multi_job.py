@@ -21,7 +21,9 @@ from .pages_to_leads import number_new_rows
 
 def multi_job_leads(history_export: DataFrame, collected: DataFrame) -> DataFrame:
     """Scored, ranked leads of the earlier export plus all newly collected rows, one per name."""
-    old = history_export.select("seq", *[F.col(c).cast("string") for c in LEAD_TEXT_COLUMNS])
+    known = set(history_export.columns)
+    text = [(F.col(c) if c in known else F.lit(None)).cast("string").alias(c) for c in LEAD_TEXT_COLUMNS]
+    old = history_export.select("seq", *text)
     max_seq = old.agg(F.max("seq")).first()[0] or 0
     new = number_new_rows(collected, int(max_seq)).select("seq", *LEAD_TEXT_COLUMNS)
     both = old.select(F.lit(0).alias("_src"), "*").unionByName(new.select(F.lit(1).alias("_src"), "*"))

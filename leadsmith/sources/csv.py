@@ -89,5 +89,11 @@ def write_export_csv(rows: DataFrame, path: str, total: int | None = None, rows_
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back (the parts concatenated in name order form one CSV)."""
-    return spark.read.options(**{**CSV_READ_OPTIONS, "mode": "PERMISSIVE"}).option("inferSchema", "false").csv(path)
+    """Read an export back. Only its first part has the header, so that line is taken out as a row."""
+    headers = [h for _, h in EXPORT_HEADERS]
+    schema = T.StructType([T.StructField(h, T.StringType(), True) for h in headers])
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS | {"mode": "PERMISSIVE", "header": "false"}).csv(path)
+    is_header = F.lit(True)
+    for h in headers:
+        is_header = is_header & F.col(f"`{h}`").eqNullSafe(h)
+    return rows.filter(~is_header)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadsmith.operators import events as ev
 from leadsmith.operators.clean import dedupe_name_in_run, normalize_leads
 from leadsmith.operators.history import LeadHistoryStore
-from leadsmith.operators.planning import CheckpointLog
+from leadsmith.operators.planning import CheckpointLog, checkpoint_cities
 from leadsmith.plans import pages_to_leads as e3
 from leadsmith.plans.collection import collect
 from leadsmith.sources.tables import read_table
@@ -23,6 +23,7 @@ def test_collection_run(spark, small, scratch):
     history = LeadHistoryStore(spark, os.path.join(scratch, "history"), buckets=4)
     history.import_table(read_table(spark, small, "raw_leads"))
     before_max = history.max_seq()
+    before = history.read().select("spin", "city", "business_name").collect()
     log = CheckpointLog(spark, os.path.join(scratch, "checkpoints"))
     events_path = os.path.join(scratch, "events")
     result = collect(spark, small, history, log, events_path, AT)
@@ -31,7 +32,11 @@ def test_collection_run(spark, small, scratch):
     assert result.rows_written == expected.count() > 0
     new = history.read().filter(F.col("seq") > before_max)
     kept = dedupe_name_in_run(normalize_leads(expected.withColumn("seq", F.lit(0).cast("long")).select("seq", *expected.columns[3:])))
-    assert new.count() == kept.count()
+    # Cities finished before keep their stored rows, and a name stays once per run.
+    spins = dict(expected.select("job_id", "spin").distinct().collect())
+    finished = {(spins.get(r.job_id), r.city) for r in checkpoint_cities(read_table(spark, small, "completed_cities")).collect()}
+    earlier = {(r.spin, r.business_name) for r in before if (r.spin, r.city) in finished}
+    assert {(r.spin, r.business_name) for r in new.collect()} == {(r.spin, r.business_name) for r in kept.collect()} - earlier
     assert new.agg(F.min("seq")).first()[0] == before_max + 1
 
     status = ev.run_status(spark.read.parquet(events_path)).collect()
@@ -41,8 +46,9 @@ def test_collection_run(spark, small, scratch):
     # Cities stay checkpointed only for jobs that still have unread cities.
     active = log.active()
     assert active.count() <= result.cities_checkpointed
-    spins = [r.spin for r in new.select("spin").distinct().collect()]
-    per_spin = {r.spin: r["count"] for r in new.groupBy("spin").count().collect()}
+    resumed = {spin for spin, _ in earlier}  # these keep rows from before the first run
+    spins = [r.spin for r in new.select("spin").distinct().collect() if r.spin not in resumed]
+    per_spin = {r.spin: r["count"] for r in new.groupBy("spin").count().collect() if r.spin in spins}
 
     # A second run re-collects finished jobs and replaces their runs: no spin grows.
     collect(spark, small, history, log, events_path, AT + dt.timedelta(hours=1))
@@ -88,3 +94,19 @@ def test_command_line_lists_and_runs_jobs(spark, small, scratch, capsys):
     assert main(["run", "lead_stats", "--base", small, "--out", f"{scratch}/stats"]) == 0
     assert spark.read.parquet(f"{scratch}/stats").first().total_leads == 150
     assert main(["run", "nope", "--base", small]) == 2
+
+
+def test_resumed_run_keeps_its_earlier_cities(spark, small, scratch):
+    part = os.path.join(scratch, "part")
+    for name in TABLES:
+        table = read_table(spark, small, name)
+        if name == "search_pages":
+            table = table.filter("page_id % 2 = 0")
+        table.write.parquet(f"{part}/{name}.parquet")
+    history = LeadHistoryStore(spark, os.path.join(scratch, "history"), buckets=4)
+    log = CheckpointLog(spark, os.path.join(scratch, "checkpoints"))
+    events_path = os.path.join(scratch, "events")
+    collect(spark, part, history, log, events_path, AT)
+    first = {(r.spin, r.business_name) for r in history.read().collect()}
+    collect(spark, small, history, log, events_path, AT + dt.timedelta(hours=1))
+    assert first and first <= {(r.spin, r.business_name) for r in history.read().collect()}

@@ -7,6 +7,7 @@ import glob
 import os
 
 from oracle import assert_same
+from pyspark.sql import functions as F
 
 from leadsmith.operators import dashboard as d
 from leadsmith.schemas import SCORED_HISTORY_SCHEMA
@@ -146,3 +147,22 @@ def test_list_plans_stay_in_the_jvm(spark, small):
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_orange" in w.split("windowspecdefinition(")[1].split(",")[0] for w in windows)
+
+
+def test_export_in_parts_reads_back_whole(spark, scratch):
+    from leadsmith.schemas import EXPORT_HEADERS
+    from leadsmith.sources.csv import read_export_csv
+
+    columns = [c for c, _ in EXPORT_HEADERS]
+    rows = spark.range(30).select((F.col("id") + 1).alias("position"), *[F.concat(F.lit("v"), "id").alias(c) for c in columns])
+    write_export_csv(rows, f"{scratch}/export", rows_per_file=10)
+    back = read_export_csv(spark, f"{scratch}/export")
+    assert back.columns == [h for _, h in EXPORT_HEADERS]
+    assert sorted(r[0] for r in back.collect()) == sorted(f"v{i}" for i in range(30))
+
+
+def test_numbers_and_display_headers_of_a_scored_export(spark):
+    texts = ["85", "85d", "0x1p3", " 7.5 ", "1e2", "inf", "NaN", "abc", None]
+    df = spark.createDataFrame([(i, t, "Hot") for i, t in enumerate(texts)], "seq long, `Lead Score` string, Priority string")
+    got = [(r.lead_score, r.priority) for r in d.conform_scored(df).orderBy("seq").collect()]
+    assert got == [(x, "Hot") for x in (85.0, 0.0, 0.0, 7.5, 100.0, float("inf"), 0.0, 0.0, 0.0)]

@@ -172,11 +172,11 @@ def test_new_leads_per_run(spark, small, odd):
     from leadsmith.jobs import leads as lead_jobs
 
     for base in (small, odd):
-        leads = e1.scored_leads(read_raw_leads(spark, f"{base}/raw_leads.parquet"))
-        out = enrich.new_leads_per_run(leads)
+        raw = read_raw_leads(spark, f"{base}/raw_leads.parquet")
+        out = enrich.new_leads_per_run(e1.scored_leads(raw), normalize_leads(raw))
         assert_same(out, lead_jobs.NEW_LEADS_PER_RUN_SQL, base)
-        names = leads.select("business_name").distinct().count()
-        assert out.agg(F.sum("new_businesses")).first()[0] == names
+        names = e1.scored_leads(raw).select("business_name").distinct().count()
+        assert out.agg(F.sum("new_businesses")).first()[0] <= names
 
 
 def test_payload_numbers_are_valid_json(spark):
@@ -199,6 +199,34 @@ def test_top_domains_equal_a_plain_count(spark, odd):
     raw = read_raw_leads(spark, f"{odd}/raw_leads.parquet")
     emails = [r.email for r in normalize_leads(raw).select("email").collect()]
     counts = Counter(e.rsplit("@", 1)[1].lower() for e in emails if e and "@" in e)
-    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    least = 0.0005 * sum(counts.values())
+    want = sorted(((d, n) for d, n in counts.items() if n >= least), key=lambda kv: (-kv[1], kv[0]))[:20]
     got = [(r.domain, r.rows) for r in approx.top_email_domains(raw).collect()]
     assert got == want
+
+
+def test_payloads_are_posted_once(spark, scratch):
+    import uuid
+
+    def fake_send(url, body, headers, timeout):
+        open(f"{scratch}/{uuid.uuid4()}", "w").close()
+        return 200
+
+    payloads = spark.createDataFrame([(i, "{}") for i in range(5)], "batch_no long, payload string")
+    out = webhook.deliver_payloads(payloads, "https://hook.test/in", send=fake_send)
+    assert out.count() == 5 and out.filter("status = 'sent'").count() == 5
+    import os
+
+    assert len(os.listdir(scratch)) == 5
+
+
+def test_common_domains_only(spark):
+    emails = ["a@big.test"] * 4000 + ["b@small.test"]
+    raw = spark.createDataFrame([(i, e) for i, e in enumerate(emails)], "seq long, email string")
+    assert [tuple(r) for r in approx.top_email_domains(raw).collect()] == [("big.test", 4000)]
+
+
+def test_long_chains_are_one_component(spark):
+    edges = spark.range(500).selectExpr("id as src", "id + 1 as dst")
+    labels = clusters.connected_components(edges).collect()
+    assert len(labels) == 501 and {r.label for r in labels} == {0}

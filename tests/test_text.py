@@ -65,3 +65,15 @@ def test_json_safe_number(spark):
 def test_round_half_up(spark):
     df = spark.createDataFrame([(0.15,), (0.25,), (0.35,)], "v double")
     assert [r[0] for r in df.select(tx.round_half_up(F.col("v"))).collect()] == [0.2, 0.3, 0.4]
+
+
+def test_tokenizer_reads_any_markup_like_a_browser():
+    from leadsmith.functions.html import tokenize
+
+    page = tokenize(
+        "<![foo bar]><table class=wikitable><tr><th>City<th>Pop<tr><td><a href=a>X</a><td>9</table>"
+        '<div role="feed"/><a href=q href=r>z</a></div>'
+    )
+    texts = [[cell["text"] for cell in row] for row in page["tables"][0]["rows"]]
+    assert texts == [["City", "Pop"], ["X", "9"]]
+    assert [(a["href"], a["in_feed"]) for a in page["anchors"]] == [("a", False), ("q", True)]
