@@ -21,7 +21,7 @@ import numpy as np
 from tokenizers import Encoding, Tokenizer, pre_tokenizers
 
 ID = np.dtype("<u4")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
 #: Latin letters, then marks that the tokenizers keep as one piece.
 _WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
 #: White space without the four ASCII separators, which str.split drops but tokenizers keep.
@@ -96,10 +96,9 @@ class WordIds(dict):
         new = dict(zip(words, self.encode(words), strict=True))
         out = []
         for text, ids, words in zip(texts, looked, missed, strict=True):
-            at = -1
-            for word in words:
-                at = ids.index(_UNKNOWN, at + 1)
-                ids[at] = new[word]
+            if words:
+                found = map(new.__getitem__, words)
+                ids = [next(found) if x is _UNKNOWN else x for x in ids]
             if ids is None:
                 out.append(b"")
             else:
