@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dashboard as d
-from ..session import cut_lineage
 from ..sources.scored import load_scored_history as _load
 from ..sources.scored import read_scored_export
 from ..sources.tables import table_path
@@ -16,11 +15,6 @@ def load_scored_history(spark: SparkSession, base: str) -> DataFrame:
     return _load(spark, table_path(base, "scored_history"))
 
 
-def _numbered(spark: SparkSession, base: str) -> DataFrame:
-    # Numbering scans its input several times; cut the lineage once.
-    return cut_lineage(load_scored_history(spark, base))
-
-
 def _conformed(spark: SparkSession, base: str) -> DataFrame:
     return d.conform_scored(read_scored_export(spark, table_path(base, "scored_history")))
 
@@ -28,21 +22,21 @@ def _conformed(spark: SparkSession, base: str) -> DataFrame:
 def query_leads(spark: SparkSession, base: str, flt: d.LeadFilter | None = None,
                 sort_by: str | None = None, sort_order: str | None = None) -> DataFrame:
     """The lead list (no filters, by score) with list positions."""
-    return d.query_leads(_numbered(spark, base), flt, sort_by, sort_order)
+    return d.query_leads(load_scored_history(spark, base), flt, sort_by, sort_order)
 
 
 def paginate_leads(spark: SparkSession, base: str, flt: d.LeadFilter | None = None,
                    sort_by: str | None = None, sort_order: str | None = None,
                    page: int = 1, page_size: int = d.DEFAULT_PAGE_SIZE) -> DataFrame:
     """First page of the lead list with totals."""
-    return d.paginate_leads(_numbered(spark, base), flt, sort_by, sort_order, page, page_size)
+    return d.paginate_leads(load_scored_history(spark, base), flt, sort_by, sort_order, page, page_size)
 
 
 def export_leads_csv(spark: SparkSession, base: str, flt: d.LeadFilter | None = None,
                      sort_by: str | None = None, sort_order: str | None = None,
                      all_on_empty: bool = False) -> DataFrame:
     """The exported rows in position order (write them with ``sources.csv.write_export_csv``)."""
-    return d.export_rows(_numbered(spark, base), flt, sort_by, sort_order, all_on_empty)
+    return d.export_rows(load_scored_history(spark, base), flt, sort_by, sort_order, all_on_empty)
 
 
 def absolute_links(spark: SparkSession, base: str) -> DataFrame:

@@ -12,12 +12,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import absolute_link, py_strip, round_half_up, strip_text
-from ..operators.ordering import SortKey, with_position
+from ..operators.ordering import Positioned, with_position
 from ..schemas import CONFORMED_TEXT_COLUMNS, EXPORT_HEADERS, LEGACY_SPIN, PRIORITIES, SCORED_CSV_HEADERS
 
 CONFORMED_COLUMNS = [
@@ -108,7 +108,7 @@ def conform_scored(df: DataFrame) -> DataFrame:
 
 def number_rows(conformed: DataFrame) -> DataFrame:
     """Add ``id``, the 0-based place of each row in ``seq`` order."""
-    numbered = with_position(conformed, [SortKey("seq", True)], "id", base=0).frame
+    numbered = with_position(conformed, [F.col("seq")], "id", base=0).frame
     return numbered.select(*CONFORMED_COLUMNS)
 
 
@@ -175,11 +175,14 @@ def sort_spec(sort_by: str | None, sort_order: str | None) -> tuple[str, bool]:
     return col, (sort_order or "").lower() == "asc"
 
 
-def _sorted_positions(filtered: DataFrame, sort_by, sort_order, keep=None, total=None):
+def _list_order(sort_by: str | None, sort_order: str | None) -> list[Column]:
     col, asc = sort_spec(sort_by, sort_order)
     key = F.lower(F.col(col)) if col in TEXT_SORTABLE else F.col(col)
-    keyed = filtered.withColumn("_sort", key)
-    return with_position(keyed, [SortKey("_sort", asc), SortKey("id", True)], "position", keep=keep, total=total)
+    return [key.asc() if asc else key.desc(), F.col("id").asc()]
+
+
+def _sorted_positions(filtered: DataFrame, sort_by: str | None, sort_order: str | None) -> Positioned:
+    return with_position(filtered, _list_order(sort_by, sort_order), "position")
 
 
 def query_leads(
@@ -200,11 +203,10 @@ def paginate_leads(
 ) -> DataFrame:
     """One page of the list, with total, page, page_size and total_pages on every row.
 
-    Only the key ranges covering the page are shuffled and numbered.
+    The page is the end of a top-k of the list, so no table is sorted or stored for it.
     """
     size = max(1, min(MAX_PAGE_SIZE, int(page_size)))
     filtered = filter_leads(conformed, flt)
-    col, asc = sort_spec(sort_by, sort_order)
     total = filtered.count()
     spark = conformed.sparkSession
     page_schema = T.StructType(
@@ -220,11 +222,14 @@ def paginate_leads(
         any_rows = conformed.limit(1).count() > 0
         pages = 1 if any_rows else 0
         return spark.createDataFrame([(None,) * 12 + (0, 1, size, pages)], page_schema)
-    total_pages = max(math.ceil(total / size), 1)
+    total_pages = math.ceil(total / size)
     p = max(1, min(int(page), total_pages))
-    lo, hi = (p - 1) * size + 1, p * size
-    positioned = _sorted_positions(filtered, col, "asc" if asc else "desc", keep=(lo, hi), total=total)
-    return positioned.frame.select(
+    before = (p - 1) * size
+    order = _list_order(sort_by, sort_order)
+    rows = filtered.orderBy(*order).offset(before).limit(size)
+    # At most one page of rows is left to number.
+    place = F.row_number().over(Window.orderBy(*order)) + F.lit(before).cast("long")
+    return rows.withColumn("position", place).select(
         *LIST_COLUMNS,
         F.lit(total).cast("long").alias("total"),
         F.lit(p).cast("int").alias("page"),
@@ -252,7 +257,7 @@ def export_rows(
     """Export rows in list order; with ``all_on_empty`` an empty match exports every lead in id order."""
     positioned = _sorted_positions(filter_leads(conformed, flt), sort_by, sort_order)
     if positioned.total == 0 and all_on_empty:
-        everything = with_position(conformed, [SortKey("id", True)], "position")
+        everything = with_position(conformed, [F.col("id")], "position")
         return everything.frame.select(*EXPORT_COLUMNS)
     return positioned.frame.select(*EXPORT_COLUMNS)
 
@@ -311,7 +316,7 @@ def completeness_histogram(conformed: DataFrame) -> DataFrame:
 def distinct_spins(conformed: DataFrame) -> DataFrame:
     """Distinct non-empty spins, case-sensitive, with their 1-based place in code-point order."""
     spins = conformed.select("spin").filter(F.col("spin") != "").distinct()
-    return with_position(spins, [SortKey("spin", True)], "position").frame.select("spin", "position")
+    return with_position(spins, [F.col("spin")], "position").frame.select("spin", "position")
 
 
 def _strip_all_sql() -> str:

@@ -1,73 +1,23 @@
 """Dense global positions without a single-task window.
 
-``row_number().over(Window.orderBy(...))`` moves every row into one task. Here the
-sort order is cut into key ranges taken from a sorted sample; each row finds its
-range by a binary search over the range boundaries (a handful of comparisons, all
-JVM-side), rows are numbered inside their range with a window partitioned by the
-range, and each range is shifted by the number of rows in the ranges before it.
-A range holds a bounded number of rows, so no task sees more than its share, and
-the range of a row depends only on its key, so recomputation after a lost executor
-gives the same numbers.
-
-Every sort key is first turned into an ascending, null-free form (null flags,
-negated numbers, complemented UTF-8 for descending text), so one struct
-comparison orders rows exactly as the requested ``ORDER BY`` would.
+``row_number().over(Window.orderBy(...))`` moves every row into one task. A global
+sort deals the rows over many tasks instead, each with the next stretch of the
+order. The sorted rows are stored with their task and place in it, so a repeated
+task can't change them; adding the row counts of the tasks before gives positions.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-
-
-@dataclass(frozen=True)
-class SortKey:
-    column: str
-    ascending: bool = True
 
+from ..session import store
 
-def _asc_components(df: DataFrame, key: SortKey, idx: int) -> list[Column]:
-    """Columns whose ascending, null-free order equals the key's ORDER BY order.
-
-    Spark sorts nulls first when ascending and last when descending, and NaN above
-    every other double.
-    """
-    c = F.col(key.column)
-    dtype = df.schema[key.column].dataType
-    null_flag = (F.when(c.isNull(), 0).otherwise(1) if key.ascending else F.when(c.isNull(), 1).otherwise(0)).alias(
-        f"n{idx}"
-    )
-    if isinstance(dtype, _NUMERIC):
-        v = c.cast("double")
-        if isinstance(dtype, (T.FloatType, T.DoubleType)):
-            nan_flag = F.when(F.isnan(v), 1 if key.ascending else 0).otherwise(0 if key.ascending else 1)
-            base = F.when(F.isnan(v), F.lit(0.0)).otherwise(v)
-        else:
-            nan_flag = F.lit(0)
-            base = v
-        value = F.coalesce(base if key.ascending else -base, F.lit(0.0))
-        return [null_flag, nan_flag.alias(f"f{idx}"), value.alias(f"v{idx}")]
-    if isinstance(dtype, T.StringType):
-        if key.ascending:
-            value = F.coalesce(c, F.lit(""))
-        else:
-            # Complementing every byte reverses byte order; the trailing 'Z' sorts a
-            # prefix after its extensions, as a descending order needs.
-            hexed = F.hex(F.encode(F.coalesce(c, F.lit("")), "UTF-8"))
-            value = F.concat(F.translate(hexed, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("Z"))
-        return [null_flag, value.alias(f"v{idx}")]
-    if isinstance(dtype, (T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)):
-        v = c.cast("long") if not isinstance(dtype, T.DateType) else F.unix_date(c).cast("long")
-        value = F.coalesce(v if key.ascending else -v, F.lit(0))
-        return [null_flag, value.alias(f"v{idx}")]
-    raise TypeError(f"unsupported sort key type {dtype} for {key.column}")
+#: monotonically_increasing_id keeps the row's place in its task in the lower bits.
+_PLACE_BITS = 33
 
 
 @dataclass
@@ -78,113 +28,23 @@ class Positioned:
     total: int
 
 
-def with_position(
-    df: DataFrame,
-    order: Sequence[SortKey | tuple[str, bool]],
-    name: str = "position",
-    *,
-    base: int = 1,
-    rows_per_range: int = 250_000,
-    min_rows_per_range: int = 20_000,
-    max_ranges: int = 10_000,
-    sample_per_range: int = 20,
-    keep: tuple[int, int] | None = None,
-    seed: int = 17,
-    total: int | None = None,
-) -> Positioned:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", *, base: int = 1) -> Positioned:
     """Add ``name``, the row's place in ``order`` counted from ``base``.
 
     ``order`` must be total (end with a unique column) for the numbers to be
-    well defined. Ranges hold at most ``rows_per_range`` rows; inputs of a few
-    ``min_rows_per_range`` rows or less are numbered as one range in one task.
-    ``keep=(lo, hi)`` keeps only rows whose position lies in the
-    closed range; whole key ranges outside it are dropped before the shuffle.
-    The input is scanned several times (count, sample, range counts, numbering),
-    so an expensive input should be checkpointed or written first; pass
-    ``total`` when the row count is already known.
+    well defined. The result is a stored table, so reading it again is cheap.
     """
-    keys = [k if isinstance(k, SortKey) else SortKey(k[0], k[1]) for k in order]
-    comps: list[Column] = []
-    for i, k in enumerate(keys):
-        comps.extend(_asc_components(df, k, i))
-    keyed = df.withColumn("_okey", F.struct(*comps))
-
-    total = df.count() if total is None else total
-    # Enough ranges that none exceeds rows_per_range, and at least one per core
-    # once there are min_rows_per_range rows for each.
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    by_size = math.ceil(total / rows_per_range)
-    by_cores = min(cores, total // max(min_rows_per_range, 1))
-    n_ranges = max(1, min(max_ranges, max(by_size, by_cores)))
-
-    if n_ranges == 1:
-        keyed = keyed.withColumn("_orange", F.lit(0))
-        offsets = {0: 0}
-        counts = {0: total}
+    stored = store(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "ordered")
+    task = F.shiftright("_at", _PLACE_BITS)
+    # One row per task of the sort, however many rows the table has.
+    counts = stored.groupBy(task.alias("_task")).count().orderBy("_task").collect()
+    shifts, total = [], 0
+    for r in counts:
+        shifts.append((r["_task"], total - (r["_task"] << _PLACE_BITS) + base))
+        total += r["count"]
+    if len(shifts) > 1:
+        table = df.sparkSession.createDataFrame(shifts, "_task long, _shift long")
+        placed = stored.withColumn("_task", task).join(F.broadcast(table), "_task")
     else:
-        fraction = min(1.0, n_ranges * sample_per_range / max(total, 1))
-        sample = keyed.select("_okey").sample(False, fraction, seed).orderBy("_okey").collect()
-        step = len(sample) / n_ranges
-        bounds = []
-        for j in range(1, n_ranges):
-            b = sample[min(len(sample) - 1, int(j * step))]["_okey"]
-            if not bounds or b != bounds[-1]:
-                bounds.append(b)
-        keyed = _assign_range(keyed, bounds)
-        counted = keyed.groupBy("_orange").count().collect()
-        counts = {r["_orange"]: r["count"] for r in counted}
-        offsets, acc = {}, 0
-        for r in sorted(counts):
-            offsets[r] = acc
-            acc += counts[r]
-
-    if keep is not None:
-        lo, hi = keep
-        wanted = [r for r in counts if offsets[r] + base <= hi and offsets[r] + counts[r] - 1 + base >= lo]
-        keyed = keyed.filter(F.col("_orange").isin(wanted)) if wanted else keyed.filter(F.lit(False))
-    else:
-        wanted = list(counts)
-
-    spark = df.sparkSession
-    if len(offsets) == 1:
-        numbered = keyed.withColumn("_ooff", F.lit(0).cast("long"))
-    else:
-        off_df = spark.createDataFrame(
-            [(int(r), int(offsets[r])) for r in wanted], "_orange int, _ooff long"
-        )
-        # One row per key range, at most max_ranges rows, so broadcasting is bounded.
-        numbered = keyed.join(F.broadcast(off_df), "_orange")
-    w = Window.partitionBy("_orange").orderBy("_okey")
-    out = numbered.withColumn(name, (F.col("_ooff") + F.row_number().over(w) - 1 + base).cast("long"))
-    if keep is not None:
-        out = out.filter(F.col(name).between(keep[0], keep[1]))
-    return Positioned(out.drop("_okey", "_orange", "_ooff"), total)
-
-
-def _assign_range(keyed: DataFrame, bounds: list) -> DataFrame:
-    """Range index = number of boundaries <= key, found by an unrolled binary search."""
-    spark = keyed.sparkSession
-    okey_type = keyed.schema["_okey"].dataType
-    bounds_df = spark.createDataFrame(
-        [(1, bounds)], T.StructType([T.StructField("_one", T.IntegerType()), T.StructField("_obounds", T.ArrayType(okey_type))])
-    )
-    # One row holding the boundary list (bounded by max_ranges), joined on a constant key.
-    keyed = keyed.withColumn("_one", F.lit(1)).join(F.broadcast(bounds_df), "_one").drop("_one")
-    nb = len(bounds)
-    steps = []
-    step = 1 << max(0, nb.bit_length() - 1) if nb else 0
-    while step >= 1:
-        steps.append(step)
-        step >>= 1
-    if not steps:
-        return keyed.withColumn("_orange", F.lit(0)).drop("_obounds")
-
-    def advance(acc: Column, s: Column) -> Column:
-        cand = acc + s
-        ok = (cand <= F.lit(nb)) & (F.element_at(F.col("_obounds"), F.least(cand, F.lit(nb))) <= F.col("_okey"))
-        return F.when(ok, cand).otherwise(acc)
-
-    keyed = keyed.withColumn(
-        "_orange", F.aggregate(F.array(*[F.lit(x) for x in steps]), F.lit(0), advance)
-    )
-    return keyed.drop("_obounds")
+        placed = stored.withColumn("_shift", F.lit(shifts[0][1] if shifts else 0))
+    return Positioned(placed.withColumn(name, F.col("_at") + F.col("_shift")).select(*df.columns, name), total)

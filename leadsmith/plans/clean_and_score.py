@@ -1,8 +1,8 @@
 """Clean and score the raw lead history.
 
 Normalise text, run the three in-run de-duplications, drop blank names,
-score every survivor and rank by score (then ``seq``). The ranking uses the
-range-partitioned position operator, so no step runs in a single task.
+score every survivor and rank by score (then ``seq``). Ranks come from a
+distributed sort, so no step runs in a single task.
 """
 
 from __future__ import annotations
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from ..functions.sql_text import norm_sql
 from ..functions.text import round_half_up
 from ..operators.clean import clean_leads
-from ..operators.ordering import SortKey, with_position
+from ..operators.ordering import with_position
 from ..operators.score import score_leads
 from ..schemas import LEAD_TEXT_COLUMNS
-from ..session import cut_lineage
 
 SCORED_COLUMNS = ["seq", *LEAD_TEXT_COLUMNS, "has_website", "has_email", "has_social_media",
                   "contact_completeness", "lead_score", "priority"]
@@ -29,15 +28,12 @@ def scored_leads(raw: DataFrame) -> DataFrame:
 
 def rank_by_score(scored: DataFrame, name: str = "score_rank") -> DataFrame:
     """Add the 1-based place by lead_score descending, then seq."""
-    return with_position(scored, [SortKey("lead_score", False), SortKey("seq", True)], name).frame
+    return with_position(scored, [F.desc("lead_score"), F.col("seq")], name).frame
 
 
-def clean_and_score(raw: DataFrame, *, materialize: bool = True) -> DataFrame:
+def clean_and_score(raw: DataFrame) -> DataFrame:
     """The scored lead table with ``score_rank``."""
-    scored = scored_leads(raw)
-    if materialize:
-        scored = cut_lineage(scored)
-    return rank_by_score(scored).select(*SCORED_COLUMNS, "score_rank")
+    return rank_by_score(scored_leads(raw)).select(*SCORED_COLUMNS, "score_rank")
 
 
 def run_clean_and_score(spark, raw_path: str, out_path: str) -> DataFrame:

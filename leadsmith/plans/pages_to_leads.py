@@ -16,6 +16,7 @@ from ..functions.text import strip_text
 from ..operators import cities as ct
 from ..operators import extract as ex
 from ..operators import planning as pl
+from ..operators.ordering import with_position
 from ..session import cut_lineage
 
 LEAD_ROW_COLUMNS = [
@@ -99,7 +100,4 @@ def pages_to_leads(
 
 def number_new_rows(rows: DataFrame, after_seq: int) -> DataFrame:
     """Give collected rows ``seq`` after ``after_seq`` in (job, city_pos, link_pos) order."""
-    from ..operators.ordering import SortKey, with_position
-
-    keyed = with_position(rows, [SortKey("job_id"), SortKey("city_pos"), SortKey("link_pos")], "seq", base=after_seq + 1)
-    return keyed.frame
+    return with_position(rows, [F.col("job_id"), F.col("city_pos"), F.col("link_pos")], "seq", base=after_seq + 1).frame

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -65,13 +65,23 @@ def work_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df):
     """Materialise ``df`` in the shared work folder and return a frame reading it back.
 
-    Used before an expensive plan is scanned several times (for example by the
-    global position operator), so the work runs once and survives lost executors.
+    Used before an expensive plan is scanned several times, so the work runs once
+    and survives lost executors.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared work folder and return a frame reading it back.
+
+    Unlike a checkpoint, later filters and column choices reach the stored files.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

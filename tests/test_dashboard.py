@@ -135,18 +135,11 @@ def test_absent_export_gives_no_rows(spark, scratch):
 
 
 def test_list_plans_stay_in_the_jvm(spark, small):
-    from leadsmith.operators.ordering import SortKey, with_position
-
     df = load_scored_history(spark, f"{small}/scored_history.parquet")
     for out in (d.query_leads(df, d.LeadFilter(search="a")), d.lead_stats(d.conform_scored(read_scored_export(spark, f"{small}/scored_history.parquet")))):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
-    # Above one key range, numbering is a window partitioned by range, never a single task.
-    wide = spark.range(1000).selectExpr("id", "CAST(id % 7 AS DOUBLE) AS lead_score")
-    numbered = with_position(wide, [SortKey("lead_score", False), SortKey("id", True)], "p", rows_per_range=40).frame
-    plan = numbered._jdf.queryExecution().executedPlan().toString()
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and all("_orange" in w.split("windowspecdefinition(")[1].split(",")[0] for w in windows)
+        assert "Window" not in plan
 
 
 def test_export_in_parts_reads_back_whole(spark, scratch):

@@ -1,11 +1,27 @@
-"""Global positions against a plain Python sort, over several key ranges."""
+"""Global positions against a plain Python sort, over several sort tasks."""
 
 from __future__ import annotations
 
 import math
 import random
 
-from leadsmith.operators.ordering import SortKey, with_position
+import pytest
+from pyspark.sql import functions as F
+
+from leadsmith.operators.ordering import with_position
+
+
+@pytest.fixture()
+def many_tasks(spark):
+    """Small sorts keep their tasks instead of being merged into one."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def one_task(frame) -> bool:
+    return "BroadcastExchange" not in frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _py_key(row, order):
@@ -40,7 +56,7 @@ def _val(v, missing, asc):
     return v if asc else _Rev(v)
 
 
-def test_positions_match_python_sort(spark):
+def test_positions_match_python_sort(spark, many_tasks):
     rnd = random.Random(3)
     words = ["", "a", "ab", "b", "B", "é", "花", "ab\u0000", None]
     rows = []
@@ -49,17 +65,23 @@ def test_positions_match_python_sort(spark):
         rows.append((i, rnd.choice(words), score))
     df = spark.createDataFrame(rows, "id long, w string, s double")
     for order in ([("w", False), ("id", True)], [("s", False), ("w", True), ("id", False)], [("s", True), ("id", True)]):
-        got = with_position(df, [SortKey(c, a) for c, a in order], "pos", rows_per_range=200).frame
+        keys = [F.asc(c) if asc else F.desc(c) for c, asc in order]
+        got = with_position(df, keys, "pos").frame
+        assert not one_task(got)
         got = {r.id: r.pos for r in got.collect()}
         by_python = sorted(rows, key=lambda r: _py_key({"id": r[0], "w": r[1], "s": r[2]}, order))
         want = {r[0]: i + 1 for i, r in enumerate(by_python)}
         assert got == want, order
 
 
-def test_keep_range_prunes_but_keeps_numbers(spark):
-    df = spark.range(5000).selectExpr("id", "id % 17 AS k")
-    full = with_position(df, [SortKey("k", True), SortKey("id", True)], "p", rows_per_range=300)
-    part = with_position(df, [SortKey("k", True), SortKey("id", True)], "p", rows_per_range=300, keep=(990, 1010))
-    assert full.total == part.total == 5000
-    want = full.frame.filter("p BETWEEN 990 AND 1010")
-    assert sorted(part.frame.collect()) == sorted(want.collect())
+def test_large_keys_stay_apart(spark, many_tasks):
+    big = 1 << 60
+    df = spark.range(200).select((F.lit(big) - F.col("id")).alias("k"))
+    got = with_position(df, [F.col("k")], "p", base=0)
+    assert got.total == 200
+    assert {r.k: r.p for r in got.frame.collect()} == {big - i: 199 - i for i in range(200)}
+
+
+def test_no_rows(spark):
+    got = with_position(spark.range(0), [F.col("id")], "p")
+    assert (got.total, got.frame.collect(), got.frame.columns) == (0, [], ["id", "p"])
