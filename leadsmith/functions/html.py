@@ -40,6 +40,7 @@ TABLE = T.StructType(
 
 PARSED_FIELDS = {
     "anchors": T.ArrayType(ANCHOR),
+    "has_feed": T.BooleanType(),
     "title_text": T.StringType(),
     "h1_text": T.StringType(),
     "buttons": T.ArrayType(BUTTON),
@@ -215,7 +216,7 @@ def _stripped_join(pieces: list[str]) -> str:
 def tokenize(html: str | None) -> dict:
     """The page facts as plain Python values (None for a null page)."""
     if html is None:
-        return {"anchors": None, "title_text": None, "h1_text": None, "buttons": None, "tables": None}
+        return dict.fromkeys(PARSED_FIELDS)
     p = PageTokenizer()
     p.feed(html)
     p.finish()
@@ -228,6 +229,7 @@ def tokenize(html: str | None) -> dict:
         tables.append({"table_pos": pos, "rows": rows})
     return {
         "anchors": [{"href": h, "item_id": i, "in_feed": f} for h, i, f in p.anchors],
+        "has_feed": p.feed_seen,
         "title_text": p.title,
         "h1_text": p.h1,
         "buttons": [{"item_id": i, "text": t if t is not None else ""} for i, t in p.buttons],

@@ -120,3 +120,30 @@ def json_safe_number(c: str | Column) -> Column:
 def round_half_up(c: str | Column, digits: int = 1) -> Column:
     """Decimal half-up rounding of a double, as a double."""
     return F.round(col_of(c), digits).cast("double")
+
+
+def python_float_text(c: str | Column) -> Column:
+    """A double as Python prints it: 85.0, 0.0001, 1e+16, inf."""
+    v = col_of(c).cast("double")
+    java = v.cast("string")
+    # Java turns to exponents from 1e7 and below 1e-3, Python from 1e16 and below 1e-4.
+    plain = F.regexp_replace(java.cast("decimal(38,21)").cast("string"), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    power = F.regexp_extract(java, r"E-?(\d+)$", 1)
+    exponent = F.concat(F.when(java.contains("E-"), "e-").otherwise("e+"), F.when(F.length(power) < 2, "0").otherwise(""), power)
+    short = F.concat(F.regexp_replace(F.substring_index(java, "E", 1), r"\.0$", ""), exponent)
+    size = F.abs(v)
+    return (
+        F.when(size == float("inf"), F.when(v > 0, "inf").otherwise("-inf"))
+        .when(F.isnan(v), "nan")
+        .when(~java.contains("E"), java)
+        .when((size >= 1e-4) & (size < 1e16), plain)
+        .otherwise(short)
+    )
+
+
+def csv_field(c: str | Column) -> Column:
+    """A CSV field, in quotes only if it holds a comma, a quote or a line break; null is an empty field."""
+    v = blank_if_null(c)
+    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(v.rlike('[,"\r\n]'), quoted).otherwise(v)

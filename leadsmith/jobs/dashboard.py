@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import dashboard as d
+from ..sources.csv import export_lines
 from ..sources.scored import load_scored_history as _load
 from ..sources.scored import read_scored_export
 from ..sources.tables import table_path
@@ -39,6 +41,12 @@ def export_leads_csv(spark: SparkSession, base: str, flt: d.LeadFilter | None =
     return d.export_rows(load_scored_history(spark, base), flt, sort_by, sort_order, all_on_empty)
 
 
+def export_csv_text(spark: SparkSession, base: str) -> DataFrame:
+    """The export's CSV records as text, numbered from the header on."""
+    lines = export_lines(export_leads_csv(spark, base))
+    return lines.select((F.col("position") + 1).alias("line_no"), "line")
+
+
 def absolute_links(spark: SparkSession, base: str) -> DataFrame:
     """Website and social links of the conformed export made openable (https:// added, blanks null)."""
     return d.absolute_links(load_scored_history(spark, base))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, classify, clusters, enrich, history, webhook
+from ..operators import approx, classify, clusters, enrich, history, profiles, webhook
 from ..operators import dashboard as d
 from ..operators.clean import cleaning_report, normalize_leads
 from ..plans import clean_and_score as e1
@@ -53,6 +53,17 @@ def merge_with_history(spark: SparkSession, base: str) -> DataFrame:
     return history.merge_with_history(old, _survivors(spark, base))
 
 
+def business_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """One contact record per business over all runs, gaps filled from its other rows, scored anew."""
+    return profiles.business_profiles(raw_leads(spark, base))
+
+
+def lead_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Businesses that are new, changed or gone in the cleaned leads since the earlier scored export."""
+    old = d.conform_scored(read_scored_export(spark, table_path(base, "scored_history")))
+    return profiles.lead_changes(old, _survivors(spark, base))
+
+
 def webhook_payloads(spark: SparkSession, base: str, batch_size: int = webhook.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Notification payloads of the scored leads in batches of consecutive ranks."""
     return webhook.webhook_payloads(clean_and_score(spark, base), batch_size)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,12 @@ from ..functions.text import url_file_key
 from ..operators import cities as ct
 from ..operators import extract as ex
 from ..operators import planning as pl
+from ..operators.clean import dedupe_name_in_run
+from ..operators.history import LeadHistoryStore
+from ..plans import collection
 from ..plans import multi_job as e4
 from ..plans import pages_to_leads as e3
-from ..session import cut_lineage
+from ..session import cut_lineage, work_path
 from ..sources.scored import read_scored_export
 from ..sources.tables import read_table, table_path
 
@@ -181,6 +186,30 @@ def pages_to_leads(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def collection_run(spark: SparkSession, base: str) -> DataFrame:
+    """The lead history after a collection run over the archive, kept with its checkpoints and events in the work folder."""
+    history = LeadHistoryStore(spark, work_path(spark, "history"))
+    # Names are compared only after the run has replaced its cities' rows.
+    history.import_table(_t(spark, base, "raw_leads"), keep_repeats=True)
+    checkpoints = pl.CheckpointLog(spark, work_path(spark, "checkpoints"))
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    collection.collect(spark, base, history, checkpoints, work_path(spark, "events"), now)
+    return dedupe_name_in_run(history.read())
+
+
+def collection_events(spark: SparkSession, base: str) -> DataFrame:
+    """The progress events of a collection run over the archive, numbered within each job."""
+    run = collection.read_archive(spark, base, _t(spark, base, "completed_cities"))
+    return collection.run_events(run.plan, run.searches, run.rows).select(*collection.EVENT_COLUMNS)
+
+
+def pages_to_fetch(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses that open jobs need and the archive lacks, with the reason and the number of jobs."""
+    run = collection.read_archive(spark, base, _t(spark, base, "completed_cities"))
+    pages = [_t(spark, base, name) for name in ("search_pages", "listing_pages", "site_pages")]
+    return collection.pages_to_fetch(run.plan, run.searches, run.rows, *pages)
+
+
 def multi_job_leads(spark: SparkSession, base: str) -> DataFrame:
     """All jobs' collected leads merged with the earlier export, de-duplicated by name, scored."""
     collected = cut_lineage(pages_to_leads(spark, base))

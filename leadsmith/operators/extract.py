@@ -212,16 +212,29 @@ def usable_listings(listing_pages: DataFrame) -> DataFrame:
 # -- search result pages ----------------------------------------------------
 
 
-def listing_links(search_pages: DataFrame) -> DataFrame:
-    """page_id, link_pos (1-based), link: distinct /place/ links of the first feed, cut at the first '&'."""
-    parsed = parse_pages(search_pages.select("page_id", "html"), ["anchors"])
+def feed_links(search_pages: DataFrame) -> DataFrame:
+    """The page columns but html, ``has_feed`` (null for null html) and ``links``.
+
+    ``links`` holds the distinct /place/ links of the first feed, cut at the first '&'.
+    """
+    parsed = parse_pages(search_pages, ["anchors", "has_feed"])
     feed = F.filter(F.col("anchors"), lambda a: a["in_feed"] & a["href"].contains("/place/"))
     links = F.array_distinct(F.transform(feed, lambda a: F.substring_index(a["href"], "&", 1)))
-    return parsed.select("page_id", F.posexplode(links).alias("_p", "link")).select(
+    return parsed.withColumn("links", links).drop("anchors")
+
+
+def link_rows(searches: DataFrame) -> DataFrame:
+    """page_id, link_pos (1-based), link: one row per link of ``feed_links``."""
+    return searches.select("page_id", F.posexplode("links").alias("_p", "link")).select(
         "page_id", (F.col("_p") + 1).cast("int").alias("link_pos"), "link"
     )
 
 
+def listing_links(search_pages: DataFrame) -> DataFrame:
+    """page_id, link_pos (1-based), link of every listing link in the pages' feeds."""
+    return link_rows(feed_links(search_pages.select("page_id", "html")))
+
+
 def sample_links(links: DataFrame, n: int = 3) -> DataFrame:
     """Quick mode: the first ``n`` links of each page."""
     return links.filter(F.col("link_pos") <= n)

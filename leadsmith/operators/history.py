@@ -50,9 +50,8 @@ def upsert_from_table(raw: DataFrame, spin: str) -> DataFrame:
 class LeadHistoryStore:
     """Raw lead history stored as Parquet partitioned by a hash bucket of the spin."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_SPIN_BUCKETS, files_per_bucket: int = 8):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_SPIN_BUCKETS):
         self.spark, self.path, self.buckets = spark, path, buckets
-        self.files_per_bucket = files_per_bucket
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -65,10 +64,10 @@ class LeadHistoryStore:
             return self.spark.createDataFrame([], RAW_LEADS_SCHEMA)
         return self.spark.read.parquet(self.path).select(*RAW_COLUMNS)
 
-    def import_table(self, raw: DataFrame) -> None:
-        """Replace the store with a normalised, name-de-duplicated copy of ``raw``."""
-        df = dedupe_name_in_run(normalize_leads(raw).select(*RAW_COLUMNS))
-        self._write(df, mode="overwrite_all")
+    def import_table(self, raw: DataFrame, *, keep_repeats: bool = False) -> None:
+        """Replace the store with a normalised copy of ``raw``, first row per (name, spin) unless ``keep_repeats``."""
+        df = normalize_leads(raw).select(*RAW_COLUMNS)
+        self._write(df if keep_repeats else dedupe_name_in_run(df), mode="overwrite_all")
 
     def upsert_run(self, run: DataFrame, spin: str) -> None:
         """Replace the stored rows of ``spin`` with the run's rows; other spins are untouched.
@@ -88,32 +87,22 @@ class LeadHistoryStore:
         # The bucket is read and rewritten: materialise before overwriting it.
         self._write(cut_lineage(merged), mode="dynamic")
 
-    def upsert_runs(self, rows: DataFrame, finished: DataFrame | None = None) -> None:
-        """Replace the stored rows of every spin present in ``rows`` (many runs in one pass).
+    def replace_cities(self, rows: DataFrame) -> None:
+        """Replace the stored rows of every (spin, city) in ``rows``, then keep the first row per (name, spin).
 
-        ``finished`` (spin, city) names cities that an earlier part of a resumed
-        run has stored; their rows stay.
-
-        Only the buckets of those spins are read and rewritten; rows are
-        normalised, and the first row per (name, spin) is kept.
+        Cities without new rows keep theirs, so a resumed run loses no earlier
+        city. Only the buckets of the runs in ``rows`` are read and rewritten.
         """
-        new = normalize_leads(rows).select(*RAW_COLUMNS).withColumn("spin_bucket", spin_bucket("spin", self.buckets))
-        new = cut_lineage(new)
+        new = cut_lineage(normalize_leads(rows).select(*RAW_COLUMNS).withColumn("spin_bucket", spin_bucket("spin", self.buckets)))
         touched = [r[0] for r in new.select("spin_bucket").distinct().collect()]
         if not touched:
             return
-        spins = new.select("spin").distinct()
+        merged = new.drop("spin_bucket")
         if self.exists():
             current = self.spark.read.parquet(self.path).filter(F.col("spin_bucket").isin(touched))
-            others = current.join(spins, "spin", "left_anti").select(*RAW_COLUMNS)
-            if finished is not None:
-                earlier = current.join(spins, "spin", "left_semi").join(finished, ["spin", "city"], "left_semi")
-                others = others.unionByName(earlier.select(*RAW_COLUMNS))
-            current = others
-        else:
-            current = self.spark.createDataFrame([], new.drop("spin_bucket").schema)
-        merged = dedupe_name_in_run(current.unionByName(new.drop("spin_bucket")))
-        self._write(cut_lineage(merged), mode="dynamic")
+            kept = current.join(new.select("spin", "city").distinct(), ["spin", "city"], "left_anti")
+            merged = kept.select(*RAW_COLUMNS).unionByName(merged)
+        self._write(cut_lineage(dedupe_name_in_run(merged)), mode="dynamic")
 
     def max_seq(self) -> int:
         if not self.exists():
@@ -126,9 +115,8 @@ class LeadHistoryStore:
 
     def _write(self, df: DataFrame, mode: str) -> None:
         out = df.withColumn("spin_bucket", spin_bucket("spin", self.buckets))
-        # Split every bucket over a few writers so a bucket holding a hot spin is not one task.
-        salt = F.pmod(F.xxhash64("seq"), F.lit(self.files_per_bucket))
-        writer = out.repartition("spin_bucket", salt).write.partitionBy("spin_bucket")
+        # Adaptive execution splits a large bucket over as many writers as its size needs.
+        writer = out.hint("rebalance", F.col("spin_bucket")).write.partitionBy("spin_bucket")
         if mode == "dynamic":
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)

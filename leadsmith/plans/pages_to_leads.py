@@ -3,8 +3,8 @@
 Plan cities per country from the list pages, one search per (job, city), skip
 cities a checkpoint marks done, read each search page's feed links, pair them
 with their listing pages, extract and filter the listing fields, attach the
-website contacts, and tag the rows with their job's run. Page tables are
-tokenized once each and cut down to short columns before any join.
+website contacts, and tag the rows with their job's run. Each page table is
+tokenized once, where it is scanned, so no shuffle carries raw HTML.
 """
 
 from __future__ import annotations
@@ -40,18 +40,18 @@ def utc_text(ts, fmt: str):
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
 
 
-def listing_leads(search_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:
-    """Kept listing leads of the given search pages; only listing pages their links reach are tokenized."""
-    attached = cut_lineage(ex.attach_listing_pages(ex.listing_links(search_pages), listing_pages))
-    used = listing_pages.join(attached.select(F.col("listing_page_id").alias("page_id")).distinct(), "page_id", "left_semi")
-    return ex.city_listing_leads(attached, ex.usable_listings(used))
+def planned_pages(plan: DataFrame, search_pages: DataFrame) -> DataFrame:
+    """page_id, url, has_feed and links of the latest page of each planned search."""
+    read = ex.feed_links(search_pages.select("page_id", "url", "fetched_at", "html"))
+    latest = ex.latest_per_url(read, ["page_id", "url", "fetched_at", "has_feed", "links"])
+    return latest.join(plan.select("url").distinct(), "url", "left_semi").drop("fetched_at")
 
 
-def leads_with_contacts(search_pages: DataFrame, listing_pages: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """Listing leads of the search pages with their website contacts; only reached sites are tokenized."""
-    leads = cut_lineage(listing_leads(search_pages, listing_pages))
-    used = site_pages.join(leads.select(F.col("website").alias("url")).distinct(), "url", "left_semi")
-    return ex.attach_site_contacts(leads, ex.site_contacts(used))
+def leads_with_contacts(searches: DataFrame, listing_pages: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Kept listing leads of the search pages with their website contacts."""
+    attached = ex.attach_listing_pages(ex.link_rows(searches), listing_pages)
+    leads = cut_lineage(ex.city_listing_leads(attached, ex.usable_listings(listing_pages)))
+    return ex.attach_site_contacts(leads, ex.site_contacts(site_pages))
 
 
 def run_spin(business_type, country, requested_at):
@@ -59,29 +59,14 @@ def run_spin(business_type, country, requested_at):
     return F.format_string("%s in %s (%s)", business_type, country, utc_text(requested_at, "yyyy-MM-dd HH:mm"))
 
 
-def pages_to_leads(
-    jobs: DataFrame,
-    city_pages: DataFrame,
-    search_pages: DataFrame,
-    listing_pages: DataFrame,
-    site_pages: DataFrame,
-    completed: DataFrame,
-    **url_parts,
+def collected_leads(
+    plan: DataFrame, searches: DataFrame, jobs: DataFrame, listing_pages: DataFrame, site_pages: DataFrame
 ) -> DataFrame:
-    """One raw lead row per (job_id, city_pos, link_pos).
-
-    The small intermediate results (the plan, the attached links, the kept
-    listing leads) are materialised once, so each page table is tokenized once
-    and only for the pages the plan reaches.
-    """
-    plan = cut_lineage(planned_searches(jobs, city_pages, completed, **url_parts))
-    wanted = search_pages.join(plan.select("url").distinct(), "url", "left_semi")
-    chosen = ex.latest_per_url(wanted, ["page_id", "url", "fetched_at", "html"])
-    with_contacts = leads_with_contacts(chosen, listing_pages, site_pages)
-    search_ids = ex.latest_per_url(wanted, ["page_id", "url", "fetched_at"]).select(
-        F.col("page_id").alias("search_page_id"), "url"
+    """One raw lead row per (job_id, city_pos, link_pos) of the plan, read from its ``planned_pages``."""
+    with_contacts = leads_with_contacts(searches, listing_pages, site_pages)
+    rows = plan.join(searches.select(F.col("page_id").alias("search_page_id"), "url"), "url").join(
+        with_contacts, "search_page_id"
     )
-    rows = plan.join(search_ids, "url").join(with_contacts, "search_page_id")
     job_cols = jobs.select(
         "job_id",
         strip_text("business_type").alias("business_type"),
@@ -98,6 +83,20 @@ def pages_to_leads(
     )
 
 
+def pages_to_leads(
+    jobs: DataFrame,
+    city_pages: DataFrame,
+    search_pages: DataFrame,
+    listing_pages: DataFrame,
+    site_pages: DataFrame,
+    completed: DataFrame,
+    **url_parts,
+) -> DataFrame:
+    """Raw lead rows of all valid jobs. The plan and its search pages' links are stored once."""
+    plan = cut_lineage(planned_searches(jobs, city_pages, completed, **url_parts))
+    return collected_leads(plan, cut_lineage(planned_pages(plan, search_pages)), jobs, listing_pages, site_pages)
+
+
 def number_new_rows(rows: DataFrame, after_seq: int) -> DataFrame:
     """Give collected rows ``seq`` after ``after_seq`` in (job, city_pos, link_pos) order."""
     return with_position(rows, [F.col("job_id"), F.col("city_pos"), F.col("link_pos")], "seq", base=after_seq + 1).frame

@@ -13,11 +13,13 @@ one CSV. Small exports (the usual dashboard case) are a single file.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import csv_field, python_float_text
 from ..schemas import EXPORT_HEADERS, LEAD_TEXT_COLUMNS
 from .leads import path_exists
 
@@ -43,6 +45,8 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+MOST_CSV_COLUMNS = 64
+
 RAW_CSV_COLUMNS = ["seq", *LEAD_TEXT_COLUMNS]
 
 
@@ -69,15 +73,43 @@ def read_leads_csv(
     return df.withColumn("seq", F.col("seq").cast("long")).select(*columns)
 
 
+def read_headed_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, Sequence[str]], missing: Mapping[str, str]
+) -> DataFrame:
+    """CSV files whose headers differ, as one text table matched by each file's own header.
+
+    ``columns`` gives the headers that each column may have. A file without one
+    of the ``missing`` columns gives its value there; any other absent column is
+    null. Absent, empty and header-only files give no rows. Files may have up to
+    ``MOST_CSV_COLUMNS`` columns and lie in folders below ``path``.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], text)
+    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MOST_CSV_COLUMNS)])
+    options = CSV_READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "lineSep": "\n", "recursiveFileLookup": "true"}
+    # A file with quoted line breaks is read by one task, so its header has the file's lowest id.
+    rows = spark.read.schema(cells).options(**options).csv(path).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), F.array(*cells.names).alias("cells")
+    )
+    headers = rows.groupBy("file").agg(F.min("at").alias("first"), F.min_by("cells", "at").alias("header"))
+    body = rows.join(headers, "file").filter("at > first")
+
+    def value(c: str, names: Sequence[str]) -> Column:
+        place = F.greatest(*[F.array_position("header", n) for n in names], F.lit(0)).cast("int")
+        absent = F.lit(missing.get(c)).cast("string")
+        return F.when(place > 0, F.element_at("cells", F.greatest(place, F.lit(1)))).otherwise(absent).alias(c)
+
+    return body.select(*[value(c, names) for c, names in columns.items()])
+
+
 def export_lines(rows: DataFrame) -> DataFrame:
     """(position, line): the header as position 0, then one CSV line per exported row."""
-    cols = [c for c, _ in EXPORT_HEADERS]
-    opts = {"quote": '"', "escape": '"', "quoteAll": "false", "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
-    body = rows.select("position", F.to_csv(F.struct(*[F.col(c) for c in cols]), opts).alias("line"))
+    numbers = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.DoubleType)}
+    fields = [python_float_text(c) if c in numbers else csv_field(c) for c, _ in EXPORT_HEADERS]
     header = ",".join(h for _, h in EXPORT_HEADERS)
     head = rows.sparkSession.createDataFrame([(0, header)], "position long, line string")
-    return head.unionByName(body)
+    return head.unionByName(rows.select("position", F.concat_ws(",", *fields).alias("line")))
 
 
 def write_export_csv(rows: DataFrame, path: str, total: int | None = None, rows_per_file: int = 1_000_000) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.dashboard import CONFORMED_COLUMNS, conform_scored, number_rows
-from ..schemas import SCORED_HISTORY_SCHEMA
+from ..schemas import CONFORMED_TEXT_COLUMNS, LEGACY_SPIN, SCORED_CSV_HEADERS, SCORED_HISTORY_SCHEMA
+from .csv import read_headed_csv
 from .leads import path_exists
 
 
@@ -25,6 +26,16 @@ def load_scored_history(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(conform_scored(read_scored_export(spark, path))).select(*CONFORMED_COLUMNS)
 
 
+def load_scored_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Scored exports delivered as CSV files, with display or column-name headers, as ``load_scored_history`` gives them.
+
+    Files from before runs were recorded have no spin column; their run is ``Legacy Run``.
+    """
+    columns = ["seq", *CONFORMED_TEXT_COLUMNS, "contact_completeness", "lead_score"]
+    table = read_headed_csv(spark, path, {c: [c, SCORED_CSV_HEADERS.get(c, c)] for c in columns}, {"spin": LEGACY_SPIN})
+    return number_rows(conform_scored(table)).select(*CONFORMED_COLUMNS)
+
+
 def store_conformed(df: DataFrame, path: str) -> None:
     """Store the conformed table with its ids, so list queries filter and page without renumbering."""
     df.write.mode("overwrite").parquet(path)

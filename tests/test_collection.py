@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from leadsmith.operators import events as ev
 from leadsmith.operators.clean import dedupe_name_in_run, normalize_leads
 from leadsmith.operators.history import LeadHistoryStore
-from leadsmith.operators.planning import CheckpointLog, checkpoint_cities
+from leadsmith.operators.planning import CheckpointLog
 from leadsmith.plans import pages_to_leads as e3
-from leadsmith.plans.collection import collect
+from leadsmith.plans.collection import collect, pages_to_fetch, run_events
 from leadsmith.sources.tables import read_table
 
 AT = dt.datetime(2026, 1, 2, 3, 4, 5)
@@ -21,39 +21,102 @@ TABLES = ("scrape_jobs", "city_pages", "search_pages", "listing_pages", "site_pa
 
 def test_collection_run(spark, small, scratch):
     history = LeadHistoryStore(spark, os.path.join(scratch, "history"), buckets=4)
-    history.import_table(read_table(spark, small, "raw_leads"))
-    before_max = history.max_seq()
-    before = history.read().select("spin", "city", "business_name").collect()
+    raw = read_table(spark, small, "raw_leads")
+    history.import_table(raw, keep_repeats=True)
     log = CheckpointLog(spark, os.path.join(scratch, "checkpoints"))
     events_path = os.path.join(scratch, "events")
     result = collect(spark, small, history, log, events_path, AT)
 
-    expected = e3.pages_to_leads(*(read_table(spark, small, n) for n in TABLES))
-    assert result.rows_written == expected.count() > 0
-    new = history.read().filter(F.col("seq") > before_max)
-    kept = dedupe_name_in_run(normalize_leads(expected.withColumn("seq", F.lit(0).cast("long")).select("seq", *expected.columns[3:])))
-    # Cities finished before keep their stored rows, and a name stays once per run.
-    spins = dict(expected.select("job_id", "spin").distinct().collect())
-    finished = {(spins.get(r.job_id), r.city) for r in checkpoint_cities(read_table(spark, small, "completed_cities")).collect()}
-    earlier = {(r.spin, r.business_name) for r in before if (r.spin, r.city) in finished}
-    assert {(r.spin, r.business_name) for r in new.collect()} == {(r.spin, r.business_name) for r in kept.collect()} - earlier
-    assert new.agg(F.min("seq")).first()[0] == before_max + 1
-
-    status = ev.run_status(spark.read.parquet(events_path)).collect()
+    rows = e3.pages_to_leads(*(read_table(spark, small, n) for n in TABLES)).orderBy("job_id", "city_pos", "link_pos")
+    new = [r for r in normalize_leads(rows.withColumn("seq", F.lit(0).cast("long"))).orderBy("job_id", "city_pos", "link_pos").collect()]
+    assert result.rows_written == len(new) > 0
+    read = {(r.spin, r.city) for r in new}
+    stored = [r for r in normalize_leads(raw).orderBy("seq").collect() if (r.spin, r.city) not in read]
+    want = {}
+    for r in stored + new:
+        want.setdefault((r.business_name, r.spin), (r.phone, r.city))
+    after = dedupe_name_in_run(history.read()).orderBy("seq").collect()
+    assert {(r.business_name, r.spin): (r.phone, r.city) for r in after} == want
+    # New rows follow the stored ones in the order they were read.
+    last = max(r.seq for r in raw.collect())
+    added = [(r.business_name, r.spin) for r in after if r.seq > last]
+    first_seen = list(dict.fromkeys((r.business_name, r.spin) for r in new))
+    assert added == [k for k in first_seen if k in set(added)]
+
+    events = spark.read.parquet(events_path)
+    status = ev.run_status(events).collect()
     assert status and all(s.state == "completed" and s.progress_pct == 100 for s in status)
     assert sum(s.leads_found for s in status) == result.rows_written
-
     # Cities stay checkpointed only for jobs that still have unread cities.
-    active = log.active()
-    assert active.count() <= result.cities_checkpointed
-    resumed = {spin for spin, _ in earlier}  # these keep rows from before the first run
-    spins = [r.spin for r in new.select("spin").distinct().collect() if r.spin not in resumed]
-    per_spin = {r.spin: r["count"] for r in new.groupBy("spin").count().collect() if r.spin in spins}
+    assert log.active().select("job_id").distinct().count() <= len(status) - result.jobs_finished + 1
 
-    # A second run re-collects finished jobs and replaces their runs: no spin grows.
+    # A second run reads finished jobs again and replaces their cities: nothing is doubled.
     collect(spark, small, history, log, events_path, AT + dt.timedelta(hours=1))
-    after = {r.spin: r["count"] for r in history.read().filter(F.col("spin").isin(spins)).groupBy("spin").count().collect()}
-    assert after == per_spin
+    again = dedupe_name_in_run(history.read()).collect()
+    assert {(r.business_name, r.spin) for r in again} >= {(r.business_name, r.spin) for r in after if r.seq <= last}
+    assert len(again) == len(after)
+
+
+def _archive(spark):
+    """A made-up archive: two cities with two and no listings, one without a page."""
+    plan = spark.createDataFrame(
+        [(1, 1, "Aa", "u1"), (1, 2, "Bb", "u2"), (1, 3, "Cc", "u3"), (2, 1, "Aa", "u1")],
+        "job_id long, city_pos int, city string, url string",
+    )
+    pages = spark.createDataFrame(
+        [
+            (1, "u1", AT, '<div role="feed"><a href="/place/a"></a><a href="/place/b&x"></a><a href="/place/a"></a></div>'),
+            (2, "u2", AT, '<div role="feed"></div>'),
+            (3, "u2", AT - dt.timedelta(days=1), None),
+        ],
+        "page_id long, url string, fetched_at timestamp, html string",
+    )
+    rows = spark.createDataFrame([(1, 1, "w1"), (1, 1, ""), (2, 1, "w1")], "job_id long, city_pos int, website string")
+    return plan, pages, rows
+
+
+def test_run_events_cover_every_city_and_listing(spark):
+    plan, pages, rows = _archive(spark)
+    events = run_events(plan, e3.planned_pages(plan, pages), rows).orderBy("job_id", "event_seq").collect()
+    first = [e for e in events if e.job_id == 1]
+    assert [e.event_seq for e in first] == list(range(1, 13))
+    assert [(e.event_type, e.city, e.business_index, e.total_businesses, e.city_leads_count) for e in first] == [
+        ("run_start", None, None, None, None),
+        ("city_start", "Aa", None, None, None),
+        ("businesses_found", "Aa", None, 2, None),
+        ("business_progress", "Aa", 1, 2, None),
+        ("business_progress", "Aa", 2, 2, None),
+        ("city_done", "Aa", None, None, 2),
+        ("city_start", "Bb", None, None, None),
+        ("businesses_found", "Bb", None, 0, None),
+        ("city_done", "Bb", None, None, 0),
+        ("city_start", "Cc", None, None, None),
+        ("city_done", "Cc", None, None, 0),
+        ("run_end", None, None, None, None),
+    ]
+    assert [e.event_type for e in events if e.job_id == 2][-1] == "run_end"
+
+
+def test_addresses_that_the_archive_lacks(spark):
+    plan, pages, rows = _archive(spark)
+    listings = spark.createDataFrame(
+        [(1, "/place/a", AT, "x", "https://Consent.Google.com/x")],
+        "page_id long, url string, fetched_at timestamp, html string, final_url string",
+    )
+    sites = spark.createDataFrame([(1, "w1", AT, None)], pages.schema)
+    got = pages_to_fetch(plan, e3.planned_pages(plan, pages), rows, pages, listings, sites).collect()
+    assert {tuple(r) for r in got} == {
+        ("search", "u3", "missing", 1), ("listing", "/place/a", "consent", 2), ("listing", "/place/b", "missing", 2),
+        ("site", "w1", "failed", 2),
+    }
+
+
+def test_no_shuffle_carries_html(spark, small):
+    rows = e3.pages_to_leads(*(read_table(spark, small, n) for n in TABLES))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    pages = e3.planned_pages(spark.createDataFrame([("u",)], "url string"), read_table(spark, small, "search_pages"))
+    plan += pages._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if ("Join" in line or "Window" in line) and "html" in line]
 
 
 def test_run_names_use_utc_in_any_session_zone(spark):

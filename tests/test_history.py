@@ -77,7 +77,7 @@ def test_unreadable_history_raises(spark, scratch):
     store = h.LeadHistoryStore(spark, path, buckets=2)
     run = spark.createDataFrame([(1, "A", "Run")], "seq long, business_name string, spin string")
     with pytest.raises(Exception):
-        store.upsert_runs(run)
+        store.replace_cities(run)
     assert open(os.path.join(path, "spin_bucket=1", "part-0.parquet")).read() == "not parquet"
 
 
