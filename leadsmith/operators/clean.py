@@ -87,35 +87,28 @@ def clean_leads(raw: DataFrame) -> DataFrame:
     )
 
 
-def staged_leads(raw: DataFrame) -> DataFrame:
-    """Every normalised row with ``stage``: how many cleaning stages it survived (0-4).
+def cleaning_report(raw: DataFrame) -> DataFrame:
+    """Per normalised spin: rows entering cleaning and rows left after each stage.
 
-    Rows removed by a stage stay in the frame, so per-stage counts come from
-    one pass; removed rows get ``seq`` as a partition key in later stages so
-    they neither collide with live rows nor pile up in one task.
+    Each stage is one aggregation to the first row per key that also adds up the
+    counts of the stages before, so a key with very many rows shrinks before the shuffle.
     """
-    df = spread(raw).transform(normalize_leads)
-    df = df.withColumn("stage", F.when(_first_per_key("business_name", False) == 1, 1).otherwise(0))
-    for key, level in (("email", 2), ("phone", 3)):
-        alive = F.col("stage") == level - 1
-        rn = F.row_number().over(
-            Window.partitionBy(
-                F.col(key), F.col("spin"), F.when((F.col(key) == "") | ~alive, F.col("seq"))
-            ).orderBy("seq")
-        )
-        df = df.withColumn("stage", F.when(alive & (rn == 1), level).otherwise(F.col("stage")))
-    return df.withColumn(
-        "stage", F.when((F.col("stage") == 3) & (F.col("business_name") != ""), 4).otherwise(F.col("stage"))
-    )
+    blank_apart = F.when(F.col("key") == "", F.col("seq"))
 
-
-def cleaning_report(raw: DataFrame) -> DataFrame:
-    """Per normalised spin: rows entering cleaning and rows left after each stage."""
-    staged = staged_leads(raw)
-    return staged.groupBy("spin").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("stage") >= 1).alias("after_name"),
-        F.count_if(F.col("stage") >= 2).alias("after_email"),
-        F.count_if(F.col("stage") >= 3).alias("after_phone"),
-        F.count_if(F.col("stage") >= 4).alias("kept"),
+    def stage(df: DataFrame, key: str, counts: list[str], keep: list[str]) -> DataFrame:
+        first = F.min_by(F.struct(*keep), "seq").alias("first")
+        salt = [] if key == "business_name" else [blank_apart.alias("apart")]
+        grouped = df.withColumn("key", F.col(key)).groupBy("spin", "key", *salt).agg(
+            F.min("seq").alias("seq"), first, *[F.sum(c).alias(c) for c in counts]
+        )
+        return grouped.select("spin", "seq", "first.*", *counts, F.lit(1).alias("left"))
+
+    rows = spread(raw).transform(normalize_leads).withColumn("raw_rows", F.lit(1))
+    named = stage(rows, "business_name", ["raw_rows"], ["business_name", "email", "phone"]).withColumnRenamed("left", "after_name")
+    mailed = stage(named, "email", ["raw_rows", "after_name"], ["business_name", "phone"]).withColumnRenamed("left", "after_email")
+    phoned = stage(mailed, "phone", ["raw_rows", "after_name", "after_email"], ["business_name"])
+    return phoned.groupBy("spin").agg(
+        *[F.sum(c).alias(c) for c in ("raw_rows", "after_name", "after_email")],
+        F.count(F.lit(1)).alias("after_phone"),
+        F.count_if(F.col("business_name") != "").alias("kept"),
     )

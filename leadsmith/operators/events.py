@@ -60,21 +60,12 @@ def _last(value: Column, when: Column) -> Column:
     return F.max_by(value, F.when(when, F.col("event_seq")))
 
 
-def status_aggregates(deduped: bool = True) -> list[Column]:
-    """Aggregates folding a run's events into its status (see :func:`finish_status`).
-
-    With ``deduped=False`` (streams, where copies may arrive in any batch) the
-    log count is the size of the set of logging event numbers instead of a count.
-    """
+def status_aggregates() -> list[Column]:
+    """Aggregates folding a run's distinct events into its status (see :func:`finish_status`)."""
     t, seq = _t(), F.col("event_seq")
     pct = F.when(t == "city_start", progress_percent(_z("city_index") - 1, _z("total_cities"))).otherwise(
         progress_percent(_z("city_index"), _z("total_cities"))
     )
-    logs = (
-        F.count_if(t.isin(*LOG_EVENTS)).alias("log_lines")
-        if deduped
-        else F.collect_set(F.when(t.isin(*LOG_EVENTS), seq)).alias("_log_seqs")
-    )
     return [
         F.max("job_id").alias("job_id"),
         _last(F.col("state"), t.isin(*RUN_STATE_EVENTS)).alias("_state"),
@@ -90,7 +81,7 @@ def status_aggregates(deduped: bool = True) -> list[Column]:
         F.max(F.when(t.isin("city_start", "city_done"), seq)).alias("_pct_seq"),
         F.min(F.when(t == "stop_requested", seq)).alias("_stop_seq"),
         F.collect_set(F.when((t == "run_end") & (F.col("state") == "completed"), seq)).alias("_ends"),
-        logs,
+        F.count_if(t.isin(*LOG_EVENTS)).alias("log_lines"),
     ]
 
 
@@ -101,7 +92,6 @@ def finish_status(agg: DataFrame) -> DataFrame:
     pct = F.when(ok_end.isNotNull() & (F.col("_pct_seq").isNull() | (ok_end > F.col("_pct_seq"))), F.lit(100)).otherwise(
         F.coalesce(F.col("_pct"), F.lit(0))
     )
-    log_lines = F.col("log_lines") if "log_lines" in agg.columns else F.size(F.col("_log_seqs"))
     return agg.select(
         "run_id",
         "job_id",
@@ -114,13 +104,13 @@ def finish_status(agg: DataFrame) -> DataFrame:
         F.coalesce(F.col("_cd.idx"), F.lit(0)).cast("int").alias("cities_completed"),
         F.coalesce(F.col("_cd.leads"), F.lit(0)).cast("int").alias("leads_found"),
         pct.cast("int").alias("progress_pct"),
-        log_lines.cast("long").alias("log_lines"),
+        F.col("log_lines").cast("long").alias("log_lines"),
     )
 
 
 def run_status(events: DataFrame) -> DataFrame:
-    """Current status of every run."""
-    agg = dedupe_events(events).groupBy("run_id").agg(*status_aggregates(True))
+    """Current status of every run, in batch or while events stream in."""
+    agg = dedupe_events(events).groupBy("run_id").agg(*status_aggregates())
     return finish_status(agg)
 
 
@@ -178,7 +168,10 @@ def run_history(events: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def city_event_aggregates() -> list[Column]:
-    """Per run: the set of its city events (a few per city), for :func:`finish_city_yield`."""
+    """Per run: the set of its city events, for :func:`finish_city_yield`.
+
+    A run has a few of them per city and at most ``planning.MAX_CITIES_LIMIT`` cities.
+    """
     t = _t()
     ev = F.struct(
         F.col("event_seq").alias("seq"),

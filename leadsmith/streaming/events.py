@@ -75,7 +75,8 @@ def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int | N
 
 
 def status_stream(events: DataFrame) -> DataFrame:
-    return ev.finish_status(events.groupBy("run_id").agg(*ev.status_aggregates(deduped=False)))
+    """Seen event numbers are state keys of their own, so no run's row grows with its log."""
+    return ev.run_status(events)
 
 
 def city_yield_stream(events: DataFrame) -> DataFrame:
