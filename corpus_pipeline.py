@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsmith.llm import packing, quality, secrets, simhash
+from leadsmith.llm.arrow import stored
 from leadsmith.llm.queries import END_ID, WORD_VOCABULARY
 from leadsmith.llm.token_ids import tokenizer_json
 from leadsmith.session import work_path
@@ -22,10 +23,16 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter(F.col("id") == F.col("component_id")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one row of each near-duplicate group, the one with the smallest id.
+
+    Rows are told apart by a number of their own, so ids may be missing or
+    repeat. A row without an id is kept if no row of its group has one.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = stored(docs.withColumn("key", key), "numbered-documents")
+    groups = simhash.near_duplicates(keyed, id_col="key")
+    first = groups.filter("id.row = component_id.row").select("id.row")
+    return keyed.withColumn("row", F.col("key.row")).join(first, "row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
