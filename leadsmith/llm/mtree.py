@@ -11,6 +11,10 @@ each of which searches every shard.
 Vectors that are null or hold null, NaN or infinite components take no part.
 Vectors of different lengths don't meet. A vector isn't a candidate for a query
 with the same id. Ties go to the smaller id.
+
+Rows that repeat an id and its vector count once, as a candidate and as a query.
+An id with several vectors is a candidate with each, and each that asks gets its
+own ranks.
 """
 
 from __future__ import annotations
@@ -115,6 +119,8 @@ def top_products(
         F.transform(vector, lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks"),
     )
+    rows = rows.groupBy("id", "length", "vector").agg(F.max("asks").alias("asks"))
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
     rows.write.parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
     total, asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
@@ -123,13 +129,13 @@ def top_products(
     def dealt(df: DataFrame, groups: int, seed: int) -> DataFrame:
         """One row per length and group, with about as many vectors each."""
         group = F.expr(f"pmod(xxhash64(id, {seed}), {groups})").alias("part")
-        members = F.collect_list(F.struct("id", "vector")).alias("members")
-        return df.select("length", group, "id", "vector").groupBy("length", "part").agg(members)
+        members = F.collect_list(F.struct("row", "id", "vector")).alias("members")
+        return df.select("length", group, "row", "id", "vector").groupBy("length", "part").agg(members)
 
     def tree(batch: pa.RecordBatch) -> list:
         trees = []
         for members in batch.column(2):
-            ids, found = members.values.flatten()
+            _, ids, found = members.values.flatten()
             matrix = _matrix(found)
             centre = matrix.mean(axis=0)
             trees.append(pickle.dumps((build(ids.to_numpy(), matrix, centre), centre), protocol=5))
@@ -144,18 +150,19 @@ def top_products(
     blocks = blocks.select("length", "members", F.explode(shards).alias("shard"))
 
     def look(batch: pa.RecordBatch) -> list:
-        out = [], [], []
+        out = [], [], [], []
         for packed, members in zip(batch.column(0), batch.column(1), strict=True):
             root, centre = pickle.loads(packed.as_py())
-            ids, found = members.values.flatten()
-            for query_id, query in zip(ids.to_pylist(), _matrix(found), strict=True):
+            rows, ids, found = members.values.flatten()
+            for row, query_id, query in zip(rows.to_pylist(), ids.to_pylist(), _matrix(found), strict=True):
                 scores, near = search(root, centre, query_id, query, k)
-                out[0].append(np.full(len(near), query_id))
-                out[1].append(near)
-                out[2].append(scores.astype(np.int64))
+                out[0].append(np.full(len(near), row))
+                out[1].append(np.full(len(near), query_id))
+                out[2].append(near)
+                out[3].append(scores.astype(np.int64))
         return [np.concatenate(c) for c in out]
 
-    columns = {"query_id": "bigint", "id": "bigint", "score": "bigint"}
+    columns = {"query": "bigint", "query_id": "bigint", "id": "bigint", "score": "bigint"}
     hits = map_batches(blocks.join(trees, ["length", "shard"]).select("tree", "members"), columns, look)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return hits.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -81,3 +81,11 @@ def test_top_products_equal_brute_force(spark, monkeypatch, copies):
         expected += [(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(best)]
     assert got == expected
     assert mtree.top_products(df.filter("false"), F.lit(True)).count() == 0
+
+
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 31)]
+    df = spark.createDataFrame(rows + [(30, [30.0, 1.0])] * 3 + [(29, [29.0, 1.0]), (30, [-1.0, 0.0])], "vec_id long, embedding array<float>")
+    got = mtree.top_products(df, F.col("vec_id") == 30, k=5).orderBy(F.desc("score")).collect()
+    assert [(r.rank, r.id) for r in got if r.score > 0] == [(n + 1, 29 - n) for n in range(5)]
+    assert [(r.rank, r.id) for r in got if r.score < 0] == [(n + 1, n + 1) for n in range(5)]
