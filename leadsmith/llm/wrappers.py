@@ -1,16 +1,20 @@
 """Main text of web pages by wrapper induction over the pages of a host.
 
-Each page becomes a tree in which siblings of the same kind (tag and class) are
-one node. Two such trees match level by level: a node has at most one partner,
-the one with the same path. Matched over all pages of a host, a node whose text
-never changes is template and one whose text varies is a content slot. The
-matching is a count per host and path, so a host of any size is added up where
-its pages lie.
-
-A page's text is what stands in its content slots, without menus, headers,
-footers, sidebars, notices, adverts, forms and comments. If the page marks an
-article, its text is what stands there, and constant text in it stays: copies of
-one article make it look constant.
+Each page becomes a tree of its elements and texts. Simple tree matching aligns
+it with the tree of one page of the host: nodes match if their kind (tag and
+class, without numbers) is the same and their parents match, in an order that
+both trees share, so that as many nodes as possible have a partner. A partner's
+place is the node's slot. What has no partner gets a slot of its own between its
+matched neighbours, which pages with the same addition share.
+
+A slot whose text is the same on all pages that have it is template. Near copies
+also agree in most of their text. So a slot in a marked article (or main
+element) needs pages that differ in most of their text, and so does any slot
+that fewer than half of the host's pages have.
+
+A page's text is what stands outside the template, without menus, headers,
+footers, sidebars, notices, adverts, forms and comments. If one marked article
+holds most of it, only text in marked articles counts.
 
 Null pages have no text. Pages without an address form a host of their own, and
 a host with a single page has no template. Repeated rows each get a result.
@@ -18,15 +22,19 @@ a host with a single page has no template. Repeated rows each get a result.
 
 from __future__ import annotations
 
+import json
 import re
-import zlib
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrow import map_batches, stored
+from .simhash import fingerprint
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
@@ -35,7 +43,7 @@ INLINE = frozenset(
 )
 #: What never holds an article's text.
 SKIPPED = frozenset(
-    "head script style noscript template iframe object svg math canvas audio video nav footer aside form button "
+    "head script style noscript template iframe object svg math canvas audio video nav footer aside button "
     "select textarea menu dialog".split()
 )
 SKIPPED_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert alertdialog menu".split())
@@ -48,29 +56,53 @@ ARTICLE = frozenset(("article", "main"))
 #: A start of these ends an open element of the same group, up to the list or table around it.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
 SCOPES = frozenset("ul ol dl table html body div article section main".split())
-#: Templates with more paths than this in all are joined by a shuffle.
-BROADCAST_PATHS = 100_000
 _NAMES = re.compile(r"[a-z0-9]+")
+_NUMBERS = re.compile(r"[0-9]+")
+#: Elements nested deeper count as children of the last one above, as in browsers.
+MAX_DEPTH = 200
+#: Where both of two matched nodes have more children than this, they are aligned piece by piece.
+WIDE = 64
+#: Trees written in more characters than this don't stand for their host if it has others.
+HOST_TREE_CHARS = 1 << 16
+#: Fingerprints of texts that have little in common differ in about 32 of 64 bits.
+DIFFERENT_BITS = 16
+#: A slot that fewer than one in so many pages of the host have is no template: two pages may share a quotation.
+RARE = 100
 
 
 class PageText(HTMLParser):
-    """Blocks of text with their path, read as browsers do: any markup gives some tree."""
+    """A page's tree and texts, read as browsers do: any markup gives some tree."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, path, skipped, in an article.
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-        self.blocks: list[tuple[str, bool, str]] = []
+        #: Parent and kind of each node, parents first; texts have no kind.
+        self.parents, self.kinds, self.depths = [-1], ["/"], [0]
+        #: Elements left out for a name or as a form, each with the one around it.
+        self.doubtful = [0]
+        self.articles = 0
+        #: Open elements: tag, node, skipped, doubtful element, outermost article.
+        self.open: list[tuple[str, int, bool, int, int]] = [("", 0, False, 0, 0)]
+        #: Node, doubtful element, outermost article and text.
+        self.blocks: list[tuple[int, int, int, str]] = []
         self.text: list[str] = []
         self.place = self.open[0]
 
+    def node(self, parent: int, kind: str) -> int:
+        if self.depths[parent] >= MAX_DEPTH:
+            parent = self.parents[parent]
+        self.parents.append(parent)
+        self.kinds.append(kind)
+        self.depths.append(self.depths[parent] + 1)
+        return len(self.kinds) - 1
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.place[1], self.place[3], text))
+            _, parent, _, doubtful, article = self.place
+            self.blocks.append((self.node(parent, ""), doubtful, article, text))
         self.text.clear()
 
     def close(self, tags: tuple[str, ...] = (), within: frozenset = frozenset()) -> None:
@@ -101,19 +133,25 @@ class PageText(HTMLParser):
                 self.close(ENDS[tag], SCOPES)
         if tag in VOID:
             return
-        _, path, skipped, inside = self.open[-1]
+        _, node, skipped, doubtful, article = self.open[-1]
         about = {k: v or "" for k, v in reversed(attrs)}
         names = about.get("class", "").lower()
         if not skipped:
             skipped = (
                 tag in SKIPPED
-                or (tag == "header" and not inside)
+                or (tag == "header" and not article)
                 or about.get("role", "").lower() in SKIPPED_ROLES
                 or "hidden" in about
-                or (bool(names or "id" in about) and not SKIPPED_NAMES.isdisjoint(_NAMES.findall(f"{names} {about.get('id', '').lower()}")))
             )
-        step = path if tag in INLINE else f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
-        self.open.append((tag, step, skipped, inside or tag in ARTICLE))
+            if tag == "form" or not SKIPPED_NAMES.isdisjoint(_NAMES.findall(f"{names} {about.get('id', '').lower()}")):
+                self.doubtful.append(doubtful)
+                doubtful = len(self.doubtful) - 1
+        if tag in ARTICLE and not article and not skipped:
+            self.articles += 1
+            article = self.articles
+        if not skipped and tag not in INLINE and tag not in ("html", "body"):
+            node = self.node(node, _NUMBERS.sub("", f"{tag}.{names}"))
+        self.open.append((tag, node, skipped, doubtful, article))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -128,61 +166,177 @@ class PageText(HTMLParser):
             self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
-    """(path, in an article, text) of each block that isn't skipped, in page order."""
+def page_tree(html: str | None) -> tuple[str, list[dict]]:
+    """The page's tree as JSON, and its blocks of text in page order: node, outermost article (or 0), text."""
     reader = PageText()
     reader.feed(html or "")
     reader.close()
-    return reader.blocks
-
-
-def main_text(blocks: list[tuple[str, bool, str]], template: set[str]) -> str:
-    """Text of the article, or else of the slots outside the template."""
-    if any(inside for _, inside, _ in blocks):
-        return "\n".join(text for _, inside, text in blocks if inside)
-    return "\n".join(text for path, _, text in blocks if path not in template)
-
-
-def node_texts(blocks: list[tuple[str, bool, str]]) -> list[dict]:
-    """A digest of all text that each node of the page's tree holds."""
-    digests: dict[str, int] = {}
-    for path, _, text in blocks:
-        digests[path] = zlib.crc32(text.encode(), digests.get(path, 0))
-    return [{"path": path, "text": digest} for path, digest in digests.items()]
-
-
-def host_templates(trees: DataFrame) -> DataFrame:
-    """(host, template): paths of the nodes whose text is the same on all pages of the host that have them."""
-    nodes = trees.select("host", F.explode("nodes").alias("node")).groupBy("host", "node.path")
-    nodes = nodes.agg(F.count(F.lit(1)).alias("n"), F.min("node.text").alias("low"), F.max("node.text").alias("high"))
-    return nodes.filter("n > 1 and low = high").groupBy("host").agg(F.collect_list("path").alias("template"))
+    blocks = [{"node": n, "article": a, "text": text} for n, doubtful, a, text in reader.blocks if not doubtful]
+    return json.dumps([reader.parents, reader.kinds], separators=(",", ":")), blocks
+
+
+class Tree:
+    """Nodes by number: kind, children, size, and a hash that equal subtrees share."""
+
+    def __init__(self, written: str):
+        parents, self.kinds = json.loads(written)
+        self.children: list[list[int]] = [[] for _ in parents]
+        for node, parent in enumerate(parents[1:], 1):
+            self.children[parent].append(node)
+        self.sizes, self.shapes = [1] * len(parents), [0] * len(parents)
+        for node in range(len(parents) - 1, -1, -1):
+            below = self.children[node]
+            self.sizes[node] += sum(self.sizes[c] for c in below)
+            self.shapes[node] = hash((self.kinds[node], *(self.shapes[c] for c in below)))
+
+
+class Matching:
+    """Simple tree matching of two trees."""
+
+    def __init__(self, a: Tree, b: Tree):
+        self.a, self.b = a, b
+        self.known: dict[tuple[int, int], int] = {}
+
+    def size(self, x: int, y: int) -> int:
+        """How many nodes match in the subtrees of x and y."""
+        if self.a.kinds[x] != self.b.kinds[y]:
+            return 0
+        key = self.a.shapes[x], self.b.shapes[y]
+        if key[0] == key[1]:
+            return self.a.sizes[x]
+        if key not in self.known:
+            self.known[key] = 1 + sum(n for _, _, n in self.pairs(self.a.children[x], self.b.children[y]))
+        return self.known[key]
+
+    def pairs(self, xs: list[int], ys: list[int]) -> list[tuple[int, int, int]]:
+        """(x, y, matching nodes) of the best alignment of two lists of siblings."""
+        a, b = self.a.shapes, self.b.shapes
+        start, end, short = 0, 0, min(len(xs), len(ys))
+        # Equal subtrees at either end belong to a best alignment.
+        while start < short and a[xs[start]] == b[ys[start]]:
+            start += 1
+        while end < short - start and a[xs[-1 - end]] == b[ys[-1 - end]]:
+            end += 1
+        equal = [*zip(xs[:start], ys[:start], strict=True), *zip(xs[len(xs) - end :], ys[len(ys) - end :], strict=True)]
+        found = [(x, y, self.a.sizes[x]) for x, y in equal]
+        xs, ys = xs[start : len(xs) - end], ys[start : len(ys) - end]
+        pieces = -(-min(len(xs), len(ys)) // WIDE)
+        for i in range(pieces):
+            cut = [side[len(side) * i // pieces : len(side) * (i + 1) // pieces] for side in (xs, ys)]
+            found += self.best(*cut)
+        return found
+
+    def best(self, xs: list[int], ys: list[int]) -> list[tuple[int, int, int]]:
+        sizes = [[self.size(x, y) for y in ys] for x in xs]
+        total = [[0] * (len(ys) + 1)]
+        for row in sizes:
+            above, line = total[-1], [0]
+            for j, n in enumerate(row):
+                line.append(max(above[j + 1], line[j], above[j] + n if n else 0))
+            total.append(line)
+        found, i, j = [], len(xs), len(ys)
+        while i and j:
+            if total[i][j] == total[i - 1][j]:
+                i -= 1
+            elif total[i][j] == total[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                found.append((xs[i], ys[j], sizes[i][j]))
+        return found
+
+
+def slots(page: Tree, host_tree: Tree, host: str) -> list[int]:
+    """The slot of each node of the page, as a number that no other host shares."""
+    matching = Matching(page, host_tree)
+    found = [0] * len(page.kinds)
+    todo: list[tuple[int, int | None]] = [(0, 0)]
+    while todo:
+        node, partner = todo.pop()
+        below = page.children[node]
+        partners = {} if partner is None else {x: y for x, y, _ in matching.pairs(below, host_tree.children[partner])}
+        before, seen = -1, Counter()
+        for child in below:
+            match = partners.get(child)
+            if match is None:
+                kind = page.kinds[child]
+                seen[before, kind] += 1
+                name = f"{found[node]} {before} {seen[before, kind]} {kind}"
+            else:
+                before, name = match, str(match)
+            digest = xxhash.xxh64_intdigest(f"{host}\n{name}")
+            found[child] = digest - (digest >> 63 << 64)
+            todo.append((child, match))
+    return found
+
+
+def main_text(blocks: list[dict], template: set[int]) -> str:
+    """Text of the blocks whose positions aren't in the template; see the module's description for articles."""
+    rest = [b for i, b in enumerate(blocks) if i not in template]
+    held = Counter()
+    for b in rest:
+        held[b["article"]] += len(b["text"])
+    in_one = max((n for article, n in held.items() if article), default=0)
+    only_articles = 2 * in_one > held.total()
+    return "\n".join(b["text"] for b in rest if b["article"] or not only_articles)
+
+
+def template_slots(nodes: DataFrame) -> DataFrame:
+    """(slot) of the template; see the module's description."""
+    found = nodes.groupBy("slot").agg(
+        F.expr("min(text) = max(text) and count(*) > 1").alias("constant"),
+        F.expr(f"bit_count(bit_or(sketch) ^ bit_and(sketch)) > {DIFFERENT_BITS} and {RARE} * count(*) >= max(host_pages)").alias("differ"),
+        F.expr("not bool_or(marked) and 2 * count(*) >= max(host_pages)").alias("common"),
+    )
+    return found.filter("constant and (differ or common)").select("slot")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id, url, text) of every page."""
-    spark = pages.sparkSession
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
-    types = {f.name: f.dataType for f in rows.schema.fields[:3]}
-    types |= {"blocks": "array<struct<path:string,inside:boolean,text:string>>", "nodes": "array<struct<path:string,text:bigint>>"}
+    rows = pages.select(
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.monotonically_increasing_id().alias("row"), F.col(html_col).alias("html")
+    )
+    types = {f.name: f.dataType for f in rows.schema.fields[:4]}
+    more = {"tree": "string", "blocks": "array<struct<node:int,article:int,text:string>>", "page": "bigint", "sketch": "bigint", "digests": "array<bigint>"}
 
-    def read(batch: pa.RecordBatch) -> list:
-        keys = ("path", "inside", "text")
-        blocks = [page_blocks(html.as_py()) for html in batch.column(3)]
-        return [*batch.columns[:3], [[dict(zip(keys, b, strict=True)) for b in p] for p in blocks], list(map(node_texts, blocks))]
+    def number(text: str) -> int:
+        return xxhash.xxh64_intdigest(text) >> 1
 
-    trees = stored(map_batches(rows, types, read), "page-blocks")
-    templates = stored(host_templates(trees), "page-templates")
-    if templates.agg(F.coalesce(F.sum(F.size("template")), F.lit(0))).first()[0] <= BROADCAST_PATHS:
-        templates = F.broadcast(templates)
+    def read(batch: pa.RecordBatch) -> list:
+        trees, blocks = zip(*(page_tree(html.as_py()) for html in batch.column(4)), strict=True)
+        texts = ["\n".join(b["text"] for b in page) for page in blocks]
+        digests = [[number(b["text"]) for b in page] for page in blocks]
+        return [*batch.columns[:4], trees, blocks, list(map(number, texts)), list(map(fingerprint, texts)), digests]
+
+    trees = stored(map_batches(rows, types | more, read), "page-trees")
+    size = F.length("tree")
+    rank = F.struct(F.when(size <= HOST_TREE_CHARS, size).otherwise(-size), "page")
+    hosts = trees.groupBy("host").agg(F.max_by("tree", rank).alias("host_tree"), F.count(F.lit(1)).alias("host_pages"))
+    hosts = stored(hosts, "host-trees")
+
+    def align(batch: pa.RecordBatch) -> list:
+        tree_of = lru_cache(64)(Tree)
+        out: list[tuple] = []
+        for row, host, page, sketch, n, tree, host_tree, places, articles, digests in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if places:
+                slot = slots(Tree(tree), tree_of(host_tree), host)
+                out += [(row, i, slot[p], a > 0, d, page, sketch, n) for i, (p, a, d) in enumerate(zip(places, articles, digests, strict=True))]
+        return [list(c) for c in zip(*out, strict=True)] or [[]] * 8
+
+    placed = trees.join(hosts, "host").select(
+        "row", "host", "page", "sketch", "host_pages", "tree", "host_tree", "blocks.node", "blocks.article", "digests"
+    )
+    columns = {"row": "bigint", "block": "int", "slot": "bigint", "marked": "boolean", "text": "bigint", "page": "bigint", "sketch": "bigint", "host_pages": "bigint"}
+    nodes = stored(map_batches(placed, columns, align), "page-slots")
+    template = stored(template_slots(nodes), "template-slots")
+    constant = nodes.join(template, "slot").groupBy("row").agg(F.collect_list("block").alias("template"))
+    constant = stored(constant, "template-blocks")
 
     def write(batch: pa.RecordBatch) -> list:
-        ids, urls, blocks, templates = batch.columns
-        texts = [
-            main_text([(b["path"], b["inside"], b["text"]) for b in page.as_py()], set(template.as_py() or ()))
-            for page, template in zip(blocks, templates, strict=True)
-        ]
+        ids, urls, blocks, template = batch.columns
+        texts = [main_text(b.as_py(), set(t.as_py() or ())) for b, t in zip(blocks, template, strict=True)]
         return [ids, urls, texts]
 
-    joined = trees.join(templates, "host", "left").select("id", "url", "blocks", "template")
+    joined = trees.join(constant, "row", "left").select("id", "url", "blocks", "template")
     return map_batches(joined, {k: types[k] for k in ("id", "url")} | {"text": "string"}, write)

@@ -61,6 +61,23 @@ def test_page_text(spark):
     }
 
 
+def texts_of(spark, *pages):
+    """Texts of made-up pages of one host."""
+    rows = [(i, "https://h.test/", html, "s") for i, html in enumerate(pages)]
+    return [r.text for r in wrappers.extract_text(spark.createDataFrame(rows, HTML)).orderBy("id").collect()]
+
+
+def test_slots_tell_template_from_text(spark):
+    words = [" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "bread", "stars")]
+    # The constant block has the tag and class of its neighbours, and one page has an addition before it.
+    in_main = [f"<main>{'<h2>new</h2>' * (w is words[0])}<div>{w}</div><div>Read our rules</div></main>" for w in words]
+    assert texts_of(spark, *in_main) == [f"new\n{words[0]}", *words[1:]]
+    cards = [f"<div>{w}</div><article>see {w[:9]}</article><article>and {w[-9:]}</article>" for w in words]
+    assert texts_of(spark, *cards) == [f"{w}\nsee {w[:9]}\nand {w[-9:]}" for w in words]
+    near = [f"<article><p>{words[0]}</p><p>{words[1]}</p><p>{n}</p></article>" for n in ("one", "two")]
+    assert texts_of(spark, *near) == [f"{words[0]}\n{words[1]}\n{n}" for n in ("one", "two")]
+
+
 @pytest.mark.parametrize("copies", [1, 600])
 def test_top_products_equal_brute_force(spark, monkeypatch, copies):
     monkeypatch.setattr(mtree, "SHARD_ROWS", 500)
