@@ -7,8 +7,9 @@ both trees share, so that as many nodes as possible have a partner. A partner's
 place is the node's slot. What has no partner gets a slot of its own between its
 matched neighbours, which pages with the same addition share.
 
-A slot whose text is the same on all pages that have it is template. Near copies
-also agree in most of their text. So a slot in a marked article (or main
+A slot whose text is the same on all pages that have it is template, if these
+are different pages: copies of one page say nothing about its template. Near
+copies also agree in most of their text. So a slot in a marked article (or main
 element) needs pages that differ in most of their text, and so does any slot
 that fewer than half of the host's pages have.
 
@@ -284,7 +285,7 @@ def main_text(blocks: list[dict], template: set[int]) -> str:
 def template_slots(nodes: DataFrame) -> DataFrame:
     """(slot) of the template; see the module's description."""
     found = nodes.groupBy("slot").agg(
-        F.expr("min(text) = max(text) and count(*) > 1").alias("constant"),
+        F.expr("min(text) = max(text) and min(page) < max(page)").alias("constant"),
         F.expr(f"bit_count(bit_or(sketch) ^ bit_and(sketch)) > {DIFFERENT_BITS} and {RARE} * count(*) >= max(host_pages)").alias("differ"),
         F.expr("not bool_or(marked) and 2 * count(*) >= max(host_pages)").alias("common"),
     )

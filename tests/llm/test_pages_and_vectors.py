@@ -67,6 +67,11 @@ def texts_of(spark, *pages):
     return [r.text for r in wrappers.extract_text(spark.createDataFrame(rows, HTML)).orderBy("id").collect()]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<div class='post-{}'><p>only text</p></div>"
+    assert texts_of(spark, page.format(1), page.format(1), page.format(1)) == ["only text"] * 3
+
+
 def test_slots_tell_template_from_text(spark):
     words = [" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "bread", "stars")]
     # The constant block has the tag and class of its neighbours, and one page has an addition before it.
