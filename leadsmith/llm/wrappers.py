@@ -15,7 +15,8 @@ that fewer than half of the host's pages have.
 
 A page's text is what stands outside the template, without menus, headers,
 footers, sidebars, notices, adverts, forms and comments. If one marked article
-holds most of it, only text in marked articles counts.
+holds most of it, only text in marked articles counts. What a class, an id or a
+form would leave out stays if it holds most of the page's text.
 
 Null pages have no text. Pages without an address form a host of their own, and
 a host with a single page has no template. Repeated rows each get a result.
@@ -54,10 +55,11 @@ SKIPPED_NAMES = frozenset(
     "newsletter subscribe popup modal".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: Never left out, whatever their attributes say.
+KEPT = ARTICLE | {"html", "body"}
 #: A start of these ends an open element of the same group, up to the list or table around it.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
 SCOPES = frozenset("ul ol dl table html body div article section main".split())
-_NAMES = re.compile(r"[a-z0-9]+")
 _NUMBERS = re.compile(r"[0-9]+")
 #: Elements nested deeper count as children of the last one above, as in browsers.
 MAX_DEPTH = 200
@@ -78,7 +80,7 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         #: Parent and kind of each node, parents first; texts have no kind.
         self.parents, self.kinds, self.depths = [-1], ["/"], [0]
-        #: Elements left out for a name or as a form, each with the one around it.
+        #: Elements left out unless they hold most of the text, each with the one around it.
         self.doubtful = [0]
         self.articles = 0
         #: Open elements: tag, node, skipped, doubtful element, outermost article.
@@ -137,14 +139,14 @@ class PageText(HTMLParser):
         _, node, skipped, doubtful, article = self.open[-1]
         about = {k: v or "" for k, v in reversed(attrs)}
         names = about.get("class", "").lower()
-        if not skipped:
+        if not skipped and tag not in KEPT:
             skipped = (
                 tag in SKIPPED
                 or (tag == "header" and not article)
                 or about.get("role", "").lower() in SKIPPED_ROLES
                 or "hidden" in about
             )
-            if tag == "form" or not SKIPPED_NAMES.isdisjoint(_NAMES.findall(f"{names} {about.get('id', '').lower()}")):
+            if tag == "form" or not SKIPPED_NAMES.isdisjoint([*names.split(), about.get("id", "").strip().lower()]):
                 self.doubtful.append(doubtful)
                 doubtful = len(self.doubtful) - 1
         if tag in ARTICLE and not article and not skipped:
@@ -172,7 +174,17 @@ def page_tree(html: str | None) -> tuple[str, list[dict]]:
     reader = PageText()
     reader.feed(html or "")
     reader.close()
-    blocks = [{"node": n, "article": a, "text": text} for n, doubtful, a, text in reader.blocks if not doubtful]
+    # Where articles are marked, only their text tells what holds most of the page.
+    marked = any(article for _, _, article, _ in reader.blocks)
+    held = [0] * len(reader.doubtful)
+    for _, doubtful, article, text in reader.blocks:
+        held[doubtful] += len(text) if article or not marked else 0
+    for i in range(len(held) - 1, 0, -1):
+        held[reader.doubtful[i]] += held[i]
+    kept = [True]
+    for i in range(1, len(held)):
+        kept.append(kept[reader.doubtful[i]] and 2 * held[i] > held[0])
+    blocks = [{"node": n, "article": a, "text": text} for n, doubtful, a, text in reader.blocks if kept[doubtful]]
     return json.dumps([reader.parents, reader.kinds], separators=(",", ":")), blocks
 
 

@@ -67,6 +67,18 @@ def texts_of(spark, *pages):
     return [r.text for r in wrappers.extract_text(spark.createDataFrame(rows, HTML)).orderBy("id").collect()]
 
 
+def test_class_names_and_forms_do_not_hide_the_page(spark):
+    body = "<p>long text of the page</p>"
+    for page in (
+        f"<body class='no-sidebar'>{body}",
+        f"<body class='sidebar'><main class='has-sidebar comments'>{body}</main>",
+        f"<article class='post comments-open'>{body}</article>",
+        f"<form id=all><div class=comments>me too</div>{body}</form>",
+        f"<div class=social>{body}</div><div class=ad>buy</div>",
+    ):
+        assert wrappers.main_text(wrappers.page_tree(page)[1], set()) == "long text of the page"
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<div class='post-{}'><p>only text</p></div>"
     assert texts_of(spark, page.format(1), page.format(1), page.format(1)) == ["only text"] * 3
