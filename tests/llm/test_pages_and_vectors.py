@@ -95,6 +95,16 @@ def test_slots_tell_template_from_text(spark):
     assert texts_of(spark, *near) == [f"{words[0]}\n{words[1]}\n{n}" for n in ("one", "two")]
 
 
+def test_no_array_grows_with_the_host(spark, monkeypatch):
+    tables, keep = [], wrappers.stored
+    monkeypatch.setattr(wrappers, "stored", lambda df, name: tables.append(keep(df, name)) or tables[-1])
+    words = [" ".join(f"w{n}x{i}" for i in range(30)) for n in range(40)]
+    pages = [f"<div class='post-{'abcdefghijklmnopqrst'[n // 2]}'>Read rule {n // 2}</div><p>{w}</p>" for n, w in enumerate(words)]
+    assert texts_of(spark, *pages) == words
+    sizes = [table.agg(F.max(F.size(c))).first()[0] for table in tables for c, kind in table.dtypes if kind.startswith("array")]
+    assert sizes and max(sizes) <= 2
+
+
 @pytest.mark.parametrize("copies", [1, 600])
 def test_top_products_equal_brute_force(spark, monkeypatch, copies):
     monkeypatch.setattr(mtree, "SHARD_ROWS", 500)
