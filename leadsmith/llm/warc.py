@@ -1,8 +1,9 @@
 """WARC archives written and read as rows of payload chunks.
 
 A payload never has to fit in memory at once: it travels as (record, chunk
-number) rows, each with the digest of all bytes up to it, so the last chunk's
-digest is the payload's. Records are gzip members of .warc.gz files. A payload
+number) rows. Rows to be written have the digest of the whole payload, which the
+writer compares with that of the bytes it wrote. Rows that are read have the
+digest of all bytes up to them, so the last chunk's is the payload's. Records are gzip members of .warc.gz files. A payload
 that several pages share is stored with the page of the largest id; the others
 refer to it (revisit records).
 
@@ -105,12 +106,18 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         target, date = open_folder(folder), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-        name, out, member = None, None, None
+        name, out, member, record, digest = None, None, None, None, None
+
+        def end_record() -> None:
+            if record["refers_to"] is None and base64.b32encode(digest.digest()).decode() != record["digest"]:
+                raise ValueError(f"{record_id(record['id'])}: the payload doesn't match its digest")
+            out.write(member.compress(b"\r\n\r\n") + member.flush())
+
         for batch in batches:
             for row in batch.to_pylist():
                 if row["chunk"] == 0:
                     if member:
-                        out.write(member.compress(b"\r\n\r\n") + member.flush())
+                        end_record()
                     if out and out.tell() >= FILE_BYTES:
                         out.close()
                         yield [[name]]
@@ -120,9 +127,11 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
                         out = target.open_output_stream(name, compression=None)
                     member = zlib.compressobj(6, zlib.DEFLATED, 31)
                     out.write(member.compress(_heads(row, date)))
+                    record, digest = {k: row[k] for k in ("id", "refers_to", "digest")}, hashlib.sha1()
+                digest.update(row["data"])
                 out.write(member.compress(row["data"]))
         if member:
-            out.write(member.compress(b"\r\n\r\n") + member.flush())
+            end_record()
             out.close()
             yield [[name]]
 

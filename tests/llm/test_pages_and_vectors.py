@@ -33,6 +33,14 @@ def test_archives_round_trip(spark, monkeypatch, scratch):
     assert warc.round_trip(pages.filter("false")).count() == 0
 
 
+def test_archives_refuse_a_payload_that_its_digest_does_not_fit(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a.test/", "text", "s")], HTML)
+    # Corrupted on purpose.
+    chunks = warc.payload_chunks(pages, "page_id", "url", "html").withColumn("data", F.lit(b"text"[::-1]))
+    with pytest.raises(Exception, match="doesn't match its digest"):
+        warc.write_archives(chunks, scratch)
+
+
 def test_page_text(spark):
     def page(article, menu="m"):
         return f"<html><head><title>t</title></head><body><nav>{menu}</nav><div class='ad'>buy</div>{article}<footer>f</footer>"
