@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import read_table
-from . import bpe, mtree, packing, quality, secrets, simhash, token_files, warc, wrappers
+from . import bpe, exact, mtree, packing, quality, secrets, simhash, token_files, warc, wrappers
 from .token_ids import tokenizer_json
 
 END_ID = 2
@@ -95,3 +97,13 @@ def page_text(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every page."""
     found = wrappers.extract_text(read_table(spark, base, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with the one that stays of its exact copies, found with a new index."""
+    name = f"text_digests_{uuid.uuid4().hex[:12]}"
+    index = exact.DigestIndex(spark, name, work_path(spark, name), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    found = index.add(read_table(spark, base, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
