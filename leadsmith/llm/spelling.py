@@ -61,45 +61,59 @@ class SuffixRanks:
         last = text[start - 1]
         places = np.argsort(last, kind="stable")
         self._places = last[places] * self.size + places
+        self._last, self._n_symbols = last, int(last.max()) + 1
         self.word_at = word[start]
 
     def extend(self, low: np.ndarray, high: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = symbol * self.size
         return np.searchsorted(self._places, at + low), np.searchsorted(self._places, at + high)
 
+    def branches(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(interval, symbol): the letters that may follow each interval's strings.
+
+        Narrow intervals list theirs; wide ones are given all, so none costs more than the alphabet.
+        """
+        width = high - low
+        narrow, wide = (np.flatnonzero(x) for x in (width <= self._n_symbols, width > self._n_symbols))
+        width = width[narrow]
+        place = np.arange(width.sum()) + np.repeat(low[narrow] - np.cumsum(width) + width, width)
+        listed = np.unique(np.repeat(narrow, width) * self._n_symbols + self._last[place])
+        every = (wide[:, None] * self._n_symbols + np.arange(self._n_symbols)).ravel()
+        interval, symbol = np.divmod(np.concatenate([listed, every]), self._n_symbols)
+        return interval[symbol > 0], symbol[symbol > 0]
+
 
 def _joined(*parts: tuple) -> list[np.ndarray]:
     return [np.concatenate(columns) for columns in zip(*parts, strict=True)]
 
 
-def _search(index: SuffixRanks, n_symbols: int, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+def _search(index: SuffixRanks, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
     """(searching words, words found) with one edit behind the exact first half, by symbols read."""
     starts = np.cumsum(lengths) - lengths
     exact = np.arange(len(lengths))
     low, high = index.extend(np.zeros_like(exact), np.full_like(exact, index.size), np.zeros_like(exact))
     edited = [np.empty(0, np.int64)] * 3  # word, low, high: strings one edit from the first i symbols
-    others = np.arange(1, n_symbols)
 
     def read(words: np.ndarray, i: int) -> np.ndarray:
         """The words' symbols at i; behind their ends, the delimiter."""
-        ended = lengths[words] == i
+        ended = lengths[words] <= i
         return np.where(ended, 0, symbols[np.where(ended, 0, starts[words] + i)])
 
     for i in range(int(lengths.max()) + 1):
         open_, open_low, open_high = (x[2 * (i + 1) > lengths[exact]] for x in (exact, low, high))
-        more = np.repeat(open_, len(others)), np.tile(others, len(open_))
-        more_low, more_high = index.extend(np.repeat(open_low, len(others)), np.repeat(open_high, len(others)), more[1])
-        found = more_low < more_high
-        word, symbol, more_low, more_high = more[0][found], more[1][found], more_low[found], more_high[found]
-        # A symbol more than the word has, then the word's own symbol.
+        at, symbol = index.branches(open_low, open_high)
+        other = symbol != read(open_[at], i)
+        at, symbol = at[other], symbol[other]
+        word, (more_low, more_high) = open_[at], index.extend(open_low[at], open_high[at], symbol)
+        # A letter more than the word has, then its own. (One equal to its own may as well come after it.)
         edited = _joined(edited, (word, more_low, more_high))
         edited[1:] = index.extend(*edited[1:], read(edited[0], i))
         edited = [x[edited[1] < edited[2]] for x in edited]
         done = lengths[edited[0]] == i
         yield edited[0][done], index.word_at[edited[1][done]]
-        # Another symbol in place of the word's own, and none.
-        other = (symbol != read(word, i)) & (lengths[word] > i)
-        left_out = lengths[open_] > i
+        # Another letter in place of the word's own, and none. (Of equal letters in a row, the last is left out.)
+        other = lengths[word] > i
+        left_out = read(open_, i) != read(open_, i + 1)
         edited = _joined(
             [x[~done] for x in edited],
             (word[other], more_low[other], more_high[other]),
@@ -116,8 +130,7 @@ def near_words(words: list[str], searching: list[str]) -> tuple[np.ndarray, np.n
     ``words`` are distinct and none is empty.
     """
     codes = np.frombuffer("".join(words + searching).encode("utf-32-le"), "<u4")
-    alphabet, symbols = np.unique(codes, return_inverse=True)
-    symbols = symbols + 1
+    symbols = np.unique(codes, return_inverse=True)[1] + 1
     lengths = np.array([len(w) for w in words + searching])
     members, split = len(words), int(lengths[: len(words)].sum())
     index = SuffixRanks(symbols[:split], lengths[:members])
@@ -127,7 +140,7 @@ def near_words(words: list[str], searching: list[str]) -> tuple[np.ndarray, np.n
     for first in range(0, len(lengths), QUERY_WORDS):
         some = lengths[first : first + QUERY_WORDS]
         part = symbols[ends[first] : ends[first + len(some)]]
-        pairs += [(who + first) * members + found for who, found in _search(index, len(alphabet) + 1, part, some)]
+        pairs += [(who + first) * members + found for who, found in _search(index, part, some)]
     return np.divmod(np.unique(np.concatenate(pairs)), members)
 
 
@@ -172,8 +185,10 @@ def near_pairs(words: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     pairs = met.groupBy("reversed", "shard", "indexed", "searching").applyInArrow(
         search, "reversed boolean, word string, near string"
     )
-    pairs = pairs.select(*[F.when(F.col("reversed"), F.reverse(c)).otherwise(F.col(c)).alias(c) for c in ("word", "near")])
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+    word, near = (F.when(F.col("reversed"), F.reverse(c)).otherwise(F.col(c)) for c in ("word", "near"))
+    pairs = pairs.select(F.least(word, near).alias("word"), F.greatest(word, near).alias("near")).distinct()
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return pairs.select(F.inline(both))
 
 
 def variants(
