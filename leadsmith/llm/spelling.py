@@ -182,9 +182,9 @@ def near_pairs(words: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
         flags = pa.repeat(group["reversed"][0], len(who))
         return pa.table([flags, *(c.cast(pa.string()) for c in columns)], names=["reversed", "word", "near"])
 
-    pairs = met.groupBy("reversed", "shard", "indexed", "searching").applyInArrow(
-        search, "reversed boolean, word string, near string"
-    )
+    # Searching takes long for few bytes, so adaptive execution, which goes by bytes, isn't to join these tasks.
+    keys = ["reversed", "shard", "indexed", "searching"]
+    pairs = met.repartition(2 * n_shards, *keys).groupBy(*keys).applyInArrow(search, "reversed boolean, word string, near string")
     word, near = (F.when(F.col("reversed"), F.reverse(c)).otherwise(F.col(c)) for c in ("word", "near"))
     pairs = pairs.select(F.least(word, near).alias("word"), F.greatest(word, near).alias("near")).distinct()
     both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
