@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from ..operators import dashboard as d
 from ..sources.csv import export_lines
-from ..sources.scored import load_scored_history as _load
-from ..sources.scored import read_scored_export
+from ..sources.scored import numbered_export, read_scored_export
 from ..sources.tables import table_path
 
 
 def load_scored_history(spark: SparkSession, base: str) -> DataFrame:
     """The conformed export with row ids."""
-    return _load(spark, table_path(base, "scored_history"))
+    return numbered_export(spark, table_path(base, "scored_history"))
 
 
 def _conformed(spark: SparkSession, base: str) -> DataFrame:

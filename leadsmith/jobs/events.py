@@ -135,9 +135,11 @@ WITH d AS ({_DEDUPED}), l AS (
          || coalesce(CAST(total_cities AS VARCHAR), '?') || ': ' || coalesce(city, '?')
     WHEN 'businesses_found' THEN '{ev.BUSINESSES_FOUND_LINE.split("%s")[0]}' || CAST(coalesce(total_businesses, 0) AS VARCHAR)
          || ' businesses in ' || coalesce(city, '?')
+    WHEN 'city_done' THEN '✅ Completed ' || coalesce(city, '?') || ' — ' || CAST(coalesce(city_leads_count, 0) AS VARCHAR)
+         || ' leads found (total: ' || CAST(coalesce(total_leads, 0) AS VARCHAR) || ')'
     WHEN 'log' THEN coalesce(message, '')
     ELSE '{ev.STOP_REQUESTED_LINE}' END AS line
-  FROM d WHERE event_type IN ('city_start', 'businesses_found', 'log', 'stop_requested')
+  FROM d WHERE event_type IN ('city_start', 'businesses_found', 'city_done', 'log', 'stop_requested')
 ), t AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_seq DESC) AS r FROM l)
 SELECT run_id, event_seq, CAST(row_number() OVER (PARTITION BY run_id ORDER BY event_seq) AS BIGINT) AS line_no, line
 FROM t WHERE r <= 100

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import absolute_link, py_strip, round_half_up, strip_text
-from ..operators.ordering import Positioned, with_position
+from ..operators.ordering import Positioned, stretch, with_position
 from ..schemas import CONFORMED_TEXT_COLUMNS, EXPORT_HEADERS, LEGACY_SPIN, PRIORITIES, SCORED_CSV_HEADERS
 
 CONFORMED_COLUMNS = [
@@ -175,9 +175,13 @@ def sort_spec(sort_by: str | None, sort_order: str | None) -> tuple[str, bool]:
     return col, (sort_order or "").lower() == "asc"
 
 
+def _sort_key(column: str) -> Column:
+    return F.lower(F.col(column)) if column in TEXT_SORTABLE else F.col(column)
+
+
 def _list_order(sort_by: str | None, sort_order: str | None) -> list[Column]:
     col, asc = sort_spec(sort_by, sort_order)
-    key = F.lower(F.col(col)) if col in TEXT_SORTABLE else F.col(col)
+    key = _sort_key(col)
     return [key.asc() if asc else key.desc(), F.col("id").asc()]
 
 
@@ -203,7 +207,7 @@ def paginate_leads(
 ) -> DataFrame:
     """One page of the list, with total, page, page_size and total_pages on every row.
 
-    The page is the end of a top-k of the list, so no table is sorted or stored for it.
+    No table is sorted or stored for it: late pages are found by counting ranges of the list.
     """
     size = max(1, min(MAX_PAGE_SIZE, int(page_size)))
     filtered = filter_leads(conformed, flt)
@@ -226,7 +230,9 @@ def paginate_leads(
     p = max(1, min(int(page), total_pages))
     before = (p - 1) * size
     order = _list_order(sort_by, sort_order)
-    rows = filtered.orderBy(*order).offset(before).limit(size)
+    column, ascending = sort_spec(sort_by, sort_order)
+    keyed = filtered.withColumn("_key", _sort_key(column))
+    rows = stretch(keyed, [("_key", ascending), ("id", True)], before, size)
     # At most one page of rows is left to number.
     place = F.row_number().over(Window.orderBy(*order)) + F.lit(before).cast("long")
     return rows.withColumn("position", place).select(

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.text import elapsed_text, progress_percent, strip_text
 
 RUN_STATE_EVENTS = ["run_start", "stop_requested", "run_end"]
-LOG_EVENTS = ["city_start", "businesses_found", "log", "stop_requested"]
+LINE_EVENTS = ["city_start", "businesses_found", "city_done", "log", "stop_requested"]
+#: A run's status counts the lines of all but finished cities, which it reports as such.
+COUNTED_LINE_EVENTS = [e for e in LINE_EVENTS if e != "city_done"]
 CITY_EVENTS = ["city_start", "businesses_found", "city_done"]
 DEFAULT_MAX_CITIES = 30
 LOG_TAIL = 100
@@ -25,6 +27,7 @@ LOG_TAIL = 100
 # Dashboard log lines, one per kind of logging event.
 CITY_START_LINE = "📍 Starting city %s/%s: %s"
 BUSINESSES_FOUND_LINE = "🔍 Found %s businesses in %s"
+CITY_DONE_LINE = "✅ Completed %s — %s leads found (total: %s)"
 STOP_REQUESTED_LINE = "⛔ Cancellation requested — stopping after current operation…"
 
 STATUS_COLUMNS = [
@@ -81,7 +84,7 @@ def status_aggregates() -> list[Column]:
         F.max(F.when(t.isin("city_start", "city_done"), seq)).alias("_pct_seq"),
         F.min(F.when(t == "stop_requested", seq)).alias("_stop_seq"),
         F.collect_set(F.when((t == "run_end") & (F.col("state") == "completed"), seq)).alias("_ends"),
-        F.count_if(t.isin(*LOG_EVENTS)).alias("log_lines"),
+        F.count_if(t.isin(*COUNTED_LINE_EVENTS)).alias("log_lines"),
     ]
 
 
@@ -124,10 +127,12 @@ def log_lines(events: DataFrame) -> DataFrame:
     line = (
         F.when(t == "city_start", F.format_string(CITY_START_LINE, q("city_index"), q("total_cities"), q("city")))
         .when(t == "businesses_found", F.format_string(BUSINESSES_FOUND_LINE, _z("total_businesses").cast("string"), q("city")))
+        .when(t == "city_done", F.format_string(
+            CITY_DONE_LINE, q("city"), _z("city_leads_count").cast("string"), _z("total_leads").cast("string")))
         .when(t == "log", F.coalesce(F.col("message"), F.lit("")))
         .when(t == "stop_requested", F.lit(STOP_REQUESTED_LINE))
     )
-    return events.filter(t.isin(*LOG_EVENTS)).select("run_id", "event_seq", line.alias("line"))
+    return events.filter(t.isin(*LINE_EVENTS)).select("run_id", "event_seq", line.alias("line"))
 
 
 def run_log_tail(events: DataFrame, keep: int = LOG_TAIL) -> DataFrame:

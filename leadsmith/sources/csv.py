@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import csv_field, python_float_text
 from ..schemas import EXPORT_HEADERS, LEAD_TEXT_COLUMNS
+from ..session import store
 from .leads import path_exists
 
 CSV_WRITE_OPTIONS = {
@@ -45,7 +46,8 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-MOST_CSV_COLUMNS = 64
+#: Columns read at first; files that have more are read wider.
+CSV_COLUMNS = 64
 
 RAW_CSV_COLUMNS = ["seq", *LEAD_TEXT_COLUMNS]
 
@@ -80,19 +82,19 @@ def read_headed_csv(
 
     ``columns`` gives the headers that each column may have. A file without one
     of the ``missing`` columns gives its value there; any other absent column is
-    null. Absent, empty and header-only files give no rows. Files may have up to
-    ``MOST_CSV_COLUMNS`` columns and lie in folders below ``path``.
+    null. Absent, empty and header-only files give no rows. Files may lie in
+    folders below ``path``.
     """
     text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     if not path_exists(spark, path):
         return spark.createDataFrame([], text)
-    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MOST_CSV_COLUMNS)])
-    options = CSV_READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "lineSep": "\n", "recursiveFileLookup": "true"}
-    # A file with quoted line breaks is read by one task, so its header has the file's lowest id.
-    rows = spark.read.schema(cells).options(**options).csv(path).select(
-        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), F.array(*cells.names).alias("cells")
-    )
-    headers = rows.groupBy("file").agg(F.min("at").alias("first"), F.min_by("cells", "at").alias("header"))
+    width, cut = CSV_COLUMNS, True
+    while cut:
+        rows = _csv_cells(spark, path, width)
+        headers = store(rows.groupBy("file").agg(F.min("at").alias("first"), F.min_by("cells", "at").alias("header")), "csv-headers")
+        # A header that ends in the first half of the cells read is whole.
+        cut = not headers.filter(F.exists(F.slice("header", width // 2 + 1, width), F.isnotnull)).isEmpty()
+        width *= 2
     body = rows.join(headers, "file").filter("at > first")
 
     def value(c: str, names: Sequence[str]) -> Column:
@@ -103,6 +105,16 @@ def read_headed_csv(
     return body.select(*[value(c, names) for c, names in columns.items()])
 
 
+def _csv_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """(file, at, cells): the first ``width`` fields of every record."""
+    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
+    options = CSV_READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "lineSep": "\n", "recursiveFileLookup": "true"}
+    # A file with quoted line breaks is read by one task, so its header has the file's lowest id.
+    return spark.read.schema(cells).options(**options).csv(path).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), F.array(*cells.names).alias("cells")
+    )
+
+
 def export_lines(rows: DataFrame) -> DataFrame:
     """(position, line): the header as position 0, then one CSV line per exported row."""
     numbers = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.DoubleType)}

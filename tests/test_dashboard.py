@@ -10,9 +10,10 @@ from oracle import assert_same
 from pyspark.sql import functions as F
 
 from leadsmith.operators import dashboard as d
+from leadsmith.operators import ordering
 from leadsmith.schemas import SCORED_HISTORY_SCHEMA
 from leadsmith.sources.csv import write_export_csv
-from leadsmith.sources.scored import load_scored_history, read_scored_export
+from leadsmith.sources.scored import load_scored_history, numbered_export, read_scored_export
 
 
 def _export(spark, rows):
@@ -65,6 +66,26 @@ def test_pages_tile_the_sorted_list(spark, small):
     assert seen == full
 
 
+def test_last_page_equals_the_end_of_the_list(spark, medium, monkeypatch):
+    monkeypatch.setattr(ordering.stretch, "__defaults__", (50,))
+    df = numbered_export(spark, f"{medium}/scored_history.parquet")
+    for column, order in (("lead_score", "desc"), ("business_name", "desc"), ("email", "asc")):
+        page = d.paginate_leads(df, sort_by=column, sort_order=order, page=10**6, page_size=40)
+        rows = page.orderBy("position").collect()
+        want = d.query_leads(df, sort_by=column, sort_order=order).filter(F.col("position") > (rows[0].page - 1) * 40)
+        assert [tuple(r)[:12] for r in rows] == [tuple(r) for r in want.orderBy("position").collect()]
+
+
+def test_rows_are_numbered_once_for_each_version_of_the_export(spark, small, scratch):
+    path = f"{scratch}/export.parquet"
+    read_scored_export(spark, f"{small}/scored_history.parquet").write.parquet(path)
+    first = numbered_export(spark, path)
+    assert first.inputFiles() == numbered_export(spark, path).inputFiles()
+    assert sorted(first.collect()) == sorted(load_scored_history(spark, path).collect())
+    _export(spark, [(10**6, "New", "1", "1", "Hot", "")]).write.mode("append").parquet(path)
+    assert numbered_export(spark, path).count() == first.count() + 1
+
+
 def test_histogram_gaps(spark):
     df = d.conform_scored(_export(spark, [(1, "A", "20.5", "25.5", "Hot", ""), (2, "B", "20", "25", "Hot", ""), (3, "C", "101", "-1", "Hot", "")]))
     scores = {r.bucket: r.leads for r in d.score_histogram(df).collect()}

@@ -54,13 +54,35 @@ def test_completed_run_reaches_100_unless_stopped(spark):
 def test_log_lines_and_history(spark):
     df = spark.createDataFrame(RUN + [_ev(7, "log", msg="Scroll done"), _ev(8, "run_end", state="completed")], PROGRESS_EVENTS_SCHEMA)
     lines = [r.line for r in ev.run_log_tail(df).orderBy("line_no").collect()]
-    assert lines == ["📍 Starting city 1/3: Pune", "🔍 Found 4 businesses in Pune", "📍 Starting city 2/3: Nashik", "Scroll done"]
+    assert lines == ["📍 Starting city 1/3: Pune", "🔍 Found 4 businesses in Pune",
+                     "✅ Completed Pune — 4 leads found (total: 4)", "📍 Starting city 2/3: Nashik", "Scroll done"]
     jobs_df = spark.createDataFrame([(7, " café ", "India ", None)], "job_id long, business_type string, country string, max_cities int")
     h = ev.run_history(df, jobs_df).first()
     assert (h.business_type, h.country, h.max_cities, h.status, h.leads_found, h.duration_s, h.duration) == (
         "café", "India", 30, "completed", 4, 70, "1m 10s")
 
 
+def test_log_tail_against_a_plain_rendering(spark, small, odd):
+    for base in (small, odd):
+        events = read_table(spark, base, "progress_events")
+        runs = {}
+        for e in events.collect():
+            place = ["?" if x is None else x for x in (e.city_index, e.total_cities, e.city)]
+            line = {
+                "city_start": "📍 Starting city {}/{}: {}".format(*place),
+                "businesses_found": f"🔍 Found {e.total_businesses or 0} businesses in {place[2]}",
+                "city_done": f"✅ Completed {place[2]} — {e.city_leads_count or 0} leads found (total: {e.total_leads or 0})",
+                "log": e.message or "",
+                "stop_requested": "⛔ Cancellation requested — stopping after current operation…",
+            }.get(e.event_type)
+            if line is not None:
+                runs.setdefault(e.run_id, {})[e.event_seq] = line
+        want = [
+            (run, seq, n, lines[seq]) for run, lines in runs.items() for n, seq in enumerate(sorted(lines)[-100:], 1)
+        ]
+        assert sorted(map(tuple, ev.run_log_tail(events).collect())) == sorted(want)
+
+
 def test_reference_sql(spark, small, odd):
     for base in (small, odd):
         events = read_table(spark, base, "progress_events")

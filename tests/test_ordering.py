@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from leadsmith.operators.ordering import with_position
+from leadsmith.operators.ordering import stretch, with_position
 
 
 @pytest.fixture()
@@ -85,3 +86,19 @@ def test_large_keys_stay_apart(spark, many_tasks):
 def test_no_rows(spark):
     got = with_position(spark.range(0), [F.col("id")], "p")
     assert (got.total, got.frame.collect(), got.frame.columns) == (0, [], ["id", "p"])
+
+
+def test_a_late_stretch_sorts_few_rows(spark):
+    pick = random.Random(5)
+    rows = [(i, pick.choice([5.0, 5.0, 5.0, float("inf"), 1.5, pick.random()]), pick.choice("abé花") * pick.randint(0, 3)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, score double, name string").repartition(3)
+    for column, ascending in ((1, False), (1, True), (2, False), (2, True)):
+        want = sorted(sorted(rows), key=lambda r: r[column], reverse=not ascending)
+        order = [("score" if column == 1 else "name", ascending), ("id", True)]
+        for start, count in ((0, 10), (1999, 25), (3990, 25), (3999, 1), (4000, 5), (9000, 5)):
+            got = stretch(df, order, start, count, few=100)
+            assert [tuple(r) for r in got.collect()] == want[start : start + count]
+            if start < len(rows):
+                plan = got._jdf.queryExecution().executedPlan().toString()
+                assert int(re.search(r"TakeOrderedAndProject\(limit=(\d+)", plan)[1]) <= 100 + count
+    assert stretch(df.filter("false"), order, 500, 5, few=100).collect() == []

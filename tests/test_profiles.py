@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import io
 
+from pyspark.sql import functions as F
+
 from leadsmith.functions.text import PY_WHITESPACE, python_float_text
 from leadsmith.jobs import dashboard, leads
 from leadsmith.operators.profiles import COMPARED_COLUMNS
@@ -86,3 +88,11 @@ def test_scored_csv_files_with_different_headers(spark, scratch):
     assert [(r.id, r.seq, r.business_name, r.spin, r.lead_score, r.priority, r.phone) for r in got] == [
         (0, 1, "NA", "x", 1.0, "Cold", ""), (1, 2, 'a "b",\nc', "Legacy Run", 70.0, "Hot", "")]
     assert load_scored_csv(spark, f"{scratch}/absent").count() == 0
+
+
+def test_scored_csv_files_of_any_width(spark, scratch):
+    others = [F.lit(i).cast("string").alias(f"extra {i}") for i in range(200)]
+    row = spark.range(1).select("id", *others, F.lit("Late column").alias("business_name"), F.lit("3").alias("seq"))
+    write_leads_csv(row, f"{scratch}/wide")
+    got = load_scored_csv(spark, f"{scratch}/wide").collect()
+    assert [(r.seq, r.business_name) for r in got] == [(3, "Late column")]
