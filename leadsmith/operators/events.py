@@ -63,8 +63,11 @@ def _last(value: Column, when: Column) -> Column:
     return F.max_by(value, F.when(when, F.col("event_seq")))
 
 
-def status_aggregates() -> list[Column]:
-    """Aggregates folding a run's distinct events into its status (see :func:`finish_status`)."""
+def status_aggregates(log_lines: Column | None = None) -> list[Column]:
+    """Aggregates folding a run's distinct events into its status (see :func:`finish_status`).
+
+    ``log_lines`` gives their number where the events at hand aren't all.
+    """
     t, seq = _t(), F.col("event_seq")
     pct = F.when(t == "city_start", progress_percent(_z("city_index") - 1, _z("total_cities"))).otherwise(
         progress_percent(_z("city_index"), _z("total_cities"))
@@ -84,7 +87,7 @@ def status_aggregates() -> list[Column]:
         F.max(F.when(t.isin("city_start", "city_done"), seq)).alias("_pct_seq"),
         F.min(F.when(t == "stop_requested", seq)).alias("_stop_seq"),
         F.collect_set(F.when((t == "run_end") & (F.col("state") == "completed"), seq)).alias("_ends"),
-        F.count_if(t.isin(*COUNTED_LINE_EVENTS)).alias("log_lines"),
+        (F.count_if(t.isin(*COUNTED_LINE_EVENTS)) if log_lines is None else log_lines).alias("log_lines"),
     ]
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from leadsmith.operators import events as ev
@@ -54,6 +56,50 @@ def test_event_streams_survive_a_restart(spark, odd, scratch):
     assert _same(sev.current_log_tail(spark, outs["tail"][0]), ev.run_log_tail(batch_events))
 
 
+def test_numbers_seen_are_kept_as_ranges():
+    pick = random.Random(1)
+    numbers = [pick.randint(1, 60) for _ in range(300)]
+    seen, known = [], set()
+    for n in numbers:
+        assert sev.add_number(seen, n) == (n not in known)
+        known.add(n)
+        assert known == {x for a, b in zip(seen[::2], seen[1::2], strict=True) for x in range(a, b + 1)}
+        assert all(b + 1 < a for b, a in zip(seen[1::2], seen[2::2], strict=False))
+
+
+class FakeState:
+    """Stands in for the state that a stream keeps of one run."""
+
+    def __init__(self):
+        self.get, self.exists, self.hasTimedOut, self.timeout = None, False, False, None
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def setTimeoutDuration(self, ms):
+        self.timeout = ms
+
+
+def test_an_ended_run_leaves_the_state(spark, monkeypatch, odd):
+    """Feed one run's events by hand, late and repeated ones included, and let it time out."""
+    folds = []
+    monkeypatch.setattr(type(spark.range(1).groupBy("id")), "applyInPandasWithState", lambda self, fold, *rest: folds.append(fold))
+    events = read_table(spark, odd, "progress_events")
+    run = events.filter("event_type = 'run_end'").first().run_id
+    rows = events.filter(F.col("run_id") == run)
+    sev.kept_events(rows, sev.deciding_events, quiet_ms=5)
+    pdf, state = rows.toPandas(), FakeState()
+    pdf = pd.concat([pdf.iloc[::-2], pdf.iloc[::-3], pdf])
+    out = [list(folds[0]((run,), iter([part]), state)) for part in (pdf[i::7] for i in range(7))]
+    assert _same(sev.kept_status(spark.createDataFrame([x for x in out if x][-1][0], sev.KEPT_EVENTS_SCHEMA)), ev.run_status(rows))
+    assert len(state.get[0]) < 12 and state.timeout == 5
+    state.hasTimedOut = True
+    assert list(folds[0]((run,), iter([]), state)) == []
+    state.hasTimedOut = False
+    assert state.get == ([], [], 0, sev.CLOSED)
+    assert list(folds[0]((run,), iter([pdf]), state)) == [] and state.get == ([], [], 0, sev.CLOSED)
+
+
 def test_site_contacts_stream(spark, small, scratch):
     pages = read_table(spark, small, "site_pages")
     src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
