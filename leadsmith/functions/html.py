@@ -45,6 +45,7 @@ PARSED_FIELDS = {
     "h1_text": T.StringType(),
     "buttons": T.ArrayType(BUTTON),
     "tables": T.ArrayType(TABLE),
+    "error": T.StringType(),
 }
 
 
@@ -213,10 +214,17 @@ def _stripped_join(pieces: list[str]) -> str:
     return "".join(p.strip() for p in pieces if p.strip())
 
 
-def tokenize(html: str | None) -> dict:
-    """The page facts as plain Python values (None for a null page)."""
-    if html is None:
-        return dict.fromkeys(PARSED_FIELDS)
+def page_facts(html: str | None) -> dict:
+    """The page's facts; a page that can't be parsed has only an ``error``."""
+    nothing = dict.fromkeys(PARSED_FIELDS)
+    try:
+        return nothing | tokenize(html) if html is not None else nothing
+    except Exception as error:  # of any kind: one bad page is not to end the whole run
+        return nothing | {"error": f"{type(error).__name__}: {error}"}
+
+
+def tokenize(html: str) -> dict:
+    """The page facts as plain Python values."""
     p = PageTokenizer()
     p.feed(html)
     p.finish()

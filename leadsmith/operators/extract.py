@@ -213,11 +213,11 @@ def usable_listings(listing_pages: DataFrame) -> DataFrame:
 
 
 def feed_links(search_pages: DataFrame) -> DataFrame:
-    """The page columns but html, ``has_feed`` (null for null html) and ``links``.
+    """The page columns but html, ``has_feed`` (null for null html), ``error`` and ``links``.
 
     ``links`` holds the distinct /place/ links of the first feed, cut at the first '&'.
     """
-    parsed = parse_pages(search_pages, ["anchors", "has_feed"])
+    parsed = parse_pages(search_pages, ["anchors", "has_feed", "error"])
     feed = F.filter(F.col("anchors"), lambda a: a["in_feed"] & a["href"].contains("/place/"))
     links = F.array_distinct(F.transform(feed, lambda a: F.substring_index(a["href"], "&", 1)))
     return parsed.withColumn("links", links).drop("anchors")

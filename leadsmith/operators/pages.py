@@ -13,13 +13,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ..functions.html import PARSED_FIELDS, tokenize
+from ..functions.html import PARSED_FIELDS, page_facts
 from ..session import ship_library
 from .partitioning import spread
 
 
 def parse_pages(pages: DataFrame, facts: Sequence[str], html_col: str = "html", keep_html: bool = False) -> DataFrame:
-    """Pages with ``facts`` (see ``functions.html.PARSED_FIELDS``) added; null html gives null facts."""
+    """Pages with ``facts`` (see ``functions.html.PARSED_FIELDS``) added; null html gives null facts.
+
+    So does a page that can't be parsed, whose fact ``error`` says why.
+    """
     pages = spread(pages)
     passthrough = [f for f in pages.schema.fields if keep_html or f.name != html_col]
     out_schema = T.StructType(passthrough + [T.StructField(f, PARSED_FIELDS[f], True) for f in facts])
@@ -28,7 +31,7 @@ def parse_pages(pages: DataFrame, facts: Sequence[str], html_col: str = "html",
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            parsed = [tokenize(h if isinstance(h, str) else None) for h in pdf[html_col]]
+            parsed = [page_facts(h if isinstance(h, str) else None) for h in pdf[html_col]]
             out = pdf[keep_names].copy()
             for f in wanted:
                 out[f] = [p[f] for p in parsed]

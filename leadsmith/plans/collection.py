@@ -5,8 +5,10 @@ the checkpoint log), turn the archived pages into lead rows, number the new
 rows after the stored history in (job, city, link) order, replace the stored
 rows of the cities just read, then, and only then, checkpoint those cities,
 clear the checkpoints of jobs that have finished every city, and append the
-run's progress events. A job whose pages are missing yields no rows and does
-not stop the others; nothing is looped per job on the driver.
+run's progress events. A job whose pages are missing yields no rows. One that
+meets a search page which can't be parsed ends there in state error, keeps its
+cities so far and does not stop the others. Nothing is looped per job on the
+driver.
 """
 
 from __future__ import annotations
@@ -44,16 +46,19 @@ def run_events(plan: DataFrame, searches: DataFrame, rows: DataFrame) -> DataFra
     A run starts, and for each city starts it, reports the number of listings
     found and every listing, and finishes it; then the run ends. A city whose
     search page is missing, empty or without a feed only starts and finishes.
+    One whose page can't be parsed starts and ends the run in state error, with
+    the reason as its message.
     """
-    found = searches.filter("has_feed").select("url", F.size("links").alias("links"))
+    found = searches.select("url", F.when(F.col("has_feed"), F.size("links")).alias("links"), "error")
     leads = rows.groupBy("job_id", "city_pos").agg(F.count(F.lit(1)).cast("int").alias("leads"))
     # A job has at most MAX_CITIES_LIMIT cities, so its windows are small.
     job = Window.partitionBy("job_id")
     so_far = job.orderBy("city_pos")
     cities = plan.join(found, "url", "left").join(leads, ["job_id", "city_pos"], "left").select(
-        "job_id", "city", "city_pos", "links", F.coalesce("leads", F.lit(0)).alias("leads"),
+        "job_id", "city", "city_pos", "links", F.coalesce("leads", F.lit(0)).alias("leads"), "error",
         F.row_number().over(so_far).alias("index"), F.count(F.lit(1)).over(job).cast("int").alias("cities"),
-    )
+        F.count("error").over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("failed"),
+    ).filter("failed = 0")
 
     def event(kind: str, place=None):
         return F.struct(F.lit(kind).alias("kind"), (F.lit(None) if place is None else place).cast("int").alias("place"))
@@ -66,8 +71,8 @@ def run_events(plan: DataFrame, searches: DataFrame, rows: DataFrame) -> DataFra
         F.array(event("city_start")),
         where(F.col("links").isNotNull(), F.array(event("businesses_found"))),
         where(F.col("links") > 0, F.transform(F.sequence(F.lit(1), "links"), lambda i: event("business_progress", i))),
-        F.array(event("city_done")),
-        where(F.col("index") == F.col("cities"), F.array(event("run_end"))),
+        where(F.col("error").isNull(), F.array(event("city_done"))),
+        where((F.col("index") == F.col("cities")) | F.col("error").isNotNull(), F.array(event("run_end"))),
     )
     earlier = F.coalesce(F.sum(F.size("events")).over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     cities = cities.withColumn("events", events).select(
@@ -79,7 +84,7 @@ def run_events(plan: DataFrame, searches: DataFrame, rows: DataFrame) -> DataFra
         "job_id",
         (F.col("earlier") + F.col("at") + 1).cast("long").alias("event_seq"),
         kind.alias("event_type"),
-        F.when(kind == "run_start", "running").when(kind == "run_end", "completed").alias("state"),
+        F.when(kind == "run_start", "running").when(kind == "run_end", F.when(F.col("error").isNull(), "completed").otherwise("error")).alias("state"),
         F.when(of_city | of_listing, F.col("city")).alias("city"),
         F.when(of_city, F.col("index")).alias("city_index"),
         F.when(of_city, F.col("cities")).alias("total_cities"),
@@ -87,6 +92,7 @@ def run_events(plan: DataFrame, searches: DataFrame, rows: DataFrame) -> DataFra
         F.when(of_listing, F.col("links")).alias("total_businesses"),
         F.when(kind == "city_done", F.col("leads")).alias("city_leads_count"),
         F.when(kind == "city_done", F.col("total")).alias("total_leads"),
+        F.when(kind == "run_end", F.col("error")).alias("message"),
     )
 
 
@@ -155,9 +161,9 @@ def collect(
     history.replace_cities(numbered.drop("job_id", "city_pos", "link_pos"))
     # Checkpoints only after the rows are stored, and only for search pages that could be read.
     readable = run.searches.filter("has_feed IS NOT NULL").select("url")
-    read = run.plan.join(readable, "url", "left_semi")
+    read = e3.reached_searches(run.plan, run.searches).join(readable, "url", "left_semi")
     checkpoints.mark_done(read.select("job_id", "city", F.lit(at).cast("timestamp").alias("completed_at")))
-    left = run.plan.join(readable, "url", "left_anti")
+    left = run.plan.join(read, ["job_id", "city_pos"], "left_anti")
     complete_jobs = run.plan.select("job_id").distinct().join(left, "job_id", "left_anti")
     checkpoints.clear(complete_jobs, at)
     run_base = int(at.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
@@ -165,7 +171,6 @@ def collect(
         "*",
         (F.lit(run_base) + F.col("job_id")).cast("long").alias("run_id"),
         F.lit(at).cast("timestamp").alias("ts"),
-        F.lit(None).cast("string").alias("message"),
     )
     events.select(*PROGRESS_EVENTS_SCHEMA.names).write.mode("append").parquet(events_path)
     return CollectionResult(run.rows.count(), read.count(), complete_jobs.count())

@@ -41,12 +41,25 @@ def utc_text(ts, fmt: str):
 
 
 def planned_pages(plan: DataFrame, search_pages: DataFrame) -> DataFrame:
-    """page_id, url, has_feed and links of the latest page of each planned search."""
+    """page_id, url, has_feed, links and error of the latest page of each planned search."""
     read = ex.feed_links(search_pages.select("page_id", "url", "fetched_at", "html"))
-    latest = ex.latest_per_url(read, ["page_id", "url", "fetched_at", "has_feed", "links"])
+    latest = ex.latest_per_url(read, ["page_id", "url", "fetched_at", "has_feed", "links", "error"])
     return latest.join(plan.select("url").distinct(), "url", "left_semi").drop("fetched_at")
 
 
+def reached_searches(plan: DataFrame, searches: DataFrame) -> DataFrame:
+    """The planned searches that jobs get to: a job fails at its first search page that can't be parsed.
+
+    The cities before stay, and so do all other jobs.
+    """
+    failed = searches.filter(F.col("error").isNotNull()).select("url")
+    if failed.isEmpty():
+        return plan
+    first = plan.join(failed, "url").groupBy("job_id").agg(F.min("city_pos").alias("failed_at"))
+    reached = plan.join(first, "job_id", "left").filter("failed_at IS NULL OR city_pos < failed_at")
+    return reached.select(*plan.columns)
+
+
 def leads_with_contacts(searches: DataFrame, listing_pages: DataFrame, site_pages: DataFrame) -> DataFrame:
     """Kept listing leads of the search pages with their website contacts."""
     attached = ex.attach_listing_pages(ex.link_rows(searches), listing_pages)
@@ -62,7 +75,11 @@ def run_spin(business_type, country, requested_at):
 def collected_leads(
     plan: DataFrame, searches: DataFrame, jobs: DataFrame, listing_pages: DataFrame, site_pages: DataFrame
 ) -> DataFrame:
-    """One raw lead row per (job_id, city_pos, link_pos) of the plan, read from its ``planned_pages``."""
+    """One raw lead row per (job_id, city_pos, link_pos) of the plan, read from its ``planned_pages``.
+
+    A job that fails has the rows of the cities before.
+    """
+    plan = reached_searches(plan, searches)
     with_contacts = leads_with_contacts(searches, listing_pages, site_pages)
     rows = plan.join(searches.select(F.col("page_id").alias("search_page_id"), "url"), "url").join(
         with_contacts, "search_page_id"

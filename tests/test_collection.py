@@ -97,6 +97,38 @@ def test_run_events_cover_every_city_and_listing(spark):
     assert [e.event_type for e in events if e.job_id == 2][-1] == "run_end"
 
 
+def test_a_job_that_fails_leaves_the_others_complete(spark, small, scratch):
+    tables = {name: read_table(spark, small, name) for name in TABLES}
+    whole = e3.pages_to_leads(*tables.values())
+    per_job = whole.groupBy("job_id").agg(F.count_distinct("city_pos").alias("n"), F.min("city_pos").alias("first")).filter("n > 1")
+    bad_job, _, first = per_job.orderBy("job_id").first()
+    plan = e3.planned_searches(tables["scrape_jobs"], tables["city_pages"], tables["completed_cities"])
+    later = whole.filter((F.col("job_id") == bad_job) & (F.col("city_pos") > first)).agg(F.min("city_pos")).first()[0]
+    url = plan.filter((F.col("job_id") == bad_job) & (F.col("city_pos") == later)).first().url
+    # Made-up damage: Python's HTML parser raises on a character reference this long.
+    damaged = F.when(F.col("url") == url, F.concat(F.lit("<p>&#" + "9" * 5000 + ";</p>"), "html")).otherwise(F.col("html"))
+    for name, table in tables.items():
+        (table.withColumn("html", damaged) if name == "search_pages" else table).write.parquet(f"{scratch}/in/{name}.parquet")
+
+    history = LeadHistoryStore(spark, f"{scratch}/history", buckets=4)
+    log = CheckpointLog(spark, f"{scratch}/checkpoints")
+    result = collect(spark, f"{scratch}/in", history, log, f"{scratch}/events", AT)
+    failed = plan.filter(F.col("url") == url).select("job_id", F.col("city_pos").alias("failed_at"))
+    want = whole.join(failed, "job_id", "left").filter("failed_at IS NULL OR city_pos < failed_at")
+    assert 0 < result.rows_written == want.count() < whole.count()
+    ends = {e.job_id: e for e in spark.read.parquet(f"{scratch}/events").filter("event_type = 'run_end'").collect()}
+    bad = {r.job_id: r.failed_at for r in failed.collect()}
+    assert {j for j, e in ends.items() if e.state == "error"} == set(bad)
+    assert "ValueError" in ends[bad_job].message and len(ends) == plan.select("job_id").distinct().count() > len(bad)
+    positions = plan.join(log.active(), ["job_id", "city"], "left_semi").filter(F.col("job_id") == bad_job)
+    assert all(r.city_pos < later for r in positions.collect())
+    # The next run, over a repaired archive, reads what is left.
+    collect(spark, small, history, log, f"{scratch}/again", AT + dt.timedelta(hours=1))
+    again = spark.read.parquet(f"{scratch}/again").filter(F.col("job_id") == bad_job)
+    assert again.filter("event_type = 'run_end'").first().state == "completed"
+    assert again.filter("event_type = 'city_start'").count() == plan.filter(F.col("job_id") == bad_job).count() - positions.count()
+
+
 def test_addresses_that_the_archive_lacks(spark):
     plan, pages, rows = _archive(spark)
     listings = spark.createDataFrame(
