@@ -16,6 +16,11 @@ Readers take each run's latest version: the scored table is the scored rows
 whose (spin, epoch) is their run's latest, and the live figures are sums over
 the latest version rows, never a rescan of the scored table. All writes
 overwrite their own epoch's partitions, so a replayed epoch replaces itself.
+
+Every ``compact_every`` epochs the stores are rewritten into a new generation,
+which holds each run once, so neither files nor superseded versions pile up. The
+generations take turns in two folders. A generation counts once its row is in the
+``generations`` table; until then readers and batches use the one before.
 """
 
 from __future__ import annotations
@@ -61,23 +66,43 @@ RAW_COLUMNS = [f.name for f in RAW_LEADS_SCHEMA.fields]
 FIGURES = ("leads", "hot", "warm", "cold", "score_sum", "completeness_sum")
 
 
+GENERATION_SCHEMA = T.StructType([T.StructField("generation", T.LongType()), T.StructField("through", T.LongType())])
+TABLES = {"raw": ["spin_bucket", "_epoch"], "scored": ["spin_bucket", "_epoch"], "versions": ["_epoch"]}
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
 class LeadIngest:
-    """Stores of one ingestion pipeline: raw rows, scored rows and per-run versions."""
+    """Stores of one ingestion pipeline: raw rows, scored rows and per-run versions.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_SPIN_BUCKETS):
+    They belong to one stream checkpoint, whose epochs they count.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_SPIN_BUCKETS, compact_every: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.raw_path = f"{self.root}/raw"
-        self.scored_path = f"{self.root}/scored"
-        self.versions_path = f"{self.root}/versions"
+        self.buckets, self.compact_every = buckets, compact_every
+
+    def generation(self) -> tuple[int, int]:
+        """The current generation and the last epoch that it was compacted from."""
+        path = f"{self.root}/generations"
+        if not path_exists(self.spark, path):
+            return 0, -1
+        row = self.spark.read.schema(GENERATION_SCHEMA).parquet(path).agg(F.max(F.struct("generation", "through"))).first()[0]
+        return row["generation"], row["through"]
+
+    def _path(self, table: str, generation: int | None = None) -> str:
+        number = self.generation()[0] if generation is None else generation
+        return f"{self.root}/{table}" if number == 0 else f"{self.root}/compacted-{number % 2}/{table}"
 
     # -- the micro-batch step -------------------------------------------
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        generation, through = self.generation()
+        if epoch_id <= through:  # a repeated epoch that was complete before the stores were compacted
+            return
+        raw_path, scored_path, versions_path = (self._path(t, generation) for t in TABLES)
         epoch = F.lit(int(epoch_id)).cast("long")
         raw = cut_lineage(
             batch.select(*RAW_COLUMNS)
@@ -92,19 +117,18 @@ class LeadIngest:
         salt = F.pmod(F.xxhash64("seq"), F.lit(8))
         _overwrite_partitions(
             raw.drop("_spin").withColumn("_epoch", epoch).repartition("spin_bucket", salt).sortWithinPartitions("spin"),
-            self.raw_path,
-            "spin_bucket",
-            "_epoch",
+            raw_path,
+            *TABLES["raw"],
         )
         runs = raw.select(F.col("_spin").alias("spin_key")).distinct()
-        stored = self.spark.read.parquet(self.raw_path).filter(F.col("spin_bucket").isin(buckets))
+        stored = self.spark.read.parquet(raw_path).filter(F.col("spin_bucket").isin(buckets))
         stored = stored.withColumn("spin_key", normalize_text("spin")).join(runs, "spin_key", "left_semi")
         scored = cut_lineage(
             scored_leads(stored.select(*RAW_COLUMNS))
             .withColumn("spin_bucket", spin_bucket("spin", self.buckets))
             .withColumn("_epoch", epoch)
         )
-        _overwrite_partitions(scored, self.scored_path, "spin_bucket", "_epoch")
+        _overwrite_partitions(scored, scored_path, *TABLES["scored"])
         figures = scored.groupBy("spin").agg(
             F.count(F.lit(1)).alias("leads"),
             F.count_if(F.col("priority") == "Hot").alias("hot"),
@@ -120,7 +144,39 @@ class LeadIngest:
             *[F.coalesce(F.col(c), F.lit(0)).cast(VERSION_SCHEMA[c].dataType).alias(c) for c in FIGURES],
             epoch.alias("_epoch"),
         )
-        _overwrite_partitions(versions, self.versions_path, "_epoch")
+        _overwrite_partitions(versions, versions_path, *TABLES["versions"])
+        if epoch_id - through >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> bool:
+        """Rewrite the stores with each run once, in its latest version; False if no epoch was added since.
+
+        Not to be called while a batch is being processed. Stopped half-way, the
+        stores read as before, and the next call does it all.
+        """
+        generation, before = self.generation()
+        versions = self.latest_versions()
+        through = versions.agg(F.max("_epoch")).first()[0]
+        if through is None or through <= before:
+            return False
+        # Raw rows of a later epoch are those of a batch that didn't finish; it will be repeated.
+        raw = self.spark.read.parquet(self._path("raw", generation)).filter(F.col("_epoch") <= through)
+        rows = {"raw": raw, "scored": self._current_rows(), "versions": versions}
+        salt = F.pmod(F.xxhash64("seq"), F.lit(8))
+        for table, keys in TABLES.items():
+            dealt = rows[table] if table == "versions" else rows[table].repartition("spin_bucket", salt).sortWithinPartitions("spin")
+            dealt = dealt.withColumn("_epoch", F.lit(through).cast("long"))
+            self._replace(dealt, self._path(table, generation + 1), keys)
+        done = self.spark.createDataFrame([(generation + 1, through)], GENERATION_SCHEMA)
+        done.coalesce(1).write.mode("append").parquet(f"{self.root}/generations")
+        for table, keys in TABLES.items():  # earlier generations give up their rows
+            for earlier in {self._path(table, 0), self._path(table, generation)}:
+                if path_exists(self.spark, earlier):
+                    self._replace(self.spark.read.parquet(earlier).limit(0), earlier, [])
+        return True
+
+    def _replace(self, df: DataFrame, path: str, keys: list[str]) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path)
 
     # -- running it ------------------------------------------------------
     def start(self, source: str, checkpoint: str, trigger: str | None = DEFAULT_REFRESH, files_per_batch: int | None = None):
@@ -137,19 +193,22 @@ class LeadIngest:
     # -- reading the results ----------------------------------------------
     def latest_versions(self) -> DataFrame:
         """One row per run ingested so far: its latest epoch and figures."""
-        if not path_exists(self.spark, self.versions_path):
+        path = self._path("versions")
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], VERSION_SCHEMA)
-        v = self.spark.read.parquet(self.versions_path)
+        v = self.spark.read.parquet(path)
         newest = F.max("_epoch").over(Window.partitionBy("spin"))
         return v.withColumn("_newest", newest).filter(F.col("_epoch") == F.col("_newest")).drop("_newest")
 
     def scored(self) -> DataFrame:
         """Scored rows of every run ingested so far (each run as of its latest re-clean)."""
-        if not path_exists(self.spark, self.scored_path):
+        if not path_exists(self.spark, self._path("scored")):
             return self.spark.createDataFrame([], SCORED_LEADS_SCHEMA)
-        rows = self.spark.read.parquet(self.scored_path)
+        return self._current_rows().select(*SCORED_COLUMNS)
+
+    def _current_rows(self) -> DataFrame:
         current = self.latest_versions().select("spin", "_epoch")
-        return rows.join(current, ["spin", "_epoch"], "left_semi").select(*SCORED_COLUMNS)
+        return self.spark.read.parquet(self._path("scored")).join(current, ["spin", "_epoch"], "left_semi")
 
     def live_stats(self) -> DataFrame:
         """The dashboard headline figures of everything ingested so far (zeros before any row)."""

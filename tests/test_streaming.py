@@ -6,6 +6,7 @@ import os
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from leadsmith.operators import events as ev
@@ -130,6 +131,41 @@ def test_ingest_matches_batch_after_restart(spark, small, scratch):
     assert (stats.total_leads, stats.avg_score, stats.avg_completeness) == tuple(want)
 
 
+def _files(folder):
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
+
+
+def test_compacted_stores_read_the_same_and_go_on(spark, small, scratch, monkeypatch):
+    raw = read_table(spark, small, "raw_leads")
+    parts = [raw.filter(F.col("seq") % 5 == i) for i in range(5)]
+    ingest = LeadIngest(spark, scratch, buckets=2)
+    assert not ingest.compact()
+    for epoch in range(3):
+        ingest.process_batch(parts[epoch], epoch)
+    so_far = scored_leads(raw.filter(F.col("seq") % 5 < 3))
+
+    # Stopped after the first table was rewritten.
+    replace, calls = LeadIngest._replace, []
+    monkeypatch.setattr(LeadIngest, "_replace", lambda self, *a: calls.append(a) or (replace(self, *a) if len(calls) < 2 else 1 / 0))
+    with pytest.raises(ZeroDivisionError):
+        ingest.compact()
+    assert _same(ingest.scored(), so_far)
+    monkeypatch.undo()
+    assert ingest.compact() and not ingest.compact()
+    assert _same(ingest.scored(), so_far) and ingest.live_stats().first().total_leads == so_far.count()
+    stored = spark.read.parquet(ingest._path("scored"))
+    assert stored.count() == so_far.count() and spark.read.parquet(f"{scratch}/scored").count() == 0
+
+    ingest.process_batch(parts[2], 2)  # the last epoch again: it was complete
+    ingest.process_batch(parts[3], 3)
+    assert ingest.compact()
+    files = _files(scratch)
+    ingest.compact_every = 1
+    ingest.process_batch(parts[4], 4)
+    assert _same(ingest.scored(), scored_leads(raw))
+    assert ingest.generation() == (3, 4) and _files(scratch) <= files + 8
+
+
 def test_snapshot_replay_gives_the_same_table(spark, scratch):
     from leadsmith.streaming.sinks import KeyedSnapshot
 
