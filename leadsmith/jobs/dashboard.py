@@ -71,6 +71,12 @@ def completeness_histogram(spark: SparkSession, base: str) -> DataFrame:
     return d.completeness_histogram(_conformed(spark, base))
 
 
+def dashboard_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """The headline figures and both charts for all leads, each run and each country."""
+    export = read_scored_export(spark, table_path(base, "scored_history"))
+    return d.figures_by_group(d.conform_scored(export, ["country"]))
+
+
 def distinct_spins(spark: SparkSession, base: str) -> DataFrame:
     """Distinct non-blank run names, in code-point order."""
     return d.distinct_spins(_conformed(spark, base))

@@ -10,12 +10,14 @@ predicates over the conformed table, so Catalyst pushes the comparisons on
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.sql_text import strip_sql
 from ..functions.text import absolute_link, py_strip, round_half_up, strip_text
 from ..operators.ordering import Positioned, stretch, with_position
 from ..schemas import CONFORMED_TEXT_COLUMNS, EXPORT_HEADERS, LEGACY_SPIN, PRIORITIES, SCORED_CSV_HEADERS
@@ -79,18 +81,18 @@ def coerce_number(c: str) -> Column:
     return F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
 
 
-def conform_scored(df: DataFrame) -> DataFrame:
+def conform_scored(df: DataFrame, more_text: Sequence[str] = ()) -> DataFrame:
     """Conform an earlier scored export without numbering it.
 
     The 15 text fields: null to '' and strip (no sentinel step). Score and
     completeness to numbers. A priority other than exactly Hot, Warm or Cold
     becomes Cold. Score columns may carry their display headers. Missing columns are added: spin as ``Legacy Run``, text as '',
-    numbers as 0.
+    numbers as 0. ``more_text`` names further text columns to keep.
     """
     df = df.withColumnsRenamed({header: c for c, header in SCORED_CSV_HEADERS.items()})
     present = set(df.columns)
     out = []
-    for c in ["seq", *CONFORMED_TEXT_COLUMNS, "contact_completeness", "lead_score"]:
+    for c in ["seq", *CONFORMED_TEXT_COLUMNS, *more_text, "contact_completeness", "lead_score"]:
         if c == "seq":
             out.append(F.col("seq").cast("long").alias("seq") if "seq" in present else F.lit(None).cast("long").alias("seq"))
         elif c in ("contact_completeness", "lead_score"):
@@ -273,31 +275,55 @@ def absolute_links(conformed: DataFrame) -> DataFrame:
     return conformed.select("id", *[absolute_link(c).alias(c) for c in ["website", "instagram", "facebook", "linkedin"]])
 
 
-def dashboard_figures(conformed: DataFrame) -> DataFrame:
-    """Every headline figure and chart count of the dashboard in one aggregate pass."""
+def figure_aggregates() -> list[Column]:
+    """Every headline figure and chart count of the dashboard."""
     score, comp = F.col("lead_score"), F.col("contact_completeness")
-    aggs = [
-        F.count(F.lit(1)).alias("total_leads"),
+    return [
+        F.count("lead_score").alias("total_leads"),
         *[F.count_if(F.col("priority") == p).alias(f"{p.lower()}_leads") for p in PRIORITIES],
         F.avg(score).alias("_avg_score"),
         F.avg(comp).alias("_avg_completeness"),
         *[F.count_if(score.between(lo, hi)).alias(f"score_{i}") for i, (_, lo, hi) in enumerate(SCORE_BUCKETS)],
         *[F.count_if(comp.between(lo, hi)).alias(f"comp_{i}") for i, (_, lo, hi) in enumerate(COMPLETENESS_BUCKETS)],
     ]
-    return conformed.agg(*aggs)
+
+
+def dashboard_figures(conformed: DataFrame) -> DataFrame:
+    return conformed.agg(*figure_aggregates())
+
+
+def _headline() -> list[Column | str]:
+    means = [F.coalesce(round_half_up(f"_{c}"), F.lit(0.0)).alias(c) for c in ("avg_score", "avg_completeness")]
+    return ["total_leads", *[f"{p.lower()}_leads" for p in PRIORITIES], *means]
 
 
 def lead_stats(conformed: DataFrame) -> DataFrame:
-    f = dashboard_figures(conformed)
-    return f.select(
-        (F.col("total_leads") > 0).alias("has_data"),
-        "total_leads",
-        "hot_leads",
-        "warm_leads",
-        "cold_leads",
-        F.coalesce(round_half_up("_avg_score"), F.lit(0.0)).alias("avg_score"),
-        F.coalesce(round_half_up("_avg_completeness"), F.lit(0.0)).alias("avg_completeness"),
+    return dashboard_figures(conformed).select((F.col("total_leads") > 0).alias("has_data"), *_headline())
+
+
+def _bucket_column(chart: str, label: str) -> str:
+    return f"{chart}_{label.rstrip('%').replace('-', '_')}"
+
+
+def figures_by_group(conformed: DataFrame, groups: Sequence[str] = ("spin", "country")) -> DataFrame:
+    """The headline figures and both charts for all leads and for each value of every group column, in one pass.
+
+    ``level`` is ``all`` or the column, ``value`` its value. Without leads only the row for all is left, with zeros.
+    """
+    # A row of nulls counts nowhere, but gives an empty table its row for all.
+    nothing = conformed.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in conformed.schema])
+    rows = conformed.unionByName(nothing)
+    level, value = F.lit("all"), F.lit("")
+    for c in groups:
+        level, value = F.when(F.grouping(c) == 0, F.lit(c)).otherwise(level), F.when(F.grouping(c) == 0, F.col(c)).otherwise(value)
+    figures = rows.groupingSets([[], *[[F.col(c)] for c in groups]], *[F.col(c) for c in groups]).agg(
+        level.alias("level"), value.alias("value"), *figure_aggregates()
     )
+    charts = [("score", SCORE_BUCKETS, "score"), ("comp", COMPLETENESS_BUCKETS, "completeness")]
+    counts = [
+        F.col(f"{short}_{i}").alias(_bucket_column(chart, b[0])) for short, buckets, chart in charts for i, b in enumerate(buckets)
+    ]
+    return figures.filter("level = 'all' OR total_leads > 0").select("level", "value", *_headline(), *counts)
 
 
 def _unpivot(figures: DataFrame, labels: list[str], cols: list[str], name: str) -> DataFrame:
@@ -326,8 +352,6 @@ def distinct_spins(conformed: DataFrame) -> DataFrame:
 
 
 def _strip_all_sql() -> str:
-    from ..functions.sql_text import strip_sql
-
     cols = []
     for c in CONFORMED_TEXT_COLUMNS:
         if c == "priority":
@@ -401,6 +425,24 @@ SELECT count(*) > 0 AS has_data, CAST(count(*) AS BIGINT) AS total_leads,
 FROM ({CONFORMED_SQL})
 """
 
+_COUNTS_SQL = ", ".join(
+    f"CAST(count(*) FILTER (WHERE {c} BETWEEN {lo} AND {hi}) AS BIGINT) AS {_bucket_column(chart, label)}"
+    for c, chart, buckets in (("lead_score", "score", SCORE_BUCKETS), ("contact_completeness", "completeness", COMPLETENESS_BUCKETS))
+    for label, lo, hi in buckets
+)
+
+# figures_by_group: the headline figures and charts for all leads, each run and each country.
+FIGURES_BY_GROUP_SQL = f"""
+WITH c AS (SELECT c.*, h.country FROM ({CONFORMED_SQL}) c JOIN (SELECT seq, {strip_sql("country")} AS country FROM scored_history) h USING (seq)),
+g AS (SELECT 'all' AS level, '' AS value, * FROM c UNION ALL SELECT 'spin', spin, * FROM c UNION ALL SELECT 'country', country, * FROM c)
+SELECT level, value, CAST(count(*) AS BIGINT) AS total_leads,
+       CAST(count(*) FILTER (WHERE priority = 'Hot') AS BIGINT) AS hot_leads,
+       CAST(count(*) FILTER (WHERE priority = 'Warm') AS BIGINT) AS warm_leads,
+       CAST(count(*) FILTER (WHERE priority = 'Cold') AS BIGINT) AS cold_leads,
+       round(avg(lead_score), 1) AS avg_score, round(avg(contact_completeness), 1) AS avg_completeness, {_COUNTS_SQL}
+FROM g GROUP BY level, value
+"""
+
 # priority_distribution: the three priorities with their counts, zeros kept.
 PRIORITY_DISTRIBUTION_SQL = f"""
 SELECT p.priority, CAST(count(c.priority) AS BIGINT) AS leads

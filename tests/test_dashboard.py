@@ -9,6 +9,7 @@ import os
 from oracle import assert_same
 from pyspark.sql import functions as F
 
+from leadsmith.jobs import dashboard
 from leadsmith.operators import dashboard as d
 from leadsmith.operators import ordering
 from leadsmith.schemas import SCORED_HISTORY_SCHEMA
@@ -116,6 +117,18 @@ def test_reference_sql(spark, small, odd):
         assert_same(d.distinct_spins(conformed), d.DISTINCT_SPINS_SQL, base)
 
 
+def test_figures_by_group(spark, small, odd, scratch):
+    for base in (small, odd):
+        assert_same(dashboard.dashboard_by_group(spark, base), d.FIGURES_BY_GROUP_SQL, base)
+    export = d.conform_scored(read_scored_export(spark, f"{odd}/scored_history.parquet"), ["country"])
+    figures = d.figures_by_group(export).collect()
+    spin = next(r for r in figures if r.level == "spin" and r.total_leads > 1)
+    alone = d.lead_stats(export.filter(F.col("spin") == spin.value)).first()
+    assert tuple(spin)[2:8] == tuple(alone)[1:]
+    nothing = dashboard.dashboard_by_group(spark, scratch).collect()
+    assert [tuple(r) for r in nothing] == [("all", "", 0, 0, 0, 0, 0.0, 0.0, *[0] * 9)]
+
+
 def test_search_is_literal_by_default(spark):
     df = d.number_rows(d.conform_scored(_export(spark, [(1, "A.B", "50", "50", "Hot", ""), (2, "AxB", "50", "50", "Hot", "")])))
     assert [r.seq for r in d.filter_leads(df, d.LeadFilter(search=" a.b ")).collect()] == [1]
