@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions import emails as em
 from ..functions.sql_text import WS_SQL
-from ..functions.text import url_file_key
 from ..operators import cities as ct
 from ..operators import extract as ex
 from ..operators import planning as pl
@@ -19,6 +18,7 @@ from ..plans import collection
 from ..plans import multi_job as e4
 from ..plans import pages_to_leads as e3
 from ..session import cut_lineage, work_path
+from ..sources import archive
 from ..sources.scored import read_scored_export
 from ..sources.tables import read_table, table_path
 
@@ -104,14 +104,11 @@ def page_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, base: str) -> DataFrame:
-    """source, page_id, key, has_html for every archived page (write with ``sources.archive``)."""
-    out = None
+    """Store every page under its file key in an archive table in the work folder; what it holds, without the pages."""
+    path = work_path(spark, "page-archive")
     for source, table in (("search", "search_pages"), ("listing", "listing_pages"), ("site", "site_pages")):
-        df = _t(spark, base, table).select(
-            F.lit(source).alias("source"), "page_id", url_file_key("url").alias("key"), F.col("html").isNotNull().alias("has_html")
-        )
-        out = df if out is None else out.unionByName(df)
-    return out
+        archive.write_archive(archive.archive_rows(_t(spark, base, table), source), path)
+    return spark.read.parquet(path).select("source", "page_id", "key", F.col("html").isNotNull().alias("has_html"))
 
 
 # -- city lists -------------------------------------------------------------

@@ -52,9 +52,15 @@ def predict_types(model: PipelineModel, leads: DataFrame) -> DataFrame:
 
 
 def classify_missing_types(leads: DataFrame) -> DataFrame:
-    """Train on leads with a business type; predict one for every lead without."""
-    model = train_type_model(leads)
-    return predict_types(model, leads.filter(F.col("business_type") == ""))
+    """Train on leads with a business type; predict one for every lead without.
+
+    If no lead has one, there is nothing to learn from and all predictions are null.
+    """
+    unknown = leads.filter(F.col("business_type") == "")
+    if leads.filter(F.col("business_type") != "").isEmpty():
+        nothing = F.lit(None).cast("string").alias("predicted_type"), F.lit(None).cast("double").alias("confidence")
+        return unknown.select("seq", "business_name", *nothing)
+    return predict_types(train_type_model(leads), unknown)
 
 
 def held_out_accuracy(leads: DataFrame, fraction: float = 0.2, seed: int = 7) -> float:

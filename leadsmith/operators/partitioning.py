@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 
 
+def _shuffles(node) -> bool:
+    """Whether a physical plan has a shuffle in it."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return _shuffles(node.initialPlan())
+    children = node.children()
+    return node.nodeName() == "Exchange" or any(_shuffles(children.apply(i)) for i in range(children.size()))
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy work at least one task per core.
 
@@ -19,7 +25,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    if re.search(r"(?<!Broadcast)Exchange", df._jdf.queryExecution().executedPlan().toString()):
+    if _shuffles(df._jdf.queryExecution().executedPlan()):
         return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:

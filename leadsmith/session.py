@@ -56,9 +56,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with its file system. One without a scheme lies where Spark puts it, on the default file system."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    return hadoop.Path(path).makeQualified(hadoop.FileSystem.getDefaultUri(conf), hadoop.Path("/")).toString()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique path under the shared work folder for one job's output."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
+    """A fresh, unique address under the shared work folder for one job's output, the same for Spark and Python."""
+    base = full_address(spark, ensure_checkpoint_dir(spark)).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -230,3 +230,32 @@ def test_long_chains_are_one_component(spark):
     edges = spark.range(500).selectExpr("id as src", "id + 1 as dst")
     labels = clusters.connected_components(edges).collect()
     assert len(labels) == 501 and {r.label for r in labels} == {0}
+
+
+def test_work_files_have_one_address_for_spark_and_python(spark):
+    from leadsmith.session import full_address
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    try:
+        conf.set("fs.defaultFS", "hdfs://127.0.0.1:9")
+        assert full_address(spark, "/shared/work") == "hdfs://127.0.0.1:9/shared/work"
+        assert full_address(spark, "file:///shared/work").startswith("file:")
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
+def test_no_known_business_type_gives_no_prediction(spark):
+    from leadsmith.operators.classify import classify_missing_types
+
+    columns = "seq long, business_name string, website string, address string, business_type string"
+    leads = spark.createDataFrame([(1, "A", "", "", "")], columns)
+    assert [tuple(r) for r in classify_missing_types(leads).collect()] == [(1, "A", None, None)]
+    assert classify_missing_types(leads.filter("false")).count() == 0
+
+
+def test_a_folder_named_exchange_is_no_shuffle(spark, scratch):
+    from leadsmith.operators.partitioning import spread
+
+    spark.range(10).coalesce(1).write.parquet(f"{scratch}/Exchange")
+    assert spread(spark.read.parquet(f"{scratch}/Exchange"), 4).rdd.getNumPartitions() == 4
