@@ -5,8 +5,9 @@ rendered once as the prompt. What follows is each side's completion, with the
 spans of the assistant's words: only these count in the loss.
 
 Turns are read in order of their number, then role and text where numbers are
-missing or repeat. Null roles and texts are empty. A conversation that only one
-side has gives no pair; equal conversations give two empty completions.
+missing or repeat. Null roles and texts are empty. Turns without a conversation's
+id can't be told apart and are left out. A conversation that only one side has
+gives no pair; equal conversations give two empty completions.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def conversations(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     ordered = F.array_sort(F.collect_list(turn))
-    return turns.groupBy(F.col(id_col).alias("id")).agg(
+    return turns.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
         F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns")
     )
 

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -61,12 +62,8 @@ KEPT = ARTICLE | {"html", "body"}
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
 SCOPES = frozenset("ul ol dl table html body div article section main".split())
 _NUMBERS = re.compile(r"[0-9]+")
-#: Elements nested deeper count as children of the last one above, as in browsers.
-MAX_DEPTH = 200
-#: Where both of two matched nodes have more children than this, they are aligned piece by piece.
-WIDE = 64
-#: Trees written in more characters than this don't stand for their host if it has others.
-HOST_TREE_CHARS = 1 << 16
+#: The share of a host's pages whose trees are no larger than the one that stands for the host.
+HOST_TREE_SHARE = 0.9
 #: Fingerprints of texts that have little in common differ in about 32 of 64 bits.
 DIFFERENT_BITS = 16
 #: A slot that fewer than one in so many pages of the host have is no template: two pages may share a quotation.
@@ -79,7 +76,7 @@ class PageText(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         #: Parent and kind of each node, parents first; texts have no kind.
-        self.parents, self.kinds, self.depths = [-1], ["/"], [0]
+        self.parents, self.kinds = [-1], ["/"]
         #: Elements left out unless they hold most of the text, each with the one around it.
         self.doubtful = [0]
         self.articles = 0
@@ -91,11 +88,8 @@ class PageText(HTMLParser):
         self.place = self.open[0]
 
     def node(self, parent: int, kind: str) -> int:
-        if self.depths[parent] >= MAX_DEPTH:
-            parent = self.parents[parent]
         self.parents.append(parent)
         self.kinds.append(kind)
-        self.depths.append(self.depths[parent] + 1)
         return len(self.kinds) - 1
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -197,6 +191,10 @@ class Tree:
         for node, parent in enumerate(parents[1:], 1):
             self.children[parent].append(node)
         self.sizes, self.shapes = [1] * len(parents), [0] * len(parents)
+        depths = [0] * len(parents)
+        for node, parent in enumerate(parents[1:], 1):
+            depths[node] = depths[parent] + 1
+        self.height = max(depths)
         for node in range(len(parents) - 1, -1, -1):
             below = self.children[node]
             self.sizes[node] += sum(self.sizes[c] for c in below)
@@ -208,6 +206,8 @@ class Matching:
 
     def __init__(self, a: Tree, b: Tree):
         self.a, self.b = a, b
+        # Each level takes four calls; calls between Python functions need no stack of the machine.
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 1000 + 4 * min(a.height, b.height)))
         self.known: dict[tuple[int, int], int] = {}
 
     def size(self, x: int, y: int) -> int:
@@ -233,29 +233,34 @@ class Matching:
         equal = [*zip(xs[:start], ys[:start], strict=True), *zip(xs[len(xs) - end :], ys[len(ys) - end :], strict=True)]
         found = [(x, y, self.a.sizes[x]) for x, y in equal]
         xs, ys = xs[start : len(xs) - end], ys[start : len(ys) - end]
-        pieces = -(-min(len(xs), len(ys)) // WIDE)
-        for i in range(pieces):
-            cut = [side[len(side) * i // pieces : len(side) * (i + 1) // pieces] for side in (xs, ys)]
-            found += self.best(*cut)
-        return found
+        return found + self.best(xs, ys)
+
+    def totals(self, xs: list[int], ys: list[int]) -> list[int]:
+        """How many nodes match at best between xs and the first 0, 1, 2, ... of ys."""
+        above = [0] * (len(ys) + 1)
+        for x in xs:
+            line = [0]
+            for j, y in enumerate(ys):
+                n = self.size(x, y)
+                line.append(max(above[j + 1], line[j], above[j] + n if n else 0))
+            above = line
+        return above
 
     def best(self, xs: list[int], ys: list[int]) -> list[tuple[int, int, int]]:
-        sizes = [[self.size(x, y) for y in ys] for x in xs]
-        total = [[0] * (len(ys) + 1)]
-        for row in sizes:
-            above, line = total[-1], [0]
-            for j, n in enumerate(row):
-                line.append(max(above[j + 1], line[j], above[j] + n if n else 0))
-            total.append(line)
-        found, i, j = [], len(xs), len(ys)
-        while i and j:
-            if total[i][j] == total[i - 1][j]:
-                i -= 1
-            elif total[i][j] == total[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                found.append((xs[i], ys[j], sizes[i][j]))
+        """The best alignment of two whole lists, by halving the first, so that memory grows with their length only."""
+        found, todo = [], [(xs, ys)]
+        while todo:
+            xs, ys = todo.pop()
+            if not xs or not ys:
+                continue
+            if len(xs) == 1:
+                n, _, y = max((self.size(xs[0], y), -i, y) for i, y in enumerate(ys))
+                found += [(xs[0], y, n)] if n else []
+                continue
+            half = len(xs) // 2
+            ahead, behind = self.totals(xs[:half], ys), self.totals(xs[half:][::-1], ys[::-1])
+            cut = max(range(len(ys) + 1), key=lambda i: ahead[i] + behind[len(ys) - i])
+            todo += [(xs[:half], ys[:cut]), (xs[half:], ys[cut:])]
         return found
 
 
@@ -323,9 +328,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         return [*batch.columns[:4], trees, blocks, list(map(number, texts)), list(map(fingerprint, texts)), digests]
 
     trees = stored(map_batches(rows, types | more, read), "page-trees")
+    # A tree that is among the larger ones has partners for most nodes; the largest of many may be an odd page.
     size = F.length("tree")
-    rank = F.struct(F.when(size <= HOST_TREE_CHARS, size).otherwise(-size), "page")
-    hosts = trees.groupBy("host").agg(F.max_by("tree", rank).alias("host_tree"), F.count(F.lit(1)).alias("host_pages"))
+    sizes = trees.groupBy("host").agg(F.percentile_approx(size, HOST_TREE_SHARE).alias("size"), F.count(F.lit(1)).alias("host_pages"))
+    hosts = trees.join(sizes, "host").filter(size == F.col("size")).groupBy("host").agg(
+        F.max_by("tree", "page").alias("host_tree"), F.first("host_pages").alias("host_pages")
+    )
     hosts = stored(hosts, "host-trees")
 
     def align(batch: pa.RecordBatch) -> list:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import random
 import base64
 import hashlib
 
@@ -141,3 +143,42 @@ def test_repeated_vectors_take_one_place(spark):
     got = mtree.top_products(df, F.col("vec_id") == 30, k=5).orderBy(F.desc("score")).collect()
     assert [(r.rank, r.id) for r in got if r.score > 0] == [(n + 1, 29 - n) for n in range(5)]
     assert [(r.rank, r.id) for r in got if r.score < 0] == [(n + 1, n + 1) for n in range(5)]
+
+
+def plain_matching(a, b, x=0, y=0):
+    """Simple tree matching as it is defined, over whole lists of children."""
+    if a.kinds[x] != b.kinds[y]:
+        return 0
+    table = [[0] * (len(b.children[y]) + 1)]
+    for c in a.children[x]:
+        row = [0]
+        for j, d in enumerate(b.children[y]):
+            row.append(max(row[j], table[-1][j + 1], table[-1][j] + plain_matching(a, b, c, d)))
+        table.append(row)
+    return table[-1][-1] + 1
+
+
+def some_tree(pick, nodes):
+    parents = [-1, *[pick.randrange(max(0, i - 12), i) for i in range(1, nodes)]]
+    return wrappers.Tree(json.dumps([parents, ["/", *pick.choices("abc", k=nodes - 1)]]))
+
+
+def test_tree_matching_against_its_definition():
+    pick = random.Random(2)
+    for _ in range(150):
+        a, b = (some_tree(pick, pick.randint(1, 40)) for _ in range(2))
+        found = wrappers.Matching(a, b)
+        assert found.size(0, 0) == plain_matching(a, b)
+        pairs = sorted((x, y) for x, y, _ in found.pairs(a.children[0], b.children[0]))
+        assert len({x for x, _ in pairs}) == len(pairs) and [y for _, y in pairs] == sorted({y for _, y in pairs})
+
+
+def test_long_lists_and_deep_pages_are_matched_whole():
+    def siblings(kinds):
+        return wrappers.Tree(json.dumps([[-1] + [0] * len(kinds), ["/", *kinds]]))
+
+    kinds = random.Random(3).choices("abcdefgh", k=300)
+    found = wrappers.Matching(siblings(kinds), siblings([*kinds[60:], "z"]))
+    assert found.size(0, 0) == 241
+    deep = [wrappers.Tree(wrappers.page_tree("<div>" * 3000 + text + "</div>" * 3000 + more)[0]) for text, more in (("a", ""), ("b", "<p>c"))]
+    assert max(deep[0].sizes) == 3002 and wrappers.Matching(*deep).size(0, 0) == 3002
