@@ -2,6 +2,11 @@
 
 STAGES run in order; each gets what the one before kept. ``run`` stores every
 stage's result in the shared work folder and returns the last one.
+
+All columns of the documents pass through unchanged, whatever their names; only
+``text`` and, where there is one, its length ``n_chars`` change with the secrets.
+Null texts are empty: the quality rules drop them. Repeated rows are copies. An
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,7 +24,16 @@ from leadsmith.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop the documents that fail the corpus quality policy."""
-    return quality.ledger(docs).filter(~quality.rejected(quality.CORPUS_POLICY)).select(*docs.columns)
+    rows = quality.ledger(docs.select(F.struct("*").alias("document"), "text"))
+    return rows.filter(~quality.rejected(quality.CORPUS_POLICY)).select("document.*")
+
+
+def unused_name(name: str, docs: DataFrame) -> str:
+    """The name, made longer until no column has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -29,17 +43,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     repeat. A row without an id is kept if no row of its group has one.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    keyed = stored(docs.withColumn("key", key), "numbered-documents")
-    groups = simhash.near_duplicates(keyed, id_col="key")
-    first = groups.filter("id.row = component_id.row").select("id.row")
-    return keyed.withColumn("row", F.col("key.row")).join(first, "row", "left_semi").select(*docs.columns)
+    name = unused_name("key", docs)
+    keyed = stored(docs.withColumn(name, key), "numbered-documents")
+    groups = simhash.near_duplicates(keyed, id_col=name)
+    first = groups.filter("id.row = component_id.row").select(F.col("id.row").alias("kept"))
+    return keyed.alias("d").join(first.alias("f"), F.col(f"d.{name}.row") == F.col("f.kept"), "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
     ledger = secrets.ScanLedger(spark, work_path(spark, "secret-ledger"))
     clean = secrets.redact(docs, ledger.scan(docs, secrets.CREDENTIALS))
-    return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
