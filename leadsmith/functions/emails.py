@@ -59,6 +59,12 @@ def first_contact_email(html: str | Column) -> Column:
     return F.coalesce(F.try_element_at(good, F.lit(1)), F.lit(""))
 
 
+def first_business_email(html: str | Column) -> Column:
+    """First match that is neither a placeholder address nor an image file name; '' if none."""
+    good = F.filter(email_matches(html), lambda x: ~is_placeholder(x) & looks_valid(x))
+    return F.coalesce(F.try_element_at(good, F.lit(1)), F.lit(""))
+
+
 def first_email(html: str | Column) -> Column:
     """First match of any kind; '' if none."""
     return F.coalesce(F.try_element_at(email_matches(html), F.lit(1)), F.lit(""))

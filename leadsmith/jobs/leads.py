@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, classify, clusters, enrich, history, profiles, webhook
+from ..operators import contact_history as periods
 from ..operators import dashboard as d
 from ..operators.clean import cleaning_report, normalize_leads
 from ..plans import clean_and_score as e1
+from ..plans import coverage
+from ..plans.backfill import FILLED_FIELDS, run_backfill
+from ..plans.refresh import refresh
 from ..functions.sql_text import norm_sql
 from ..schemas import LEAD_TEXT_COLUMNS, LEGACY_SPIN
-from ..session import cut_lineage
+from ..session import cut_lineage, work_path
 from ..sources.leads import read_raw_leads
 from ..sources.scored import read_scored_export
-from ..sources.tables import table_path
+from ..sources.tables import read_table, table_path
+from .pages import resolve_cities
 
 
 def raw_leads(spark: SparkSession, base: str) -> DataFrame:
@@ -53,6 +60,31 @@ def merge_with_history(spark: SparkSession, base: str) -> DataFrame:
     return history.merge_with_history(old, _survivors(spark, base))
 
 
+def backfill_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """The scored leads with missing emails and social links filled from their websites, stored in the work folder."""
+    filled = run_backfill(spark, _survivors(spark, base), read_table(spark, base, "site_pages"), work_path(spark, "filled-leads"))
+    return filled.select(
+        "seq", "business_name", "spin", "phone", "website", *FILLED_FIELDS, "filled", "old_score", "lead_score", "priority"
+    )
+
+
+def contact_history(spark: SparkSession, base: str) -> DataFrame:
+    """The periods in which each business had a phone, website, email and address."""
+    return periods.contact_history(raw_leads(spark, base))
+
+
+def market_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Leads, Hot leads and latest request of every requested type in every listed city."""
+    return coverage.market_coverage(read_table(spark, base, "scrape_jobs"), resolve_cities(spark, base), _survivors(spark, base))
+
+
+def full_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The scored list after the whole chain has run on the archive, with its files in the work folder."""
+    folder = work_path(spark, "refresh")
+    refresh(spark, base, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return spark.read.parquet(f"{folder}/scored").select(*e1.SCORED_COLUMNS, "score_rank", "source")
+
+
 def business_profiles(spark: SparkSession, base: str) -> DataFrame:
     """One contact record per business over all runs, gaps filled from its other rows, scored anew."""
     return profiles.business_profiles(raw_leads(spark, base))

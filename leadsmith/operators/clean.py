@@ -75,18 +75,21 @@ def drop_blank_names(df: DataFrame) -> DataFrame:
     return df.filter(F.col("business_name") != "")
 
 
-def clean_leads(raw: DataFrame) -> DataFrame:
-    """Normalise, then the three in-run de-duplications, then drop blank names."""
+def drop_repeats(normalized: DataFrame) -> DataFrame:
+    """The three in-run de-duplications of normalised leads, then drop blank names."""
     return (
-        spread(raw)
-        .transform(normalize_leads)
-        .transform(dedupe_name_in_run)
+        normalized.transform(dedupe_name_in_run)
         .transform(dedupe_email_in_run)
         .transform(dedupe_phone_in_run)
         .transform(drop_blank_names)
     )
 
 
+def clean_leads(raw: DataFrame) -> DataFrame:
+    """Normalise, then drop repeated leads and blank names."""
+    return spread(raw).transform(normalize_leads).transform(drop_repeats)
+
+
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """Per normalised spin: rows entering cleaning and rows left after each stage.
 

@@ -7,6 +7,8 @@ a few short columns before any join, so no shuffle carries raw HTML.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,11 +83,11 @@ def last_social_links(links: Column) -> Column:
 # -- business websites ------------------------------------------------------
 
 
-def site_contacts(site_pages: DataFrame) -> DataFrame:
-    """page_id, url, fetched_at, email (first non-placeholder) and the first social links."""
+def site_contacts(site_pages: DataFrame, email: Callable[[str], Column] = em.first_contact_email) -> DataFrame:
+    """page_id, url, fetched_at, email (chosen by ``email``) and the first social links."""
     # The email is matched on the raw text JVM-side; only anchors cross to Python.
     with_email = spread(site_pages).select(
-        "page_id", "url", "fetched_at", "html", em.first_contact_email("html").alias("email")
+        "page_id", "url", "fetched_at", "html", email("html").alias("email")
     )
     parsed = parse_pages(with_email, ["anchors"])
     social = first_social_links(hrefs())

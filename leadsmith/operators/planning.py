@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +21,8 @@ SEARCH_SUFFIX = "?hl=en&gl=in"
 PLAN_COLUMNS = ["job_id", "city_pos", "city", "url"]
 
 
-def valid_jobs(jobs: DataFrame) -> DataFrame:
-    """job_id, stripped type and country, max_cities (null as 30), valid, reject_reason."""
+def valid_jobs(jobs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """job_id, stripped type and country, max_cities (null as 30), valid, reject_reason, and the columns ``keep``."""
     bt, country = strip_text("business_type"), strip_text("country")
     mc = F.coalesce(F.col("max_cities"), F.lit(DEFAULT_MAX_CITIES))
     reason = (
@@ -35,6 +37,7 @@ def valid_jobs(jobs: DataFrame) -> DataFrame:
         mc.cast("int").alias("max_cities"),
         reason.isNull().alias("valid"),
         reason.alias("reject_reason"),
+        *keep,
     )
 
 

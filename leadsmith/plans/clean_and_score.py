@@ -7,7 +7,7 @@ distributed sort, so no step runs in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.sql_text import norm_sql
@@ -15,7 +15,8 @@ from ..functions.text import round_half_up
 from ..operators.clean import clean_leads
 from ..operators.ordering import with_position
 from ..operators.score import score_leads
-from ..schemas import LEAD_TEXT_COLUMNS
+from ..schemas import LEAD_TEXT_COLUMNS, PRIORITIES
+from ..sources.leads import read_raw_leads, write_table
 
 SCORED_COLUMNS = ["seq", *LEAD_TEXT_COLUMNS, "has_website", "has_email", "has_social_media",
                   "contact_completeness", "lead_score", "priority"]
@@ -36,32 +37,23 @@ def clean_and_score(raw: DataFrame) -> DataFrame:
     return rank_by_score(scored_leads(raw)).select(*SCORED_COLUMNS, "score_rank")
 
 
-def run_clean_and_score(spark, raw_path: str, out_path: str) -> DataFrame:
+def write_ranked(scored: DataFrame, path: str) -> dict[str, int]:
+    """Replace the table at ``path`` with the ranked leads; returns rows_after, hot, warm and cold, counted while writing."""
+    counts = Observation()
+    priorities = [F.count_if(F.col("priority") == p).alias(p.lower()) for p in PRIORITIES]
+    write_table(rank_by_score(scored).observe(counts, F.count(F.lit(1)).alias("rows_after"), *priorities), path)
+    return counts.get
+
+
+def run_clean_and_score(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
     """Read the raw history (declared text schema), replace the scored table at ``out_path``, report the counts.
 
     An absent or empty history writes an empty, typed scored table. Returns the
-    one-row summary: rows before, rows after, Hot, Warm and Cold.
+    one-row summary: rows before (from the files' footers), rows after, Hot, Warm and Cold.
     """
-    from ..sources.leads import read_raw_leads, write_table
-
     raw = read_raw_leads(spark, raw_path)
-    ranked = clean_and_score(raw)
-    write_table(ranked, out_path)
-    return cleaning_summary(raw, spark.read.parquet(out_path))
-
-
-def cleaning_summary(raw: DataFrame, scored: DataFrame) -> DataFrame:
-    """One row: rows before cleaning, rows after, and Hot, Warm, Cold counts (one aggregate pass)."""
-    tagged = raw.select(F.lit(True).alias("_before"), F.lit(None).cast("string").alias("priority")).unionByName(
-        scored.select(F.lit(False).alias("_before"), "priority")
-    )
-    return tagged.agg(
-        F.count_if(F.col("_before")).alias("rows_before"),
-        F.count_if(~F.col("_before")).alias("rows_after"),
-        F.count_if(F.col("priority") == "Hot").alias("hot"),
-        F.count_if(F.col("priority") == "Warm").alias("warm"),
-        F.count_if(F.col("priority") == "Cold").alias("cold"),
-    )
+    counts = write_ranked(scored_leads(raw), out_path)
+    return spark.range(1).select(*[F.lit(n).cast("long").alias(c) for c, n in {"rows_before": raw.count(), **counts}.items()])
 
 
 def spin_summary(scored: DataFrame) -> DataFrame:
@@ -78,6 +70,25 @@ def spin_summary(scored: DataFrame) -> DataFrame:
 
 _NORMALISED = ",\n       ".join(f"{norm_sql(c)} AS {c}" for c in LEAD_TEXT_COLUMNS)
 
+_SCORED = """  SELECT *,
+    CASE WHEN website <> '' THEN 'Yes' ELSE 'No' END AS has_website,
+    CASE WHEN email <> '' THEN 'Yes' ELSE 'No' END AS has_email,
+    CASE WHEN instagram <> '' OR facebook <> '' OR linkedin <> '' THEN 'Yes' ELSE 'No' END AS has_social_media,
+    round(CAST((phone <> '')::INT + (website <> '')::INT + (email <> '')::INT + (instagram <> '')::INT
+          + (facebook <> '')::INT + (linkedin <> '')::INT AS DOUBLE) / 6 * 100, 2) AS contact_completeness,
+    CAST(20 * (phone <> '')::INT + 20 * (website <> '')::INT + 40 * (email <> '')::INT
+          + 10 * (instagram <> '')::INT + 5 * (facebook <> '')::INT + 5 * (linkedin <> '')::INT AS INTEGER) AS lead_score"""
+
+# Every normalised raw lead with its own score, as SQL over ``raw_leads``.
+ROWS_SCORED_SQL = f"""
+WITH k AS (
+  SELECT seq,
+       {_NORMALISED}
+  FROM raw_leads
+)
+{_SCORED} FROM k
+"""
+
 # The surviving, scored leads of the raw history, as SQL over ``raw_leads``.
 SCORED_LEADS_SQL = f"""
 WITH n AS (
@@ -93,14 +104,7 @@ WITH n AS (
 ), k AS (
   SELECT * FROM w3 WHERE business_name <> ''
 ), s AS (
-  SELECT *,
-    CASE WHEN website <> '' THEN 'Yes' ELSE 'No' END AS has_website,
-    CASE WHEN email <> '' THEN 'Yes' ELSE 'No' END AS has_email,
-    CASE WHEN instagram <> '' OR facebook <> '' OR linkedin <> '' THEN 'Yes' ELSE 'No' END AS has_social_media,
-    round(CAST((phone <> '')::INT + (website <> '')::INT + (email <> '')::INT + (instagram <> '')::INT
-          + (facebook <> '')::INT + (linkedin <> '')::INT AS DOUBLE) / 6 * 100, 2) AS contact_completeness,
-    CAST(20 * (phone <> '')::INT + 20 * (website <> '')::INT + 40 * (email <> '')::INT
-          + 10 * (instagram <> '')::INT + 5 * (facebook <> '')::INT + 5 * (linkedin <> '')::INT AS INTEGER) AS lead_score
+{_SCORED}
   FROM k
 )
 SELECT *, CASE WHEN lead_score >= 70 THEN 'Hot' WHEN lead_score >= 40 THEN 'Warm' ELSE 'Cold' END AS priority
