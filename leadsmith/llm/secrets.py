@@ -22,8 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
-from .arrow import map_batches
+from .arrow import map_batches, stored
 
+#: The longest list of new contents, of about 100 bytes each, that is sent to all tasks.
+MOST_BROADCAST = 1_000_000
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 _ASCII = re.ASCII | re.IGNORECASE
 
@@ -76,6 +78,18 @@ def content_id(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def new_texts(texts: DataFrame, unseen: DataFrame, rows: int) -> DataFrame:
+    """(id, text, content) of the texts that ``unseen`` lists by id and content; ``rows`` counts all texts.
+
+    Where little is new, the list goes to the texts, which stay where they are. Otherwise the texts are
+    dealt anew, which spreads the scan evenly.
+    """
+    few = unseen.count() <= min(MOST_BROADCAST, rows // 10)
+    same = F.col("t.id").eqNullSafe(F.col("u.id")) & (F.col("t.content") == F.col("u.content"))
+    listed = unseen.hint("broadcast" if few else "shuffle_hash").alias("u")
+    return texts.withColumn("content", content_id(F.col("text"))).alias("t").join(listed, same, "left_semi")
+
+
 class ScanLedger:
     """Findings per content and rule version, stored below a folder and appended by each scan."""
 
@@ -100,12 +114,10 @@ class ScanLedger:
         paths_file = work_path(self.spark, "scanned-paths")
         addressed.write.parquet(paths_file)
         paths = self.spark.read.schema(addressed.schema).parquet(paths_file)
-        # One path stands for each unseen content, so a text moves and is scanned once.
+        # One path stands for each unseen content, so a text is scanned once.
         unseen = paths.groupBy("content").agg(F.min("id").alias("id")).join(self.findings(rules), "content", "left_anti")
         texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        texts = texts.withColumn("content", content_id(F.col("text"))).alias("t")
-        same = F.col("t.id").eqNullSafe(F.col("u.id")) & (F.col("t.content") == F.col("u.content"))
-        todo = texts.join(unseen.hint("shuffle_hash").alias("u"), same, "left_semi")
+        todo = new_texts(texts, stored(unseen, "unseen-contents"), paths.count())
 
         def work(batch: pa.RecordBatch) -> list:
             contents, found = batch.columns
