@@ -27,10 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_path
-from .arrow import BATCH_BYTES, map_task, open_folder
+from .arrow import BATCH_BYTES, map_task, open_folder, stored
 
 CHUNK_BYTES = 1 << 20
 FILE_BYTES = 1 << 30
+#: A payload is hot if more than this share, one in so many, of the pages with shared payloads has it.
+MOST_HOT = 1000
 _PRINTABLE = "".join(map(chr, range(0x21, 0x7F)))
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -64,12 +66,24 @@ def payload_chunks(pages: DataFrame, id_col: str, url_col: str, payload_col: str
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.sha1(payload).alias("sha1"), payload.alias("payload")
     ).withColumn("size", F.octet_length("payload").cast("long"))
     shared = keyed.groupBy("sha1", "size").agg(F.max("id").alias("first"), F.count(F.lit(1)).alias("n"))
-    shared = shared.filter((F.col("n") > 1) & (F.col("size") >= min_revisit_bytes)).drop("n")
-    joined = keyed.join(shared, ["sha1", "size"], "left")
+    shared = stored(shared.filter((F.col("n") > 1) & (F.col("size") >= min_revisit_bytes)), "shared-payloads")
+    # Fewer than MOST_HOT payloads are shared so often. Their pages find them first and leave copies behind.
+    least = (shared.agg(F.sum("n")).first()[0] or 0) // MOST_HOT
+    hot = shared.filter(F.col("n") > least).select("sha1", "size", F.struct("first").alias("hot"))
+    known = keyed.join(F.broadcast(hot), ["sha1", "size"], "left")
+    copy = F.col("hot").isNotNull() & ~F.col("hot.first").eqNullSafe(F.col("id"))
+    # A key of its own, which matches nothing, keeps them from meeting in one task.
+    own = F.concat(F.lit("-"), F.monotonically_increasing_id())
+    known = known.withColumns({
+        "payload": F.when(~copy, F.col("payload")),
+        "key": F.when(F.col("hot").isNull(), F.col("sha1")).otherwise(own),
+    })
+    rare = shared.filter(F.col("n") <= least).select(F.col("sha1").alias("key"), "size", F.struct("first").alias("rare"))
+    joined = known.join(rare, ["key", "size"], "left").withColumn("first", F.coalesce("hot", "rare")["first"])
     joined = joined.withColumn("refers_to", F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first")))
-    stored = F.when(F.col("refers_to").isNull(), F.col("size")).otherwise(0)
-    last = F.greatest(F.lit(0), F.expr(f"(stored - 1) div {CHUNK_BYTES}"))
-    chunks = joined.withColumn("stored", stored).select("*", F.explode(F.sequence(F.lit(0), last)).alias("chunk"))
+    kept_bytes = F.when(F.col("refers_to").isNull(), F.col("size")).otherwise(0)
+    last = F.greatest(F.lit(0), F.expr(f"(kept_bytes - 1) div {CHUNK_BYTES}"))
+    chunks = joined.withColumn("kept_bytes", kept_bytes).select("*", F.explode(F.sequence(F.lit(0), last)).alias("chunk"))
     data = F.expr(f"substring(payload, cast(chunk * {CHUNK_BYTES} + 1 as int), {CHUNK_BYTES})")
     return chunks.select(
         "id",
@@ -78,7 +92,7 @@ def payload_chunks(pages: DataFrame, id_col: str, url_col: str, payload_col: str
         "size",
         "refers_to",
         "chunk",
-        F.when(F.col("stored") > 0, data).otherwise(F.lit(b"")).alias("data"),
+        F.when(F.col("kept_bytes") > 0, data).otherwise(F.lit(b"")).alias("data"),
     )
 
 

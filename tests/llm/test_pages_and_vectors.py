@@ -35,6 +35,25 @@ def test_archives_round_trip(spark, monkeypatch, scratch):
     assert warc.round_trip(pages.filter("false")).count() == 0
 
 
+def test_pages_that_share_a_payload_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(warc, "MOST_HOT", 3)
+    texts = {i: "hot" if i % 2 else f"pair {i // 4}" if i % 4 else f"own {i}" for i in range(400)} | {1001: "pair 0", 1002: "pair 3"}
+    last = {t: i for i, t in texts.items()}
+    pages = spark.createDataFrame([(i, "u", t, "s") for i, t in texts.items()] + [(None, "u", "hot", "s")], HTML)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        chunks = warc.payload_chunks(pages, "page_id", "url", "html").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = {i: (None, t.encode()) if last[t] == i else (last[t], b"") for i, t in texts.items()} | {None: (last["hot"], b"")}
+    assert {r.id: (r.refers_to, bytes(r.data)) for r in chunks} == want and len(chunks) == len(want)
+    hot = [r.task for r in chunks if r.refers_to == last["hot"]]
+    assert max(map(hot.count, hot)) < 0.5 * len(hot)
+
+
 def test_archives_refuse_a_payload_that_its_digest_does_not_fit(spark, scratch):
     pages = spark.createDataFrame([(1, "http://a.test/", "text", "s")], HTML)
     # Corrupted on purpose.
