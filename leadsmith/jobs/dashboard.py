@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dashboard as d
+from ..operators.search import LeadSearch
+from ..session import work_path
 from ..sources.csv import export_lines
 from ..sources.scored import numbered_export, read_scored_export
 from ..sources.tables import table_path
@@ -26,6 +28,13 @@ def query_leads(spark: SparkSession, base: str, flt: d.LeadFilter | None = None,
     return d.query_leads(load_scored_history(spark, base), flt, sort_by, sort_order)
 
 
+def indexed_search(spark: SparkSession, base: str, term: str = "coffee") -> DataFrame:
+    """The lead list for a search term, found through an index that is built in the work folder."""
+    index = LeadSearch(spark, work_path(spark, "lead-search"))
+    index.build(load_scored_history(spark, base))
+    return d.query_leads(index.find(term))
+
+
 def paginate_leads(spark: SparkSession, base: str, flt: d.LeadFilter | None = None,
                    sort_by: str | None = None, sort_order: str | None = None,
                    page: int = 1, page_size: int = d.DEFAULT_PAGE_SIZE) -> DataFrame:

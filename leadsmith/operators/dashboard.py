@@ -59,6 +59,9 @@ LIST_COLUMNS = [
     "scraped_at",
 ]
 
+# Fields that a search term is looked for in.
+SEARCH_FIELDS = ["business_name", "phone", "email", "website", "city"]
+
 SORTABLE = ["business_name", "phone", "email", "website", "lead_score", "priority", "contact_completeness"]
 TEXT_SORTABLE = {"business_name", "phone", "email", "website", "priority"}
 
@@ -132,11 +135,10 @@ class LeadFilter:
         term = (self.search or "").strip()
         if term:
             term = term.lower()
-            fields = ["business_name", "phone", "email", "website", "city"]
             if self.regex:
-                parts.append(_any(F.lower(F.col(c)).rlike(term) for c in fields))
+                parts.append(_any(F.lower(F.col(c)).rlike(term) for c in SEARCH_FIELDS))
             else:
-                parts.append(_any(F.lower(F.col(c)).contains(F.lit(term)) for c in fields))
+                parts.append(_any(F.lower(F.col(c)).contains(F.lit(term)) for c in SEARCH_FIELDS))
         for col, value in (("priority", self.priority), ("spin", self.spin)):
             if value and value.lower() != "all":
                 parts.append(F.lower(F.col(col)) == F.lit(value.lower()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadsmith.jobs import dashboard
 from leadsmith.operators import dashboard as d
-from leadsmith.operators import ordering
+from leadsmith.operators import ordering, search
 from leadsmith.schemas import SCORED_HISTORY_SCHEMA
 from leadsmith.sources.csv import write_export_csv
 from leadsmith.sources.scored import load_scored_history, numbered_export, read_scored_export
@@ -193,3 +193,18 @@ def test_numbers_and_display_headers_of_a_scored_export(spark):
     df = spark.createDataFrame([(i, t, "Hot") for i, t in enumerate(texts)], "seq long, `Lead Score` string, Priority string")
     got = [(r.lead_score, r.priority) for r in d.conform_scored(df).orderBy("seq").collect()]
     assert got == [(x, "Hot") for x in (85.0, 0.0, 0.0, 7.5, 100.0, float("inf"), 0.0, 0.0, 0.0)]
+
+
+def test_indexed_search_equals_the_plain_search(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(search, "STRETCH", 200)
+    leads = numbered_export(spark, f"{odd}/scored_history.parquet")
+    index = search.LeadSearch(spark, scratch)
+    index.build(leads)
+    name = leads.filter("length(business_name) > 6").orderBy("id").first().business_name
+    for term in ("coffee", " COF", "é", "花", "t", "st", name[-2:], name, "zzzz", "coffee zz", "", "%_"):
+        want = d.filter_leads(leads, d.LeadFilter(search=term))
+        got = index.find(term).select(*want.columns)
+        assert sorted(r.id for r in got.collect()) == sorted(r.id for r in want.collect()), term
+    assert index.candidates("coffee").count() < leads.count() / 2
+    index.build(leads.limit(0))
+    assert index.find("coffee").count() == 0
