@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadsmith.operators import events as ev
 from leadsmith.operators.clean import dedupe_name_in_run, normalize_leads
 from leadsmith.operators.history import LeadHistoryStore
-from leadsmith.operators.planning import CheckpointLog
+from leadsmith.operators.planning import CHECKPOINT_LOG_SCHEMA, CheckpointLog
 from leadsmith.plans import pages_to_leads as e3
 from leadsmith.plans.collection import collect, pages_to_fetch, run_events
 from leadsmith.sources.tables import read_table
@@ -205,3 +205,22 @@ def test_resumed_run_keeps_its_earlier_cities(spark, small, scratch):
     first = {(r.spin, r.business_name) for r in history.read().collect()}
     collect(spark, small, history, log, events_path, AT + dt.timedelta(hours=1))
     assert first and first <= {(r.spin, r.business_name) for r in history.read().collect()}
+
+
+def test_checkpoints_take_no_file_per_job(spark, scratch):
+    log = CheckpointLog(spark, f"{scratch}/log")
+    at = dt.datetime(2025, 1, 1)
+    done = spark.range(300).select(F.col("id").alias("job_id"), F.lit("Aldpolis").alias("city"), F.lit(at).alias("completed_at"))
+    log.mark_done(done.coalesce(2))
+    log.clear(done.filter("job_id < 200").select("job_id").coalesce(2), at + dt.timedelta(hours=1))
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(log.path) for name in names) <= 4
+    assert {r["job_id"] for r in log.active().collect()} == set(range(200, 300))
+
+
+def test_checkpoints_with_a_folder_per_job_are_still_read(spark, scratch):
+    log = CheckpointLog(spark, f"{scratch}/log")
+    at = dt.datetime(2025, 1, 1)
+    lines = spark.createDataFrame([(7, "Aldpolis", at, "done"), (8, "Dunar", at, "done")], CHECKPOINT_LOG_SCHEMA)
+    lines.write.partitionBy("job_id").parquet(log.path)
+    log.clear(lines.filter("job_id = 7").select("job_id"), at + dt.timedelta(hours=1))
+    assert [(r["job_id"], r["city"]) for r in log.active().collect()] == [(8, "Dunar")]
