@@ -7,7 +7,7 @@ a lead dashboard needs, in batch or with Structured Streaming.
 
 Every public operator is a plain ``DataFrame -> DataFrame`` function built
 from Spark SQL expressions, so Catalyst can prune, push down and fuse them.
-Python runs on executors only to tokenize HTML (inside ``mapInPandas``) and
+Python runs on executors only to tokenize HTML (inside ``mapInArrow``) and
 inside the stateful streaming folds.
 """
 

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from ..operators.partitioning import BATCH_BYTES, small_batches
 from ..session import ship_library, work_path
 
-BATCH_BYTES = 4 << 20
-
 
 def struct_of(columns: dict) -> StructType:
     """A schema from column names and types, given as type objects or as text."""
@@ -23,15 +22,6 @@ def struct_of(columns: dict) -> StructType:
     )
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about BATCH_BYTES, or of one row if that is larger."""
-    for batch in batches:
-        rows = batch.num_rows
-        step = max(1, int(rows * BATCH_BYTES / max(batch.nbytes, 1)))
-        for start in range(0, rows, step):
-            yield batch.slice(start, step)
-
-
 def map_task(df: DataFrame, columns: dict, work: Callable, shared: str | None = None) -> DataFrame:
     """Each task calls ``work(batches[, shared])``, which yields lists of the new columns in order.
 

@@ -6,6 +6,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,6 +14,7 @@ from leadsmith.functions import emails as em
 from leadsmith.functions.html import tokenize
 from leadsmith.operators import cities as ct
 from leadsmith.operators import extract as ex
+from leadsmith.operators.pages import parsed_batches
 
 EMAIL_RE = re.compile(em.EMAIL_PATTERN)
 
@@ -117,3 +119,13 @@ def test_page_summary(spark):
     sites = spark.createDataFrame(rows, "page_id long, url string, status int, html string, fetched_at timestamp")
     got = {r.page_id: (r.website, r.title, r.emails_found, r.total_links) for r in ex.page_summary(sites).collect()}
     assert got == {1: ("www.shop.test", "Shop", "a@x.test,b@x.test", 1), 2: ("n.test", "", "", 0)}
+
+
+def test_few_pages_are_parsed_at_once():
+    html = "<a href='/contact'>Contact</a>" + " " * 20_000
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "html": [html] * 1000})
+    sizes = []
+    for part in parsed_batches(iter([batch]), ["anchors"], "html", ["page_id"]):
+        assert part.column("anchors")[0].as_py() == [{"href": "/contact", "item_id": None, "in_feed": False}]
+        sizes.append(part.num_rows)
+    assert sum(sizes) == 1000 and max(sizes) * len(html) < 5_000_000
