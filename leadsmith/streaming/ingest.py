@@ -128,7 +128,8 @@ class LeadIngest:
             .withColumn("spin_bucket", spin_bucket("spin", self.buckets))
             .withColumn("_epoch", epoch)
         )
-        _overwrite_partitions(scored, scored_path, *TABLES["scored"])
+        # Gathered by bucket, or every task would write a file into every bucket.
+        _overwrite_partitions(scored.hint("rebalance", F.col("spin_bucket")), scored_path, *TABLES["scored"])
         figures = scored.groupBy("spin").agg(
             F.count(F.lit(1)).alias("leads"),
             F.count_if(F.col("priority") == "Hot").alias("hot"),

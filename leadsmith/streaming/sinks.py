@@ -55,8 +55,10 @@ class KeyedSnapshot:
         else:
             merged = updates
         # The touched buckets are read and rewritten: materialise before overwriting them.
+        # Gathered by bucket first, or every task would write a file into every bucket.
         (
             cut_lineage(merged)
+            .hint("rebalance", F.col("_bucket"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_bucket")

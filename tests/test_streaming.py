@@ -189,3 +189,14 @@ def test_spread_runs_no_job_on_shuffled_input(spark):
     assert len(tracker.getJobIdsForGroup()) == before
     small = spark.range(10).coalesce(1)
     assert spread(small, 4).rdd.getNumPartitions() == 4
+
+
+def test_snapshot_takes_one_file_per_bucket(spark, scratch):
+    from leadsmith.streaming.sinks import KeyedSnapshot
+
+    rows = spark.range(400).selectExpr("id AS run_id").repartition(8)
+    snapshot = KeyedSnapshot(spark, f"{scratch}/snapshot", ["run_id"], buckets=4)
+    for epoch in range(2):
+        snapshot.write(rows, epoch)
+    assert snapshot.read(rows.schema).count() == 400
+    assert len(spark.read.parquet(snapshot.path).inputFiles()) == 4
