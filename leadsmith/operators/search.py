@@ -31,11 +31,13 @@ SCHEMAS = {
 
 def lead_grams(leads: DataFrame) -> DataFrame:
     """(gram, id): each lead's distinct runs of three letters, in lower case."""
-    fields = F.explode(F.array(*[F.lower(F.col(c)) for c in SEARCH_FIELDS]))
-    texts = leads.select("id", fields.alias("text")).filter("text <> ''")
-    padded = F.concat("text", F.lit(END))
-    grams = F.transform(F.sequence(F.lit(1), F.char_length("text")), lambda at: F.substring(padded, at, GRAM))
-    return texts.select(F.explode(F.array_distinct(grams)).alias("gram"), "id").distinct()
+    def grams(text):
+        padded = F.concat(text, F.lit(END))
+        return F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda at: F.substring(padded, at, GRAM))
+
+    # Repeats go within each lead's own list: ids are distinct, so no two rows can give the same pair.
+    texts = F.filter(F.array(*[F.lower(F.col(c)) for c in SEARCH_FIELDS]), lambda text: text != "")
+    return leads.select(F.explode(F.array_distinct(F.flatten(F.transform(texts, grams)))).alias("gram"), "id")
 
 
 class LeadSearch:

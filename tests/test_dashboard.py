@@ -208,3 +208,12 @@ def test_indexed_search_equals_the_plain_search(spark, odd, scratch, monkeypatch
     assert index.candidates("coffee").count() < leads.count() / 2
     index.build(leads.limit(0))
     assert index.find("coffee").count() == 0
+
+
+def test_index_entries_are_made_within_each_lead(spark):
+    fields = dict.fromkeys(search.SEARCH_FIELDS, "Cafe")
+    leads = spark.createDataFrame([fields | {"id": 1}, fields | {"id": 2}])
+    grams = search.lead_grams(leads)
+    assert sorted(map(tuple, grams.collect())) == sorted((g, i) for g in ("caf", "afe", "fe\0", "e\0\0") for i in (1, 2))
+    # Collecting all entries of a task to find repeats would take memory that grows with the table.
+    assert "Aggregate" not in grams._jdf.queryExecution().executedPlan().toString()
