@@ -259,3 +259,12 @@ def test_a_folder_named_exchange_is_no_shuffle(spark, scratch):
 
     spark.range(10).coalesce(1).write.parquet(f"{scratch}/Exchange")
     assert spread(spark.read.parquet(f"{scratch}/Exchange"), 4).rdd.getNumPartitions() == 4
+
+
+def test_many_small_page_files_take_few_tasks(spark, scratch):
+    for i in range(400):
+        with open(f"{scratch}/{i}.html", "w") as page:
+            page.write(f"<p>{i}</p>")
+    pages = read_saved_pages(spark, scratch)
+    assert pages.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert {r["page_id"]: r["html"] for r in pages.collect()} == {i: f"<p>{i}</p>" for i in range(400)}
