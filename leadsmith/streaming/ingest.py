@@ -33,7 +33,7 @@ from ..functions.text import normalize_text, round_half_up
 from ..operators.history import DEFAULT_SPIN_BUCKETS, spin_bucket
 from ..plans.clean_and_score import SCORED_COLUMNS, scored_leads
 from ..schemas import RAW_LEADS_SCHEMA, SCORED_LEADS_SCHEMA
-from ..session import cut_lineage
+from ..session import store
 from ..sources.leads import path_exists
 from .sinks import DEFAULT_REFRESH, start_stream
 
@@ -104,32 +104,30 @@ class LeadIngest:
             return
         raw_path, scored_path, versions_path = (self._path(t, generation) for t in TABLES)
         epoch = F.lit(int(epoch_id)).cast("long")
-        raw = cut_lineage(
-            batch.select(*RAW_COLUMNS)
-            .withColumn("_spin", normalize_text("spin"))
-            .withColumn("spin_bucket", spin_bucket("_spin", self.buckets))
-        )
-        # At most one entry per bucket, so the list is bounded by the bucket count.
-        buckets = [r[0] for r in raw.select("spin_bucket").distinct().collect()]
-        if not buckets:
+        if batch.isEmpty():
             return
         # A few writers per bucket, so a bucket holding a hot run is not one task.
         salt = F.pmod(F.xxhash64("seq"), F.lit(8))
+        arrived = batch.select(*RAW_COLUMNS).withColumn("spin_bucket", spin_bucket(normalize_text("spin"), self.buckets))
         _overwrite_partitions(
-            raw.drop("_spin").withColumn("_epoch", epoch).repartition("spin_bucket", salt).sortWithinPartitions("spin"),
+            arrived.withColumn("_epoch", epoch).repartition("spin_bucket", salt).sortWithinPartitions(*TABLES["raw"], "spin"),
             raw_path,
             *TABLES["raw"],
         )
-        runs = raw.select(F.col("_spin").alias("spin_key")).distinct()
-        stored = self.spark.read.parquet(raw_path).filter(F.col("spin_bucket").isin(buckets))
-        stored = stored.withColumn("spin_key", normalize_text("spin")).join(runs, "spin_key", "left_semi")
-        scored = cut_lineage(
-            scored_leads(stored.select(*RAW_COLUMNS))
+        stored = self.spark.read.parquet(raw_path).withColumn("spin_key", normalize_text("spin"))
+        # Stored as a table, the runs have a known size: where it is small, the join leaves the history in place.
+        runs = store(stored.filter(F.col("_epoch") == epoch).select("spin_key", "spin_bucket").distinct(), "runs")
+        # At most one entry per bucket, so the list is bounded by the bucket count.
+        buckets = [r[0] for r in runs.select("spin_bucket").distinct().collect()]
+        touched = stored.filter(F.col("spin_bucket").isin(buckets)).join(runs.select("spin_key"), "spin_key", "left_semi")
+        cleaned = (
+            scored_leads(touched.select(*RAW_COLUMNS))
             .withColumn("spin_bucket", spin_bucket("spin", self.buckets))
             .withColumn("_epoch", epoch)
         )
         # Gathered by bucket, or every task would write a file into every bucket.
-        _overwrite_partitions(scored.hint("rebalance", F.col("spin_bucket")), scored_path, *TABLES["scored"])
+        _overwrite_partitions(cleaned.hint("rebalance", F.col("spin_bucket")), scored_path, *TABLES["scored"])
+        scored = self.spark.read.schema(cleaned.schema).parquet(scored_path).filter(F.col("_epoch") == epoch)
         figures = scored.groupBy("spin").agg(
             F.count(F.lit(1)).alias("leads"),
             F.count_if(F.col("priority") == "Hot").alias("hot"),

@@ -131,6 +131,18 @@ def test_ingest_matches_batch_after_restart(spark, small, scratch):
     assert (stats.total_leads, stats.avg_score, stats.avg_completeness) == tuple(want)
 
 
+def test_ingest_leaves_the_stored_history_in_place(spark, small, scratch, monkeypatch):
+    plans = []
+
+    def cleaned(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return scored_leads(rows)
+
+    monkeypatch.setattr("leadsmith.streaming.ingest.scored_leads", cleaned)
+    LeadIngest(spark, scratch, buckets=2).process_batch(read_table(spark, small, "raw_leads"), 0)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def _files(folder):
     return sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
 
