@@ -1,30 +1,26 @@
 """Announce each business once, as soon as a streamed raw lead makes it Hot.
 
-Rows are scored one by one, without waiting for de-duplication. Only Hot rows
-leave the JVM; the state holds one flag per announced name. Announcements are
-appended by the file sink, so a restart from the checkpoint repeats and misses none.
+Rows are scored one by one, without waiting for de-duplication. Each micro-batch
+takes the first Hot row of every name that no earlier batch announced and writes
+them as its own partition, so a batch that is repeated after a restart replaces
+its announcements: none is repeated or missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from ..operators.clean import normalize_leads
+from ..operators.history import keep_first_per_key
 from ..operators.score import score_leads
 from ..schemas import RAW_LEADS_SCHEMA
-from ..session import ship_library
 from ..sources.leads import read_parquet_or_empty
-from .sinks import trigger_options
+from .sinks import start_stream
 
-ALERT_SCHEMA = (
-    "seq long, business_name string, city string, spin string, phone string, website string, email string, lead_score int"
-)
-ALERT_COLUMNS = [field.split()[0] for field in ALERT_SCHEMA.split(", ")]
+ALERT_COLUMNS = ["seq", "business_name", "city", "spin", "phone", "website", "email", "lead_score"]
+ANNOUNCED_NAMES = T.StructType([T.StructField("business_name", T.StringType()), T.StructField("_epoch", T.LongType())])
 
 
 def hot_rows(raw: DataFrame) -> DataFrame:
@@ -33,24 +29,12 @@ def hot_rows(raw: DataFrame) -> DataFrame:
     return scored.filter("priority = 'Hot' AND business_name <> ''").select(*ALERT_COLUMNS)
 
 
-def first_hot_rows(raw: DataFrame) -> DataFrame:
-    """Of a stream of raw leads in ``seq`` order, the first Hot row of each name, ignoring case."""
-
-    def announce(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        first = None
-        for rows in batches:
-            best = rows.loc[[rows["seq"].idxmin()]]
-            if first is None or best["seq"].iloc[0] < first["seq"].iloc[0]:
-                first = best
-        state.update((True,))
-        yield first[ALERT_COLUMNS]
-
-    ship_library(raw.sparkSession)
-    return hot_rows(raw).withColumn("name", F.lower("business_name")).groupBy("name").applyInPandasWithState(
-        announce, ALERT_SCHEMA, "announced boolean", "append", GroupStateTimeout.NoTimeout
-    )
+def announce(hot: DataFrame, out: str, epoch_id: int) -> None:
+    """Write the first row, by ``seq``, of each name in ``hot`` that no epoch before announced, ignoring case."""
+    earlier = read_parquet_or_empty(hot.sparkSession, out, ANNOUNCED_NAMES).filter(F.col("_epoch") < epoch_id)
+    known = earlier.select(F.lower("business_name").alias("name"))
+    first = keep_first_per_key(hot.withColumn("name", F.lower("business_name")), "name", ["seq"])
+    first.join(known, "name", "left_anti").select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{out}/_epoch={epoch_id}")
 
 
 def start_alerts(spark: SparkSession, source: str, out: str, checkpoint: str, trigger=None, files_per_batch=None):
@@ -58,9 +42,10 @@ def start_alerts(spark: SparkSession, source: str, out: str, checkpoint: str, tr
     reader = spark.readStream.schema(RAW_LEADS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = first_hot_rows(reader.parquet(source)).writeStream.format("parquet").outputMode("append")
-    return writer.option("path", out).option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start()
+    hot = hot_rows(reader.parquet(source))
+    return start_stream(hot, lambda batch, epoch: announce(batch, out, epoch), checkpoint, trigger, output_mode="append")
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return read_parquet_or_empty(spark, out, hot_rows(spark.createDataFrame([], RAW_LEADS_SCHEMA)).schema)
+    schema = hot_rows(spark.createDataFrame([], RAW_LEADS_SCHEMA)).schema
+    return read_parquet_or_empty(spark, out, schema).select(*ALERT_COLUMNS)

@@ -120,6 +120,17 @@ def test_announcements_survive_a_restart(spark, odd, scratch):
     assert sorted(alerts.read_alerts(spark, out).collect()) == sorted(want.values())
 
 
+def test_a_repeated_batch_announces_the_same(spark, scratch):
+    def hot(*rows):
+        return spark.createDataFrame([(*r, "", "", "", "", "", 80) for r in rows], alerts.hot_rows(_leads(spark)).schema)
+
+    batches = [hot((2, "Inn"), (1, "INN"), (3, "Bar")), hot((4, "inn"), (5, "Spa"))]
+    for epoch in (0, 1, 1):
+        alerts.announce(batches[epoch], f"{scratch}/out", epoch)
+        got = {(r.seq, r.business_name) for r in alerts.read_alerts(spark, f"{scratch}/out").collect()}
+        assert got == {(1, "INN"), (3, "Bar")} | ({(5, "Spa")} if epoch else set())
+
+
 def _archive(spark, small, folder, *, without=(), no_jobs=False):
     for name in ("scrape_jobs", "city_pages", "search_pages", "listing_pages", "site_pages", "completed_cities", "raw_leads"):
         if name not in without:
