@@ -109,9 +109,12 @@ def add_number(seen: list[int], number: int) -> bool:
 
 def _records(pdf: pd.DataFrame) -> list[dict]:
     """Events with whole numbers, which pandas gives as floats where some are missing."""
-    whole = {f.name: "Int64" for f in EVENT_FIELDS if not isinstance(f.dataType, T.StringType)}
-    rows = pdf[EVENT_NAMES].astype(whole).astype(object)
-    return rows.where(rows.notna(), None).to_dict("records")
+    columns = []
+    for field in EVENT_FIELDS:
+        whole = not isinstance(field.dataType, T.StringType)
+        values = pdf[field.name].tolist()
+        columns.append([None if v is None or v != v else int(v) if whole else v for v in values])
+    return [dict(zip(EVENT_NAMES, row, strict=True)) for row in zip(*columns, strict=True)]
 
 
 def deciding_events(events: list[dict]) -> list[dict]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pandas as pd
 import pytest
@@ -68,6 +69,17 @@ def test_numbers_seen_are_kept_as_ranges():
         assert all(b + 1 < a for b, a in zip(seen[1::2], seen[2::2], strict=False))
 
 
+def test_events_of_many_runs_are_read_quickly():
+    row = dict.fromkeys(sev.EVENT_NAMES) | {"job_id": 1, "event_seq": 2, "event_type": "log", "total_leads": 3.0}
+    frame = pd.DataFrame([row, row | {"total_leads": None}])
+    began = time.process_time()
+    for _ in range(300):
+        first, second = sev._records(frame)
+    assert time.process_time() - began < 1
+    assert first == row | {"total_leads": 3} and second == row | {"total_leads": None}
+    assert isinstance(first["total_leads"], int)
+
+
 class FakeState:
     """Stands in for the state that a stream keeps of one run."""
 
