@@ -5,7 +5,7 @@ that run's raw rows alone; late rows of an old run are handled exactly by
 cleaning that run again. Each micro-batch (epoch E):
 
 1. appends its raw rows to the raw store, partitioned by ``spin_bucket`` (a hash
-   of the normalised spin) and ``_epoch``, rows sorted by spin inside each file;
+   of the normalised spin) and ``_epoch``, in about one file per bucket;
 2. re-cleans only the runs the batch touched: the raw store is pruned to the
    touched buckets and semi-joined with the batch's runs (no run list passes
    through the driver);
@@ -70,6 +70,14 @@ GENERATION_SCHEMA = T.StructType([T.StructField("generation", T.LongType()), T.S
 TABLES = {"raw": ["spin_bucket", "_epoch"], "scored": ["spin_bucket", "_epoch"], "versions": ["_epoch"]}
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Rows gathered by bucket, or every task would write a file into every bucket.
+
+    A bucket that holds a very large run is still split over several tasks.
+    """
+    return df.hint("rebalance", F.col("spin_bucket"))
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
@@ -106,14 +114,8 @@ class LeadIngest:
         epoch = F.lit(int(epoch_id)).cast("long")
         if batch.isEmpty():
             return
-        # A few writers per bucket, so a bucket holding a hot run is not one task.
-        salt = F.pmod(F.xxhash64("seq"), F.lit(8))
         arrived = batch.select(*RAW_COLUMNS).withColumn("spin_bucket", spin_bucket(normalize_text("spin"), self.buckets))
-        _overwrite_partitions(
-            arrived.withColumn("_epoch", epoch).repartition("spin_bucket", salt).sortWithinPartitions(*TABLES["raw"], "spin"),
-            raw_path,
-            *TABLES["raw"],
-        )
+        _overwrite_partitions(_by_bucket(arrived.withColumn("_epoch", epoch)), raw_path, *TABLES["raw"])
         stored = self.spark.read.parquet(raw_path).withColumn("spin_key", normalize_text("spin"))
         # Stored as a table, the runs have a known size: where it is small, the join leaves the history in place.
         runs = store(stored.filter(F.col("_epoch") == epoch).select("spin_key", "spin_bucket").distinct(), "runs")
@@ -125,8 +127,7 @@ class LeadIngest:
             .withColumn("spin_bucket", spin_bucket("spin", self.buckets))
             .withColumn("_epoch", epoch)
         )
-        # Gathered by bucket, or every task would write a file into every bucket.
-        _overwrite_partitions(cleaned.hint("rebalance", F.col("spin_bucket")), scored_path, *TABLES["scored"])
+        _overwrite_partitions(_by_bucket(cleaned), scored_path, *TABLES["scored"])
         scored = self.spark.read.schema(cleaned.schema).parquet(scored_path).filter(F.col("_epoch") == epoch)
         figures = scored.groupBy("spin").agg(
             F.count(F.lit(1)).alias("leads"),
@@ -161,9 +162,8 @@ class LeadIngest:
         # Raw rows of a later epoch are those of a batch that didn't finish; it will be repeated.
         raw = self.spark.read.parquet(self._path("raw", generation)).filter(F.col("_epoch") <= through)
         rows = {"raw": raw, "scored": self._current_rows(), "versions": versions}
-        salt = F.pmod(F.xxhash64("seq"), F.lit(8))
         for table, keys in TABLES.items():
-            dealt = rows[table] if table == "versions" else rows[table].repartition("spin_bucket", salt).sortWithinPartitions("spin")
+            dealt = rows[table] if table == "versions" else _by_bucket(rows[table])
             dealt = dealt.withColumn("_epoch", F.lit(through).cast("long"))
             self._replace(dealt, self._path(table, generation + 1), keys)
         done = self.spark.createDataFrame([(generation + 1, through)], GENERATION_SCHEMA)

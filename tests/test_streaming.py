@@ -159,6 +159,19 @@ def _files(folder):
     return sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
 
 
+def test_stored_leads_take_one_file_per_bucket(spark, small, scratch):
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"  # would put so few rows into one task
+    spark.conf.set(coalescing, "false")
+    try:
+        ingest = LeadIngest(spark, scratch, buckets=1)
+        ingest.process_batch(read_table(spark, small, "raw_leads"), 0)
+        assert (_files(f"{scratch}/raw"), _files(f"{scratch}/scored")) == (1, 1)
+        assert ingest.compact()
+        assert (_files(f"{scratch}/compacted-1/raw"), _files(f"{scratch}/compacted-1/scored")) == (1, 1)
+    finally:
+        spark.conf.unset(coalescing)
+
+
 def test_compacted_stores_read_the_same_and_go_on(spark, small, scratch, monkeypatch):
     raw = read_table(spark, small, "raw_leads")
     parts = [raw.filter(F.col("seq") % 5 == i) for i in range(5)]
