@@ -21,7 +21,9 @@ def contacts_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     reader = spark.readStream.schema(SITE_PAGES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return site_contacts(reader.parquet(source)).select(*CONTACT_COLUMNS)
+    # Pages often arrive in a few large files, which only as many tasks could read.
+    pages = reader.parquet(source).repartition(spark.sparkContext.defaultParallelism)
+    return site_contacts(pages).select(*CONTACT_COLUMNS)
 
 
 def start_site_contacts(spark: SparkSession, source: str, out: str, checkpoint: str, trigger=None, files_per_batch=None):

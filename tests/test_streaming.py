@@ -123,6 +123,16 @@ def test_site_contacts_stream(spark, small, scratch):
     assert _same(ssc.read_contacts(spark, out), want)
 
 
+def test_site_pages_in_one_file_are_read_by_all_cores(spark, small, scratch):
+    src, out, ck = (f"{scratch}/{name}" for name in ("src", "out", "ck"))
+    pages = spark.read.parquet(f"{small}/site_pages.parquet")
+    pages.coalesce(1).write.parquet(src)
+    run_to_completion(ssc.start_site_contacts(spark, src, out, ck))
+    stored = ssc.read_contacts(spark, out)
+    assert stored.count() == pages.count()
+    assert len(stored.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_ingest_matches_batch_after_restart(spark, small, scratch):
     raw = read_table(spark, small, "raw_leads")
     early, late = raw.filter(F.col("seq") % 3 != 0), raw.filter(F.col("seq") % 3 == 0)
